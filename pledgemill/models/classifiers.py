@@ -134,7 +134,8 @@ class SuccessModel:
         storage.require(spark, location, "Saved model", "Train and save a model first.")
         manifest = storage.read_json(spark, location)
         saved = storage.child(folder, manifest["version"])
-        features = Features(tuple(manifest["features"]["numeric"]), manifest["features"]["category"])
+        listed = manifest["features"]
+        features = Features(tuple(listed["numeric"]), listed["category"])
         codes = None
         if features.category:
             codes = spark.read.parquet(storage.child(saved, "category_codes"))
@@ -228,7 +229,8 @@ def fit_forest(
         seed=settings.seed,
     )
     assembler = VectorAssembler(inputCols=inputs, outputCol="_vector")
-    return SuccessModel(features, codes, Scaling(), Pipeline(stages=[assembler, classifier]).fit(rows))
+    fitted = Pipeline(stages=[assembler, classifier]).fit(rows)
+    return SuccessModel(features, codes, Scaling(), fitted)
 
 
 def _outcome_counts(train: DataFrame) -> tuple[int, int]:
@@ -261,4 +263,4 @@ def _with_inputs(rows: DataFrame, features: Features, scaling: Scaling) -> DataF
         name: scaling.standardised(name) if name in scaling.means else F.col(name).cast("double")
         for name in features.encoded_columns
     }
-    return rows.withColumns({_input(name): F.coalesce(v, F.lit(-1.0)) for name, v in values.items()})
+    return rows.withColumns({_input(c): F.coalesce(v, F.lit(-1.0)) for c, v in values.items()})

@@ -17,7 +17,9 @@ TEST_SHARE = 0.25
 SEED = 42
 
 
-def train_test_split(rows: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
+def train_test_split(
+    rows: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED
+) -> DataFrame:
     """Add `split`. Each row is `test` with the same chance, else `train`. Needs no shuffle."""
     _check_share(test_share)
     uniform = _lot(seed) / 2.0**64 + 0.5

@@ -54,7 +54,7 @@ def running_totals(
         {f"{n}_below": F.sum(n).over(earlier_values) - F.col(n) for n in counts}
     )
     return (
-        join_groups(in_band, offsets, band_keys, "inner")
+        join_groups(in_band, offsets, band_keys)
         .withColumns({f"{n}_below": F.col(f"{n}_below") + F.col(f"_{n}_offset") for n in counts})
         .drop("_band", *[f"_{n}_offset" for n in counts])
     )

@@ -10,6 +10,7 @@ from pledgemill.functions.measures import correlation, succeeded, success_rate,
 from pledgemill.functions.times import duration_days, month_start
 from pledgemill.operators.joins import join_groups, lookup_join
 from pledgemill.operators.ranking import exact_quantiles, running_totals
+from pledgemill.operators.reshaping import stack
 from pledgemill.sources.scratch import checkpoint
 
 GOAL = "usd_goal_real"
@@ -63,7 +64,10 @@ def success_by_goal_and_backers(campaigns: DataFrame) -> DataFrame:
         )
         .agg(_size(), _successes())
     )
-    return cells.cube("goal_digits", "backer_digits").agg(*_summed_size_and_rate())
+    keys = ["goal_digits", "backer_digits"]
+    parts = cells.groupingSets([keys, keys[:1], keys[1:]], *keys).agg(*_summed_size_and_rate())
+    # Spark's `cube` would leave out the grand total of a table without rows.
+    return stack([parts, cells.agg(*_summed_size_and_rate()).fillna({"n": 0})])
 
 
 def success_by_goal_decile(campaigns: DataFrame) -> DataFrame:

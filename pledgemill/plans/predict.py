@@ -73,11 +73,16 @@ def train_and_save_forest(
 
 
 def score_delivery(
-    delivery: DataFrame, model_folder: str, table: str, known: DataFrame | None = None
+    delivery: DataFrame,
+    model_folder: str,
+    table: str,
+    known: DataFrame | None = None,
+    folder: str | None = None,
 ) -> DataFrame:
     """Score cleaned campaigns with a saved model, replace `table` with the scores and return it.
 
-    Campaigns without an id, and those in `known`, such as the training rows, are left out.
+    Campaigns without an id, and those in `known`, such as the training rows, are left out. The
+    table's files go into `folder`, or by default where the catalog keeps its tables.
     """
     spark = delivery.sparkSession
     model = SuccessModel.load(spark, model_folder)
@@ -85,7 +90,7 @@ def score_delivery(
     if known is not None:
         rows = rows.join(known.select("id"), "id", "anti")
     scores = model.score(rows.select("id", "target", *model.features.columns))
-    catalog.replace_table(scores.drop(*model.features.columns), table)
+    catalog.replace_table(scores.drop(*model.features.columns), table, folder)
     return spark.table(table)
 
 

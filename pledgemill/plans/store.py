@@ -27,9 +27,14 @@ class Publication:
     top_categories: list[Row]
 
 
-def store_campaigns(spark: SparkSession, csv: str, table: str = DEFAULT_TABLE) -> int:
-    """Create or replace `table` from the cleaned CSV, and return the number of rows stored."""
-    catalog.replace_table(sanitize_identifiers(read_cleaned_csv(spark, csv)), table)
+def store_campaigns(
+    spark: SparkSession, csv: str, table: str = DEFAULT_TABLE, folder: str | None = None
+) -> int:
+    """Create or replace `table` from the cleaned CSV, and return the number of rows stored.
+
+    Its files go into `folder`, or by default where the catalog keeps its tables.
+    """
+    catalog.replace_table(sanitize_identifiers(read_cleaned_csv(spark, csv)), table, folder)
     n_rows = spark.table(table).count()
     log.info("Stored %d rows in %s", n_rows, table)
     return n_rows
@@ -53,7 +58,7 @@ def publish_campaigns(
     rows = timestamps_to_text(sanitize_identifiers(read_cleaned_csv(spark, csv)))
     target, load_id = f"{namespace}.{table}", load_id or unique_name("run")
     catalog.ensure_namespace(spark, namespace, namespace_folder)
-    catalog.append_load(rows, target, load_id)
+    catalog.append_load(rows, namespace, table, load_id)
 
     can_rank = {"main_category", "state"} <= set(rows.columns)
     best = top_categories(spark.table(target)).collect() if can_rank else []

@@ -64,9 +64,9 @@ class CampaignStore:
                 .when(F.col("snapshot_year") >= F.col("stored_year"), "replaced")
                 .otherwise("ignored_as_older")
             )
-            judged = incoming.join(stored, "id", "left").withColumn("outcome", outcome)
-            report = MergeReport(**dict(judged.groupBy("outcome").count().collect()))
-            accepted = judged.where(F.col("outcome").isin("inserted", "replaced"))
+            matched = incoming.join(stored, "id", "left").withColumn("outcome", outcome)
+            report = MergeReport(**dict(matched.groupBy("outcome").count().collect()))
+            accepted = matched.where(F.col("outcome").isin("inserted", "replaced"))
             self.table.append(self.table.last_batch + 1, self._as_next_delivery(accepted))
         self.table.compact_if_due()
         log.info("Merged into %s: %s", self.table.folder, report)

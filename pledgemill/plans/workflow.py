@@ -33,8 +33,9 @@ def run_workflow(
     """Take the exports under `landing` to the five main categories that succeed most often.
 
     The campaigns are stored as `table` and published to `projects` in the `warehouse` namespace.
-    `run_folder` gets the cleaned CSV and identifies the run: with the same folder, finished stages
-    are skipped and nothing is published twice. Give each new delivery a new folder.
+    `run_folder` gets the cleaned CSV and the stored table's files, and it identifies the run: with
+    the same folder, finished stages are skipped and nothing is published twice. Give each new
+    delivery a new folder.
     """
     csv = storage.child(run_folder, CLEANED_CSV)
     cleaned, stored = (storage.child(run_folder, "_finished", name) for name in ("clean", "store"))
@@ -45,7 +46,7 @@ def run_workflow(
         run_cleaning(spark, landing, run_folder, settings)
         storage.touch(spark, cleaned)
     if not (storage.exists(spark, stored) and spark.catalog.tableExists(table)):
-        store_campaigns(spark, csv, table)
+        store_campaigns(spark, csv, table, run_folder)
         storage.touch(spark, stored)
     if not catalog.has_load(spark, published, load_id):
         publish_campaigns(spark, csv, warehouse, DEFAULT_TABLE, load_id, warehouse_folder)

@@ -4,23 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pledgemill import schema
 from pledgemill.operators import auditing, cleaning, success
-from pledgemill.operators.alignment import align_exports, union_snapshots
+from pledgemill.operators.alignment import union_snapshots
 from pledgemill.operators.columns import with_cleaned_types
 from pledgemill.operators.profiling import null_counts
 from pledgemill.operators.scope import ALL_MARKETS
 from pledgemill.plans import documents
 from pledgemill.sources.scratch import checkpoint, scratch_folder
-from pledgemill.sources.tables import read_export_tables
-
-
-def aligned_exports(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Both exports as raw text, stacked, with their dollar columns backfilled."""
-    return align_exports(read_export_tables(spark, sf_dir))
+from pledgemill.sources.tables import read_aligned_exports, read_export_tables
 
 
 def typed_export_union(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every row of both exports, typed and with aligned dollar amounts."""
-    return with_cleaned_types(aligned_exports(spark, sf_dir))
+    return with_cleaned_types(read_aligned_exports(spark, sf_dir))
 
 
 def drop_exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -42,17 +37,18 @@ def keep_latest_per_id(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def clean_campaigns(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One typed row per finished US campaign in dollars, from the latest export that has one."""
-    return cleaning.clean(aligned_exports(spark, sf_dir))
+    return cleaning.clean(read_aligned_exports(spark, sf_dir))
 
 
 def clean_campaign_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every export's version of each campaign in scope."""
-    return cleaning.clean(aligned_exports(spark, sf_dir), keep_history=True)
+    return cleaning.clean(read_aligned_exports(spark, sf_dir), keep_history=True)
 
 
 def success_by_market(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Outcomes by country and currency, with the rules for both lifted."""
-    return success.success_by_market(cleaning.clean(aligned_exports(spark, sf_dir), ALL_MARKETS))
+    campaigns = cleaning.clean(read_aligned_exports(spark, sf_dir), ALL_MARKETS)
+    return success.success_by_market(campaigns)
 
 
 def parse_failure_report(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -67,12 +63,12 @@ def state_spelling_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def scope_filter_funnel(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many rows each cleaning step removes from each export."""
-    return auditing.filter_funnel(aligned_exports(spark, sf_dir), years=schema.EXPORTS)
+    return auditing.filter_funnel(read_aligned_exports(spark, sf_dir), years=schema.EXPORTS)
 
 
 def snapshot_comparison(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rows in scope and success rate per export. Also saved as a JSON document."""
-    summary = checkpoint(auditing.snapshot_summary(aligned_exports(spark, sf_dir)))
+    summary = checkpoint(auditing.snapshot_summary(read_aligned_exports(spark, sf_dir)))
     folder = scratch_folder(spark, "documents")
     documents.write_snapshot_comparison(spark, folder, documents.figures_by_year(summary))
     return summary
@@ -80,7 +76,7 @@ def snapshot_comparison(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def cleaning_notes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The audit record of cleaning both exports. Also saved as a JSON document."""
-    raw = aligned_exports(spark, sf_dir)
+    raw = read_aligned_exports(spark, sf_dir)
     notes = checkpoint(auditing.cleaning_notes(raw, null_counts(cleaning.clean(raw))))
     documents.write_cleaning_notes(notes, scratch_folder(spark, "documents"))
     return notes

@@ -1,4 +1,4 @@
-"""Queries that judge the models in a log of scored campaigns."""
+"""Queries that assess the models in a log of scored campaigns."""
 
 from pyspark.sql import DataFrame, SparkSession
 

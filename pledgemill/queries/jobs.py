@@ -39,7 +39,7 @@ def cleaned_csv_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def store_campaign_table(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Store the cleaned CSV twice. The second load replaces the first, so each row is there once."""
+    """Store the cleaned CSV twice. The second load replaces the first: each row comes once."""
     csv, table = _cleaned_csv(spark, sf_dir), f"{scratch_namespace(spark)}.projects"
     for _ in range(2):
         store_campaigns(spark, csv, table)
@@ -47,7 +47,7 @@ def store_campaign_table(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def publish_warehouse_table(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Publish the cleaned CSV twice to a new namespace. Loads add up, so each row is there twice."""
+    """Publish the cleaned CSV twice to a new namespace. Loads add up: each row comes twice."""
     csv, namespace = _cleaned_csv(spark, sf_dir), unique_name("warehouse")
     folder = scratch_folder(spark, "warehouse")
     for _ in range(2):

@@ -7,11 +7,11 @@ from pledgemill.models.classifiers import fit_forest, fit_logistic
 from pledgemill.models.features import CODE, PRELAUNCH_FEATURES, Scaling
 from pledgemill.models.splits import train_rows
 from pledgemill.plans import predict
-from pledgemill.queries.cleaning import aligned_exports, clean_campaigns
+from pledgemill.queries.cleaning import clean_campaigns
 from pledgemill.queries.snapshots import NEWER, OLDER
 from pledgemill.sources.catalog import scratch_namespace
 from pledgemill.sources.scratch import scratch_folder
-from pledgemill.sources.tables import read_campaigns
+from pledgemill.sources.tables import read_aligned_exports, read_campaigns
 
 
 def model_features(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -91,7 +91,7 @@ def compare_success_models(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def backtest_on_later_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The quality of both models, trained on the older export, on what finished after it."""
-    return predict.run_backtest(aligned_exports(spark, sf_dir), OLDER, NEWER)
+    return predict.run_backtest(read_aligned_exports(spark, sf_dir), OLDER, NEWER)
 
 
 def score_export_with_saved_model(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -4,15 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pledgemill.operators import snapshots
 from pledgemill.operators.alignment import union_snapshots
-from pledgemill.queries.cleaning import aligned_exports
-from pledgemill.sources.tables import read_export_tables
+from pledgemill.sources.tables import read_aligned_exports, read_export_tables
 
 OLDER, NEWER = 2016, 2018
 
 
 def export_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The campaigns that entered scope, left it or changed."""
-    return snapshots.export_changes(aligned_exports(spark, sf_dir), OLDER, NEWER)
+    return snapshots.export_changes(read_aligned_exports(spark, sf_dir), OLDER, NEWER)
 
 
 def state_transitions(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -23,7 +22,7 @@ def state_transitions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stale_survivors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The campaigns whose cleaned row still comes from the older export, and why."""
-    return snapshots.stale_survivors(aligned_exports(spark, sf_dir), OLDER, NEWER)
+    return snapshots.stale_survivors(read_aligned_exports(spark, sf_dir), OLDER, NEWER)
 
 
 def conflicting_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -33,4 +32,4 @@ def conflicting_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def export_drift_by_category(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How each main category's size, success rate and goals shifted."""
-    return snapshots.drift_by_category(aligned_exports(spark, sf_dir), OLDER, NEWER)
+    return snapshots.drift_by_category(read_aligned_exports(spark, sf_dir), OLDER, NEWER)

@@ -20,31 +20,31 @@ def stream_export_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load each arriving export file once; return the ledger of what was loaded."""
     landing = table_location(sf_dir, "export_files")
     job = ExportLoader(spark, scratch_folder(spark, "stream"), landing)
-    return job.catch_up(job.arrivals())
+    return job.run(job.arrivals())
 
 
 def stream_upsert_campaigns(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The cleaned table, kept current as export rows arrive."""
     job = CampaignUpserts(spark, scratch_folder(spark, "stream"))
-    return job.catch_up(stream_exports(spark, export_locations(sf_dir)))
+    return job.run(stream_exports(spark, export_locations(sf_dir)))
 
 
 def stream_snapshot_comparison(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each export's repeats, rows in scope and success rate, kept current as its rows arrive."""
     job = SnapshotTotals(spark, scratch_folder(spark, "stream"))
-    return job.catch_up(stream_exports(spark, export_locations(sf_dir)))
+    return job.run(stream_exports(spark, export_locations(sf_dir)))
 
 
 def stream_category_success(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Success rates by main category, corrected as later versions of campaigns arrive."""
     job = CategorySuccess(spark, scratch_folder(spark, "stream"))
-    return job.catch_up(stream_exports(spark, export_locations(sf_dir)))
+    return job.run(stream_exports(spark, export_locations(sf_dir)))
 
 
 def stream_weekly_launches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Launches, successes and pledges per week and main category, late campaigns included."""
     job = WeeklyLaunches(spark, scratch_folder(spark, "stream"))
-    return job.catch_up(_stream(spark, sf_dir, "campaigns"))
+    return job.run(_stream(spark, sf_dir, "campaigns"))
 
 
 def stream_score_live_campaigns(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -52,13 +52,13 @@ def stream_score_live_campaigns(spark: SparkSession, sf_dir: str) -> DataFrame:
     model_folder = scratch_folder(spark, "model")
     save_baseline_once(read_campaigns(spark, sf_dir), model_folder)
     job = LiveScores(spark, scratch_folder(spark, "stream"), model_folder)
-    return job.catch_up(_stream(spark, sf_dir, "export_2018"))
+    return job.run(_stream(spark, sf_dir, "export_2018"))
 
 
 def stream_daily_model_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each model's quality per day, corrected as late scores arrive."""
     job = DailyModelMetrics(spark, scratch_folder(spark, "stream"))
-    return job.catch_up(_stream(spark, sf_dir, "model_scores"))
+    return job.run(_stream(spark, sf_dir, "model_scores"))
 
 
 def _stream(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:

@@ -11,10 +11,13 @@ from pledgemill.errors import MissingInputError, SettingsError
 from pledgemill.functions.text import quoted
 from pledgemill.sources import storage
 from pledgemill.sources.scratch import scratch_folder, unique_name
+from pledgemill.sources.tables import table_location
 
 # The partition column of an appended table: which load a row came with.
 LOAD_COLUMN = "load_id"
 
+_RECEIPTS = "_loads"
+
 
 def require_table(spark: SparkSession, table: str) -> DataFrame:
     """The table, or a clear error if it does not exist."""
@@ -40,9 +43,25 @@ def scratch_namespace(spark: SparkSession) -> str:
     return namespace
 
 
-def replace_table(df: DataFrame, table: str) -> None:
-    """Create a table with these rows, or replace the one of that name."""
-    df.write.format("parquet").mode("overwrite").saveAsTable(table)
+def replace_table(df: DataFrame, table: str, folder: str | None = None) -> None:
+    """Create a table with these rows, or replace the one of that name.
+
+    The catalog looks after its files, unless a `folder` is given to hold them as
+    `<table>.parquet`. From there, a session without a lasting catalog can `attach_table` them.
+    """
+    writer = df.write.format("parquet").mode("overwrite")
+    if folder:
+        files = storage.qualified(df.sparkSession, table_location(folder, table))
+        writer = writer.option("path", files)
+    writer.saveAsTable(table)
+
+
+def attach_table(spark: SparkSession, table: str, folder: str) -> None:
+    """Make a table that `replace_table` keeps in a folder known to this session's catalog."""
+    if not spark.catalog.tableExists(table):
+        files = table_location(folder, table)
+        storage.require(spark, files, "Stored table", "Store the campaigns first.")
+        spark.catalog.createTable(table, storage.qualified(spark, files), "parquet")
 
 
 def has_load(spark: SparkSession, table: str, load_id: str) -> bool:
@@ -53,34 +72,28 @@ def has_load(spark: SparkSession, table: str, load_id: str) -> bool:
     return not spark.sql(statement, {"table": table, "load": load_id}).isEmpty()
 
 
-def append_load(df: DataFrame, table: str, load_id: str) -> None:
+def append_load(df: DataFrame, namespace: str, name: str, load_id: str) -> None:
     """Append rows to a table, creating it if absent: all of them or none, and once per `load_id`.
 
     The files are written first and then registered as one partition, which is a single change to
-    the catalog. Readers therefore never see the files of a load that stopped midway.
+    the catalog. Readers therefore never see the files of a load that stopped midway. Each load
+    also leaves a receipt, from which a catalog that has forgotten the table is rebuilt.
     """
-    if not re.fullmatch(r"[\w.-]+", load_id):
+    if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", load_id):
         raise SettingsError(f"A load id consists of letters, digits, '.', '_' and '-': {load_id!r}")
-    spark = df.sparkSession
-    if has_load(spark, table, load_id):
-        return
-    columns = ", ".join(f"{quoted(name)} {dtype}" for name, dtype in df.dtypes)
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:table) ({columns}, {LOAD_COLUMN} string) "
-        f"USING parquet PARTITIONED BY ({LOAD_COLUMN})",
-        {"table": table},
-    )
+    spark, table = df.sparkSession, f"{namespace}.{name}"
+    if not spark.catalog.tableExists(table):
+        _create_for_loads(df, table, storage.child(_location(spark, "NAMESPACE", namespace), name))
     misfits = {*df.dtypes, (LOAD_COLUMN, "string")} - set(spark.table(table).dtypes)
     if misfits:
         raise SettingsError(f"Table {table} has no place for the columns {sorted(misfits)}.")
+    if has_load(spark, table, load_id):
+        return
 
-    files = storage.child(_table_location(spark, table), unique_name("load"))
-    df.write.parquet(files)
-    spark.sql(
-        f"ALTER TABLE IDENTIFIER(:table) ADD IF NOT EXISTS PARTITION ({LOAD_COLUMN} = :load) "
-        "LOCATION :files",
-        {"table": table, "load": load_id, "files": files},
-    )
+    folder, files = _location(spark, "TABLE", table), unique_name("load")
+    df.write.parquet(storage.child(folder, files))
+    _register(spark, table, load_id, storage.child(folder, files))
+    storage.touch(spark, storage.child(folder, _RECEIPTS, f"{load_id}@{files}"))
 
 
 def sql_over_table(
@@ -106,6 +119,27 @@ def temporary_view(df: DataFrame) -> Iterator[str]:
         df.sparkSession.catalog.dropTempView(name)
 
 
-def _table_location(spark: SparkSession, table: str) -> str:
-    details = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:table)", {"table": table}).collect()
-    return [row["data_type"] for row in details if row["col_name"] == "Location"][-1]
+def _create_for_loads(df: DataFrame, table: str, folder: str) -> None:
+    spark = df.sparkSession
+    columns = ", ".join(f"{quoted(name)} {dtype}" for name, dtype in df.dtypes)
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:table) ({columns}, {LOAD_COLUMN} string) "
+        f"USING parquet PARTITIONED BY ({LOAD_COLUMN}) LOCATION :folder",
+        {"table": table, "folder": folder},
+    )
+    for receipt in storage.list_names(spark, storage.child(folder, _RECEIPTS)):
+        load_id, files = receipt.split("@")
+        _register(spark, table, load_id, storage.child(folder, files))
+
+
+def _register(spark: SparkSession, table: str, load_id: str, files: str) -> None:
+    spark.sql(
+        f"ALTER TABLE IDENTIFIER(:table) ADD IF NOT EXISTS PARTITION ({LOAD_COLUMN} = :load) "
+        "LOCATION :files",
+        {"table": table, "load": load_id, "files": files},
+    )
+
+
+def _location(spark: SparkSession, kind: str, name: str) -> str:
+    details = spark.sql(f"DESCRIBE {kind} EXTENDED IDENTIFIER(:name)", {"name": name}).collect()
+    return [row[1] for row in details if row[0] == "Location"][-1]

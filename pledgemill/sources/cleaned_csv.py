@@ -20,6 +20,8 @@ ROWS_PER_PART = 1_000_000
 _DIALECT = {
     "header": True,
     "escape": '"',
+    # Left unset, this is the NUL character, which the reader then drops from text.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

@@ -6,6 +6,7 @@ Schemas are declared, so opening a table starts no Spark job.
 from pyspark.sql import DataFrame, SparkSession
 
 from pledgemill import schema
+from pledgemill.operators.alignment import align_exports
 from pledgemill.sources import storage
 
 TABLE_SCHEMAS = {
@@ -41,3 +42,8 @@ def read_campaigns(spark: SparkSession, folder: str) -> DataFrame:
 def read_export_tables(spark: SparkSession, folder: str) -> dict[int, DataFrame]:
     """The raw exports, by snapshot year."""
     return {year: read_table(spark, folder, f"export_{year}") for year in schema.EXPORTS}
+
+
+def read_aligned_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw exports stacked, with their dollar columns backfilled: cleaning's input."""
+    return align_exports(read_export_tables(spark, folder))

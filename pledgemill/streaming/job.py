@@ -60,10 +60,10 @@ class StreamJob(ABC):
         with self._state_store():
             return writer.start()
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
-        """Process all that has arrived, stop, and return the result."""
+    def run(self, stream: DataFrame, every: str | None = None) -> DataFrame:
+        """Like `start`, but wait until the job stops and return its result."""
         self._refusal = None
-        query = self.start(stream)
+        query = self.start(stream, every)
         try:
             query.awaitTermination()
         except StreamingQueryException:

@@ -29,7 +29,8 @@ class ExportLoader(StreamJob):
     """Appends each arriving export's records to a raw table, and a line about it to a ledger.
 
     The ledger is the job's result. An export with clashing headers or an overlong record stops the
-    job before anything of its batch is stored.
+    job before anything of its batch is stored. Files must appear in a folder complete, as by a
+    rename. Spark does not report a file of zero bytes there, so that gets no line.
     """
 
     def __init__(
@@ -44,7 +45,7 @@ class ExportLoader(StreamJob):
         self.table = BatchTable(spark, storage.child(folder, "ledger"), _LEDGER)
 
     def arrivals(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-        """The stream of the landing's files, to be passed to `start` or `catch_up`."""
+        """The stream of the landing's files, to be passed to `start` or `run`."""
         storage.require(self.spark, self.landing, "Landing folder", "Create it first.")
         if is_packed(self.landing):
             return stream_parquet(self.spark, self.landing, schema.PACKED_FILES, files_per_batch)
