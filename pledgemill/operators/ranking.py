@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from pledgemill.operators.joins import join_groups, lookup_join
-from pledgemill.operators.reshaping import column_values
+from pledgemill.operators.joins import lookup_join
+from pledgemill.operators.reshaping import column_values, stack
 from pledgemill.session import shuffle_partitions
 from pledgemill.sources.scratch import checkpoint
 
@@ -37,27 +37,26 @@ def running_totals(
         _with_bands(df.where(F.col(value).isNotNull()), value)
         .groupBy(*band_keys, value)
         .agg(*[count.alias(name) for name, count in counts.items()])
-        .repartition(*band_keys)
     )
     group = Window.partitionBy(*keys)
-    earlier_bands = group.orderBy("_band").rowsBetween(Window.unboundedPreceding, 0)
-    earlier_values = (
-        Window.partitionBy(*band_keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    )
+    bands_so_far = group.orderBy("_band").rowsBetween(Window.unboundedPreceding, 0)
     per_band = per_value.groupBy(*band_keys).agg(*[F.sum(name).alias(name) for name in counts])
-    offsets = per_band.select(
+    carried_forward = per_band.select(
         *band_keys,
-        *[(F.sum(n).over(earlier_bands) - F.col(n)).alias(f"_{n}_offset") for n in counts],
-        *[F.sum(n).over(group).alias(f"{n}_total") for n in counts],
-    )
-    in_band = per_value.withColumns(
-        {f"{n}_below": F.sum(n).over(earlier_values) - F.col(n) for n in counts}
+        *[(F.sum(name).over(bands_so_far) - F.col(name)).alias(name) for name in counts],
+        *[F.sum(name).over(group).alias(f"{name}_total") for name in counts],
     )
-    return (
-        join_groups(in_band, offsets, band_keys)
-        .withColumns({f"{n}_below": F.col(f"{n}_below") + F.col(f"_{n}_offset") for n in counts})
-        .drop("_band", *[f"_{n}_offset" for n in counts])
+
+    # As in a ledger, each band opens with a line, without value, for all that came before it.
+    lines_so_far = (
+        Window.partitionBy(*band_keys)
+        .orderBy(F.asc_nulls_first(value))
+        .rowsBetween(Window.unboundedPreceding, 0)
     )
+    below = {f"{name}_below": F.sum(name).over(lines_so_far) - F.col(name) for name in counts}
+    totals = {f"{name}_total": F.first(f"{name}_total").over(lines_so_far) for name in counts}
+    ledger = stack([per_value, carried_forward]).withColumns(below | totals)
+    return ledger.where(F.col(value).isNotNull()).drop("_band")
 
 
 def values_at_ranks(

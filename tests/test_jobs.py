@@ -135,7 +135,7 @@ class TestCleaning:
         self, spark, tmp_path
     ):
         files = {
-            "campaigns-201612.csv": b"ID,Path,state,a.b `c`\n1,x,failed,old\n2,y,live,\n3,z,failed,",
+            "campaigns-201612.csv": b"ID,Path,state,a.b `c`\n1,x,failed,v\n2,y,live,\n3,z,failed,",
             "campaigns-201801.csv": b"state,id,Editor-Pick,backers\nsuccessful,1,yes,1e1\n",
         }
         landing = awkward.write_files(tmp_path / "in", files)
@@ -180,7 +180,7 @@ class TestCleaning:
 class TestCleanedCsv:
     def test_any_text_survives(self, spark, tmp_path):
         rng = random.Random(11)
-        symbols = [*'""",,\\\n\n\r\t #x', "\r\n", "\x00", "﻿", " ", "\x85", "\U0001f3b2"]
+        symbols = [*'""",,\\\n\n\r\t #x', "\r\n", *"\x00\x85\N{BYTE ORDER MARK}\N{GAME DIE}"]
         texts = ["".join(rng.choices(symbols, k=rng.randint(1, 6))) for _ in range(6000)]
         rows = [*zip(texts[::2], texts[1::2]), ("long" * 100_000, None), (None, None)]
         written = frame(spark, "name string, category string", rows)
@@ -263,8 +263,9 @@ class TestPublishing:
     def test_columns_that_the_table_lacks_are_refused(self, spark):
         namespace = catalog.scratch_namespace(spark)
         catalog.append_load(spark.range(1), namespace, "t", "first")
+        wider = spark.range(1).withColumn("extra", F.lit(1))
         with pytest.raises(SettingsError, match="extra"):
-            catalog.append_load(spark.range(1).withColumn("extra", F.lit(1)), namespace, "t", "next")
+            catalog.append_load(wider, namespace, "t", "second")
 
 
 class TestSqlReport:

@@ -74,7 +74,8 @@ class TestSplits:
     )
     def test_no_kind_of_campaign_is_favoured(self, spark, medium_tables, query):
         rows = beside_input(query(spark, medium_tables), medium_tables)
-        for kind in ("won", "main_category", rows["launched"].dt.year, pd.qcut(rows.index, 8).codes):
+        id_sizes = pd.qcut(rows.index, 8).codes
+        for kind in ("won", "main_category", rows["launched"].dt.year, id_sizes):
             for _, group in rows.groupby(kind):
                 assert_about_a_quarter_is_held_out(group)
 
@@ -108,7 +109,8 @@ class TestLogistic:
         rows = complete_campaigns(tables)
         found = prediction.logistic_coefficients(spark, tables).toPandas().set_index("term")
         optimum = logistic_optimum(standardised(rows, rows), rows["won"].to_numpy())
-        assert np.allclose(found["coefficient"][["intercept", *FEATURES]], optimum, rtol=1e-5, atol=1e-6)
+        coefficients = found["coefficient"][["intercept", *FEATURES]]
+        assert np.allclose(coefficients, optimum, rtol=1e-5, atol=1e-6)
         inputs = rows[["usd_goal_real", "backers", "code"]]
         assert np.allclose(found["feature_mean"][FEATURES], inputs.mean())
         assert np.allclose(found["feature_scale"][FEATURES], inputs.std(ddof=0))
@@ -203,7 +205,7 @@ class TestSavedModels:
     def test_a_loaded_model_scores_like_the_original(self, spark, awkward_tables, tmp_path, fit):
         model = fit(labelled_rows(read_campaigns(spark, awkward_tables)))
         model.save(spark, tmp_path)
-        rows = [(1, 5.0, 9.0, "Art"), (2, 5.0, 9.0, "art"), (3, 5.0, None, "art"), (4, 5.0, 1.0, None)]
+        rows = [(1, 5, 9, "Art"), (2, 5, 9, "art"), (3, 5, None, "art"), (4, 5, 1, None)]
         new = frame(spark, CAMPAIGN, rows)
         scores = SuccessModel.load(spark, tmp_path).score(new)
         assert_same_rows(scores, model.score(new))
@@ -224,12 +226,14 @@ class TestSavedModels:
 
 class TestPredictionJobs:
     def test_comparison(self, spark, medium_tables):
-        found = prediction.compare_success_models(spark, medium_tables).toPandas().set_index("model")
+        comparison = prediction.compare_success_models(spark, medium_tables)
+        found = comparison.toPandas().set_index("model")
         baseline, forest = found.loc["logistic_regression"], found.loc["random_forest"]
         rows = beside_input(prediction.train_test_split(spark, medium_tables), medium_tables)
         train, test = train_and_test(rows)
         for model in (baseline, forest):
-            assert list(model[["n_rows", "n_train", "n_test"]]) == [len(rows), len(train), len(test)]
+            sizes = list(model[["n_rows", "n_train", "n_test"]])
+            assert sizes == [len(rows), len(train), len(test)]
             assert model["tp"] + model["fn"] == test["won"].sum()
             assert model["accuracy"] == (model["tp"] + model["tn"]) / len(test)
             assert model["accuracy"] > max(test["won"].mean(), 1 - test["won"].mean())
