@@ -20,11 +20,12 @@ from pledgemill.plans.clean import CleaningSettings, run_cleaning
 from pledgemill.plans.explore import run_exploration
 from pledgemill.plans.sql_report import run_sql_report
 from pledgemill.plans.store import DEFAULT_TABLE, publish_campaigns, store_campaigns
+from pledgemill.plans.upsert import CampaignStore
 from pledgemill.plans.workflow import run_workflow
 from pledgemill.session import build_session
 from pledgemill.sources import catalog
 from pledgemill.sources.cleaned_csv import read_cleaned_csv
-from pledgemill.sources.exports import validate_files
+from pledgemill.sources.exports import read_exports, validate_files
 from pledgemill.sources.landing import DEFAULT_NAMING, ExportNaming, open_landing
 from pledgemill.streaming.landing import ExportLoader
 
@@ -78,6 +79,12 @@ def publish(spark: SparkSession, args: Namespace) -> None:
     publish_campaigns(spark, args.csv, args.namespace, args.table, args.load_id, args.folder)
 
 
+def upsert(spark: SparkSession, args: Namespace) -> None:
+    """Merge the exports of a landing folder into a store of campaigns."""
+    delivery = read_exports(open_landing(spark, args.landing, _naming(args)))
+    CampaignStore(spark, args.store).merge(delivery.rows, _scope(args))
+
+
 def explore(spark: SparkSession, args: Namespace) -> DataFrame:
     """Save summary statistics and chart data of a cleaned CSV."""
     return run_exploration(spark, args.csv, args.output)
@@ -151,6 +158,7 @@ _ARGUMENTS = {
     "landing": {"help": "folder of raw export files, or a .parquet table of them"},
     "output": {"help": "folder for the results"},
     "csv": {"help": "the cleaned CSV"},
+    "store": {"help": "folder of the campaign store"},
     "model": {"help": "folder of the saved model"},
     "namespace": {"help": "namespace of the warehouse table"},
     "statement": {"help": "SQL that may use :parameters"},
@@ -183,6 +191,7 @@ _COMMANDS = {
     report: ("--table", "--folder"),
     sql: ("statement", "--param", "--table", "--folder"),
     publish: ("csv", "namespace", "--table", "--load-id", "--folder"),
+    upsert: ("landing", "store", "--export", "--country", "--currency"),
     explore: ("csv", "output"),
     compare_models: ("csv", "output"),
     train: ("csv", "model"),
@@ -214,10 +223,13 @@ def _naming(args: Namespace) -> ExportNaming:
     return ExportNaming(dict(args.export)) if args.export else DEFAULT_NAMING
 
 
-def _cleaning(args: Namespace) -> CleaningSettings:
+def _scope(args: Namespace) -> Scope:
     country, currency = (None if code == ANY else code for code in (args.country, args.currency))
-    scope = Scope(country=country, currency=currency)
-    return CleaningSettings(scope, _naming(args), args.any_layout, args.keep_history)
+    return Scope(country=country, currency=currency)
+
+
+def _cleaning(args: Namespace) -> CleaningSettings:
+    return CleaningSettings(_scope(args), _naming(args), args.any_layout, args.keep_history)
 
 
 def _stored_table(spark: SparkSession, args: Namespace) -> str:

@@ -1,7 +1,7 @@
 """Strict parsers for raw text. Anything that is not plainly valid becomes null.
 
 Spark's casts alone are too lenient: they read `12d` and `NaN` as numbers and `1000` as a year.
-Each cast is therefore guarded by a pattern.
+Each cast is therefore guarded.
 """
 
 import sys
@@ -16,8 +16,12 @@ ID_TEXT = r"\A[0-9]++\z"
 
 def parse_number(text: Column) -> Column:
     """A finite decimal with optional sign, point, exponent and outer spaces, as a double."""
+    # Text that starts with 1 to 9 and ends in a digit casts only if it is a decimal. That spares
+    # nearly all values the pattern, which costs several times as much as the cast.
+    is_usual = (text >= "1") & (text < ":") & F.substring(text, -1, 1).between("0", "9")
     number = text.try_cast("double")
-    return F.when(text.rlike(NUMBER_TEXT) & (F.abs(number) <= sys.float_info.max), number)
+    is_finite = F.abs(number) <= sys.float_info.max
+    return F.when((is_usual | text.rlike(NUMBER_TEXT)) & is_finite, number)
 
 
 def parse_time(text: Column) -> Column:

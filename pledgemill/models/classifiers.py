@@ -5,7 +5,7 @@ from dataclasses import asdict, dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.feature import Bucketizer, OneHotEncoder, OneHotEncoderModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ from pledgemill.models.features import (
     label_encode,
 )
 from pledgemill.models.splits import SEED, held_out_rows, train_rows
+from pledgemill.operators.ranking import quantile_edges
 from pledgemill.operators.reshaping import constant_table, stack
 from pledgemill.sources import storage
 from pledgemill.sources.scratch import checkpoint, unique_name
@@ -31,6 +32,7 @@ MANIFEST = "model.json"
 _MLLIB_COLUMNS = {
     "featuresCol": "_vector",
     "labelCol": "target",
+    "weightCol": "_weight",
     "rawPredictionCol": "_margins",
     "probabilityCol": "_chances",
     "predictionCol": "_class",
@@ -39,15 +41,14 @@ _MLLIB_COLUMNS = {
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The size of the forest, and how its training rows are dealt to tasks."""
+    """The size of the forest. Leaves and `tasks` refer to the merged rows; see `fit_forest`."""
 
     trees: int = 100
     max_depth: int = 12
     max_bins: int = 64
     min_leaf_rows: int = 10
     seed: int = SEED
-    rows_per_task: int = 250_000
-    min_tasks: int = 8
+    tasks: int = 8
 
 
 DEFAULT_FOREST = ForestSettings()
@@ -149,7 +150,7 @@ class SuccessModel:
 
     @property
     def _has_indicators(self) -> bool:
-        return "_indicators" in self.stages.stages[-2].getInputCols()
+        return isinstance(self.stages.stages[0], OneHotEncoderModel)
 
 
 def fit_logistic(
@@ -163,20 +164,28 @@ def fit_logistic(
 
     `codes` default to the categories of the training rows. With `one_hot`, each category gets an
     unscaled indicator in place of the code. With `balanced`, both outcomes weigh the same in all.
+
+    Goals are mostly even sums and backers are counts, so many rows are alike. They are merged
+    into one weighted row first, which leaves the loss unchanged and shortens every iteration.
     """
-    failures, successes = _outcome_counts(train)
+    merged = checkpoint(_merge_equal_rows(train, features.columns))
+    failures, successes = _outcome_counts(merged)
     n_rows = failures + successes
-    codes = _codes_for(train, features, codes)
-    rows = _encode(train, codes)
+    codes = _codes_for(merged, features, codes)
 
     one_hot = one_hot and codes is not None
-    scaled = features.numeric if one_hot else features.encoded_columns
-    inputs, stages = [_input(name) for name in scaled], []
     if one_hot:
+        scaling = Scaling.fit(train, features.numeric)
         # The slot for unknown codes comes last and is dropped, which leaves all indicators 0.
-        encoder = OneHotEncoder(inputCol=_input(CODE), outputCol="_indicators", dropLast=True)
-        inputs, stages = [*inputs, "_indicators"], [encoder.setHandleInvalid("keep")]
+        encoders = [OneHotEncoder(inputCol=_input(CODE), outputCol="_flags", handleInvalid="keep")]
+    else:
+        scaling, encoders = Scaling.fit(_encode(train, codes), features.encoded_columns), []
+    inputs = [*map(_input, scaling.means), *[encoder.getOutputCol() for encoder in encoders]]
 
+    rows = _with_inputs(_encode(merged, codes), features, scaling)
+    if balanced:
+        class_size = F.when(F.col("target") == 1, successes).otherwise(failures)
+        rows = rows.withColumn("_weight", F.col("_weight") * (n_rows / 2 / class_size))
     # MLlib averages the loss, so a penalty of 1 / n on the mean is a penalty of 1 on the sum.
     classifier = LogisticRegression(
         **_MLLIB_COLUMNS,
@@ -185,14 +194,8 @@ def fit_logistic(
         maxIter=MAX_ITERATIONS,
         tol=TOLERANCE,
     )
-    if balanced:
-        class_size = F.when(F.col("target") == 1, successes).otherwise(failures)
-        rows = rows.withColumn("_weight", n_rows / 2 / class_size)
-        classifier.setWeightCol("_weight")
-
-    scaling = Scaling.fit(rows, scaled)
-    stages += [VectorAssembler(inputCols=inputs, outputCol="_vector"), classifier]
-    fitted = Pipeline(stages=stages).fit(_with_inputs(rows, features, scaling))
+    assembler = VectorAssembler(inputCols=inputs, outputCol="_vector")
+    fitted = Pipeline(stages=[*encoders, assembler, classifier]).fit(rows)
     return SuccessModel(features, codes, scaling, fitted)
 
 
@@ -204,19 +207,38 @@ def fit_forest(
 ) -> SuccessModel:
     """Grow Gini trees on bootstrap samples of the unscaled features.
 
-    MLlib draws its samples per partition. The rows are therefore dealt out and sorted by id, so
-    that the same rows and seed give the same forest on any cluster.
+    MLlib's trees split a number only at the edges of its `max_bins` quantile bins, so they cannot
+    tell rows of the same bins apart. Such rows are merged into one, weighted by their count, and
+    the bootstrap draws these merged rows. Every campaign counts, yet the many passes of tree
+    growing run over a table whose size depends on the bins rather than on the campaigns.
+
+    The bins are exact and the merged rows are dealt to tasks by their values, so the same rows
+    and seed give the same forest on any cluster.
     """
-    n_rows = sum(_outcome_counts(train))
-    codes = _codes_for(train, features, codes)
-    inputs = [_input(name) for name in features.encoded_columns]
-    tasks = max(settings.min_tasks, math.ceil(n_rows / settings.rows_per_task))
-    rows = checkpoint(
-        _with_inputs(_encode(train, codes), features, Scaling())
-        .repartition(tasks, "id")
-        .sortWithinPartitions("id", *inputs, "target")
-        .select(*inputs, "target")
+    merged = checkpoint(_merge_equal_rows(train, features.columns))
+    _outcome_counts(merged)
+    codes = _codes_for(merged, features, codes)
+
+    edges = quantile_edges(merged, features.numeric, settings.max_bins, weight="_weight")
+    binners = [
+        Bucketizer(splits=[-math.inf, *starts, math.inf], inputCol=_input(c), outputCol=f"_bin_{c}")
+        for c, starts in edges.items()
+    ]
+    inputs = [binner.getOutputCol() for binner in binners]
+    if codes is not None:
+        inputs.append(_input(CODE))
+    rows = _with_inputs(_encode(merged, codes), features, Scaling())
+    # Bucketizer's metadata would make the trees take bins for categories without an order.
+    bins = [F.col(name).cast("int").alias(name, metadata={}) for name in inputs]
+    cells = checkpoint(
+        PipelineModel(binners)
+        .transform(rows)
+        .groupBy(*bins, "target")
+        .agg(F.sum("_weight").alias("_weight"))
+        .repartition(settings.tasks, *inputs)
+        .sortWithinPartitions(*inputs, "target")
     )
+
     classifier = RandomForestClassifier(
         **_MLLIB_COLUMNS,
         numTrees=settings.trees,
@@ -229,13 +251,18 @@ def fit_forest(
         seed=settings.seed,
     )
     assembler = VectorAssembler(inputCols=inputs, outputCol="_vector")
-    fitted = Pipeline(stages=[assembler, classifier]).fit(rows)
-    return SuccessModel(features, codes, Scaling(), fitted)
+    forest = classifier.fit(assembler.transform(cells))
+    return SuccessModel(features, codes, Scaling(), PipelineModel([*binners, assembler, forest]))
+
+
+def _merge_equal_rows(train: DataFrame, columns: list[str]) -> DataFrame:
+    return train.groupBy(*columns, "target").agg(F.count("*").alias("_weight"))
 
 
-def _outcome_counts(train: DataFrame) -> tuple[int, int]:
-    target = F.col("target")
-    failures, successes = train.agg(F.count_if(target == 0), F.count_if(target == 1)).first()
+def _outcome_counts(merged: DataFrame) -> tuple[int, int]:
+    """The failures and successes among the training rows, of which there must be some each."""
+    totals = [F.sum(F.when(F.col("target") == target, F.col("_weight"))) for target in (0, 1)]
+    failures, successes = (total or 0 for total in merged.agg(*totals).first())
     if not failures or not successes:
         raise TrainingDataError(
             f"Training needs both outcomes, but has {successes} successes and {failures} failures."

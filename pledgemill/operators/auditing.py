@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pledgemill import schema
@@ -42,13 +42,13 @@ def snapshot_summary(raw: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     return export_totals(scope.filter(raw), scope).drop("duplicates_removed")
 
 
-def cleaning_notes(raw: DataFrame, nulls: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
-    """The audit record of cleaning `raw`, one row per section and subject.
+def cleaning_notes(totals: DataFrame, nulls: DataFrame) -> DataFrame:
+    """The audit record of a cleaning run, one row per section and subject.
 
-    `nulls` holds the `null_counts` or `table_info` of the cleaned table.
+    It is made of the `export_totals` of the raw rows and the `null_counts` of the cleaned ones.
     """
     year = F.col("snapshot_year").cast("string")
-    per_export = export_totals(raw, scope).select(
+    per_export = totals.select(
         lines(
             [
                 _note("duplicates_removed", "all", F.col("duplicates_removed")),
@@ -56,8 +56,8 @@ def cleaning_notes(raw: DataFrame, nulls: DataFrame, scope: Scope = DEFAULT_SCOP
             ]
         )
     )
-    no_duplicates = constant_table(raw.sparkSession, [_note("duplicates_removed", "all", 0)])
-    totals = (
+    no_duplicates = constant_table(totals.sparkSession, [_note("duplicates_removed", "all", 0)])
+    summed = (
         stack([per_export, no_duplicates])
         .groupBy("section", "subject", "success_rate")
         .agg(F.sum("n").alias("n"))
@@ -66,7 +66,7 @@ def cleaning_notes(raw: DataFrame, nulls: DataFrame, scope: Scope = DEFAULT_SCOP
     missing = nulls.select(
         lines([_note("missing_after_clean", F.col("column_name"), F.col("missing"))])
     )
-    return stack([totals, missing]).select("section", "subject", "n", "success_rate")
+    return stack([summed, missing]).select("section", "subject", "n", "success_rate")
 
 
 def filter_funnel(raw: DataFrame, years: Iterable[int], scope: Scope = DEFAULT_SCOPE) -> DataFrame:
@@ -161,7 +161,7 @@ def parse_failures(exports: Mapping[int, DataFrame]) -> DataFrame:
         counts = export.select(cells).groupBy("column_name", "is_null", "failure").count()
         return stack([counts, every_column]).withColumn("snapshot_year", F.lit(year).cast("bigint"))
 
-    def total(condition):
+    def total(condition: Column) -> Column:
         return F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0))
 
     failed = F.col("failure").isNotNull()
@@ -223,6 +223,8 @@ def rule_violations(campaigns: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataF
     return by_id.unionByName(by_row)
 
 
-def _note(section, subject, n, success_rate=None) -> dict[str, object]:
+def _note(
+    section: str, subject: Column | str, n: Column | int, success_rate: Column | None = None
+) -> dict[str, object]:
     rate = F.lit(success_rate).cast("double")
     return {"section": section, "subject": subject, "n": n, "success_rate": rate}

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pledgemill.functions.measures import succeeded
 from pledgemill.functions.text import column, normalize_label
 from pledgemill.operators.cleaning import clean, drop_exact_duplicates
+from pledgemill.operators.joins import lookup_join
 from pledgemill.operators.ranking import running_totals
 from pledgemill.operators.scope import DEFAULT_SCOPE, Scope, first_failure, rule_name
 from pledgemill.sources.scratch import checkpoint
@@ -118,9 +119,13 @@ def stale_survivors(
 def conflicting_ids(raw: DataFrame) -> DataFrame:
     """Ids that one export lists in different versions, and the columns in which they differ.
 
-    Takes `union_snapshots`, not aligned rows: a backfilled column would echo its stand-in.
+    Takes `union_snapshots`, not aligned rows: a backfilled column would echo its stand-in. The ids
+    alone are counted first, so that whole rows are compared only for the few that repeat.
     """
-    compared = [name for name in raw.columns if name not in ("snapshot_year", "id")]
+    keys = ["snapshot_year", "id"]
+    compared = [name for name in raw.columns if name not in keys]
+    identified = raw.where(F.col("id").isNotNull())
+    repeated = checkpoint(identified.groupBy(*keys).count().where("count > 1").select(*keys))
 
     def differs(name: str) -> Column:
         value = column(name)
@@ -128,8 +133,8 @@ def conflicting_ids(raw: DataFrame) -> DataFrame:
         return F.when(partly_null | (F.min(value) < F.max(value)), name)
 
     return (
-        drop_exact_duplicates(raw.where(F.col("id").isNotNull()), "_copies")
-        .groupBy("snapshot_year", "id")
+        drop_exact_duplicates(lookup_join(identified, repeated, keys, "semi"), "_copies")
+        .groupBy(*keys)
         .agg(
             F.sum("_copies").alias("n_rows"),
             F.count("*").alias("n_versions"),

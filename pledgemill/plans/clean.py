@@ -7,11 +7,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pledgemill.operators.auditing import cleaning_notes, rejected_rows
+from pledgemill.operators.auditing import cleaning_notes, export_totals, rejected_rows
 from pledgemill.operators.cleaning import clean
 from pledgemill.operators.profiling import describe_columns, table_info
 from pledgemill.operators.scope import DEFAULT_SCOPE, Scope
 from pledgemill.plans import documents
+from pledgemill.session import side_by_side
 from pledgemill.sources import storage
 from pledgemill.sources.cleaned_csv import read_cleaned_csv, write_cleaned_csv, write_csv
 from pledgemill.sources.exports import COMMON_COLUMNS, read_exports
@@ -57,22 +58,24 @@ def run_cleaning(
     """
     columns = None if settings.any_layout else COMMON_COLUMNS
     exports = read_exports(open_landing(spark, landing, settings.naming), columns)
-
-    csv = write_cleaned_csv(clean(exports.rows, settings.scope, settings.keep_history), output)
+    raw, scope = exports.rows, settings.scope
+
+    csv, totals, files_used = side_by_side(
+        spark,
+        [
+            lambda: write_cleaned_csv(clean(raw, scope, settings.keep_history), output),
+            lambda: checkpoint(export_totals(raw, scope)),
+            lambda: _list_files(exports.files, output),
+        ],
+    )
     cleaned = read_cleaned_csv(spark, csv)
-    write_csv(exports.files, output, FILES_USED)
-
     info = checkpoint(table_info(cleaned))
-    notes = documents.notes_document(
-        cleaning_notes(exports.rows, info, settings.scope), settings.scope, settings.keep_history
-    )
+
+    notes = documents.notes_document(cleaning_notes(totals, info), scope, settings.keep_history)
     documents.write_snapshot_comparison(spark, output, notes["snapshot_summary_before_id_dedupe"])
+    dictionary = describe_columns(info, column_notes)
     documents.write_data_dictionary(
-        describe_columns(info, column_notes),
-        output,
-        settings.source,
-        **_files_used(exports.files),
-        cleaning_notes=notes,
+        dictionary, output, settings.source, **files_used, cleaning_notes=notes
     )
     log.info("Cleaned %d campaigns into %s", info.first()["n_rows"], csv)
     return cleaned
@@ -88,8 +91,9 @@ def run_quarantine(
     return rejected.sparkSession.read.schema(rejected.schema).parquet(location)
 
 
-def _files_used(files: DataFrame) -> dict[str, object]:
+def _list_files(files: DataFrame, output: str) -> dict[str, object]:
     """Name the export files. Their paths can run to millions, so those have a CSV of their own."""
+    write_csv(files, output, FILES_USED)
     name = F.lower(F.substring_index("path", "/", -1)).alias("name")
     counts = sorted(files.groupBy("snapshot_year", name).count().collect())
     return {

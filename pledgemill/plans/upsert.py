@@ -1,7 +1,6 @@
 """Merging new deliveries into a stored table of campaigns, without rebuilding it."""
 
 import logging
-from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from pledgemill import schema
-from pledgemill.operators.alignment import align_exports
 from pledgemill.operators.cleaning import clean, first_per_key
 from pledgemill.operators.reshaping import empty_table, stack
 from pledgemill.operators.scope import DEFAULT_SCOPE, Scope
@@ -48,13 +46,13 @@ class CampaignStore:
         """Start afresh from a cleaned table."""
         self.table.replace(self._as_next_delivery(campaigns))
 
-    def merge(self, exports: Mapping[int, DataFrame], scope: Scope = DEFAULT_SCOPE) -> MergeReport:
-        """Clean raw exports, keyed by year, and merge them in. Nothing is ever deleted.
+    def merge(self, raw: DataFrame, scope: Scope = DEFAULT_SCOPE) -> MergeReport:
+        """Clean a delivery, as `align_exports` or `read_exports` give it, and merge it in.
 
-        A stored row is replaced whole by one from the same or a later export.
+        A stored row is replaced whole by one from the same or a later export. None is deleted.
         """
         with short_lived_scratch():
-            incoming = stage(clean(align_exports(exports), scope), "delivery")
+            incoming = stage(clean(raw, scope), "delivery")
             stored = self.table.read_keys(incoming).select(
                 "id", F.col("snapshot_year").alias("stored_year")
             )

@@ -77,6 +77,7 @@ def snapshot_comparison(spark: SparkSession, sf_dir: str) -> DataFrame:
 def cleaning_notes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The audit record of cleaning both exports. Also saved as a JSON document."""
     raw = read_aligned_exports(spark, sf_dir)
-    notes = checkpoint(auditing.cleaning_notes(raw, null_counts(cleaning.clean(raw))))
+    totals, nulls = auditing.export_totals(raw), null_counts(cleaning.clean(raw))
+    notes = checkpoint(auditing.cleaning_notes(totals, nulls))
     documents.write_cleaning_notes(notes, scratch_folder(spark, "documents"))
     return notes

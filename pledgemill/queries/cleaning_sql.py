@@ -92,13 +92,13 @@ CLEAN_CAMPAIGNS = f"{STEPS} SELECT * FROM cleaned"
 CLEAN_CAMPAIGN_HISTORY = f"{STEPS} SELECT * FROM history"
 
 SUCCESS_BY_MARKET = f"""{STEPS}, latest AS (
-    SELECT * FROM typed
+    SELECT * FROM (SELECT {ZERO_IF_UNKNOWN} FROM typed)
     WHERE state IN ('successful', 'failed') AND usd_goal_real > 0
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY {LATEST_FIRST}) = 1
 )
 SELECT upper(country) AS country, upper(currency) AS currency, count(*) AS n,
        {SUCCESS_RATE} AS success_rate, avg(usd_goal_real) AS mean_goal,
-       sum(coalesce(usd_pledged_real, 0)) AS total_pledged
+       sum(usd_pledged_real) AS total_pledged
 FROM latest
 GROUP BY 1, 2
 """

@@ -10,7 +10,13 @@ from pledgemill.plans.workflow import run_workflow
 from pledgemill.sources.catalog import scratch_namespace
 from pledgemill.sources.cleaned_csv import read_cleaned_csv, write_cleaned_csv
 from pledgemill.sources.scratch import scratch_folder, unique_name
-from pledgemill.sources.tables import read_campaigns, read_export_tables, read_table, table_location
+from pledgemill.sources.tables import (
+    read_aligned_exports,
+    read_campaigns,
+    read_export_tables,
+    read_table,
+    table_location,
+)
 
 
 def etl_clean_exports(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -83,7 +89,7 @@ def upsert_campaigns(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge both exports into a stored copy of the campaigns; return the merged table."""
     store = CampaignStore(spark, scratch_folder(spark, "store"))
     store.load(read_campaigns(spark, sf_dir))
-    store.merge(read_export_tables(spark, sf_dir))
+    store.merge(read_aligned_exports(spark, sf_dir))
     return store.read()
 
 

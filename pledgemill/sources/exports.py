@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pledgemill import schema
@@ -13,7 +13,8 @@ from pledgemill.functions.text import column, header_column_names
 from pledgemill.operators.alignment import derivable_dollar_columns, dollar_stand_in
 from pledgemill.operators.columns import coerce_id, coerce_numerics
 from pledgemill.operators.joins import lookup_join
-from pledgemill.sources.landing import Landing
+from pledgemill.sources import storage
+from pledgemill.sources.landing import ExportNaming, FolderLanding, Landing
 from pledgemill.sources.scratch import checkpoint, stage
 
 # The texts that mean "no value" in an export, quoted or not.
@@ -166,6 +167,20 @@ def read_exports(landing: Landing, columns: Sequence[str] | None = COMMON_COLUMN
     )
 
 
+def read_snapshot_csv(
+    spark: SparkSession, location: str, year: int, latin_1: bool = False
+) -> DataFrame:
+    """One export file of any name, with the columns that it has, ready for cleaning.
+
+    It is read as UTF-8, or as Latin-1 if any byte is invalid or `latin_1` says so.
+    """
+    file = storage.qualified(spark, location)
+    folder, _, name = file.rpartition("/")
+    storage.require(spark, file, "Export", "Check its path.")
+    naming = ExportNaming({name: year}, latin_1_years=[year] if latin_1 else [])
+    return read_exports(FolderLanding(spark, folder, naming, only=[file]), columns=None).rows
+
+
 def _with_names(df: DataFrame) -> DataFrame:
     return df.withColumn("names", header_column_names(F.col("header")))
 

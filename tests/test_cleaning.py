@@ -112,6 +112,12 @@ def test_ties_go_to_the_smallest_row_with_nulls_last(spark):
     assert_same_rows(keep_latest_per_id(versions), expected)
 
 
+def test_an_unknown_pledge_counts_as_zero_in_a_tie(spark):
+    rows = [(1, "failed", "US", "USD", "9", "4", "9", pledged) for pledged in ("4", None)]
+    cleaned = clean(align_exports({2018: frame(spark, NEW, rows)}))
+    assert tuples(cleaned.select("usd_pledged_real")) == [(0.0,)]
+
+
 def test_report_values_are_formatted(spark):
     report = frame(spark, "rate double, goal double", [(0.678, 12345.6)])
     formatted = columns.format_report_values(report, ["rate"], ["goal"])

@@ -1,6 +1,7 @@
 """Column expressions on hand-picked values."""
 
 import math
+import random
 from datetime import date, datetime
 
 import pytest
@@ -24,6 +25,9 @@ def either_sql_mode(request, spark):
 
 def test_only_finite_decimals_are_numbers(spark, either_sql_mode):
     texts = [*awkward.NUMBERS, *awkward.ODD_NUMBERS, "1e", "e5", "+", "1 2", "7f", "1" * 400]
+    rng = random.Random(0)
+    texts += ["".join(rng.choices("00199.+-eEdfxXp _\t", k=rng.randint(1, 6))) for _ in range(9000)]
+    texts += ["0x1p3", "0X1P3", "1e400", "9" * 309]
     expected = [plain_python.number(value) for value in texts]
     assert apply(spark, parsing.parse_number, "string", texts) == expected
 

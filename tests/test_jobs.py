@@ -323,7 +323,8 @@ class TestUpsert:
     def delivery(spark):
         kept = {"state": "failed", "country": "US", "currency": "USD", "goal": "5", "name": "new"}
         rows = [{**kept, "id": number} for number in (1, 2, 4, None)]
-        return {2016: frame(spark, schema.EXPORTS[2016], [*rows, {"id": 3, "state": "canceled"}])}
+        export = frame(spark, schema.EXPORTS[2016], [*rows, {"id": 3, "state": "canceled"}])
+        return align_exports({2016: export})
 
     def test_merge_reports_is_repeatable_and_survives_a_stop(self, spark, tmp_path, monkeypatch):
         before = [(1, "an old", "Dice", 2016), (2, "an old", None, 2018), (3, "an old", None, 2016)]

@@ -139,3 +139,13 @@ def test_other_file_names_can_mark_the_exports(spark):
     landing = packed(spark, files, naming=ExportNaming({"spring.CSV": 2021}, latin_1_years=()))
     rows = exports.read_exports(landing, columns=None).rows
     assert_same_rows(rows, [(2021, 1, "é")])
+
+
+@pytest.mark.parametrize(
+    "title, latin_1, expected",
+    [(b"\xc3\xa9", False, "é"), (b"\xe9", False, "é"), (b"\xc3\xa9", True, "Ã©")],
+)
+def test_a_single_file_of_any_name(spark, tmp_path, title, latin_1, expected):
+    awkward.write_files(tmp_path, {"june.csv": b"ID ,Name\n1," + title, "july.csv": b"id\n2"})
+    rows = exports.read_snapshot_csv(spark, tmp_path / "june.csv", 2020, latin_1)
+    assert_same_rows(rows, [(2020, 1, expected)])

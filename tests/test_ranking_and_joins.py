@@ -75,7 +75,7 @@ def test_a_quantile_outside_0_and_1_is_refused(spark):
 
 
 def test_one_group_in_a_narrow_range_is_ranked_by_many_tasks(spark):
-    narrow = spark.range(50_000).selectExpr("if(id < 0, 'cold', 'hot') AS k", "0.5 + id / 1e12 AS v")
+    narrow = spark.range(50_000).selectExpr("if(id < 0, NULL, 'hot') AS k", "0.5 + id / 1e12 AS v")
     with settings(spark, UNCOALESCED):
         totals = ranking.running_totals(narrow, ["k"], "v", {"n": F.count("*")})
         assert largest_task_share(totals.where("n_below >= 0")) < 0.3
