@@ -10,6 +10,7 @@ import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from pledgemill import queries
@@ -23,7 +24,7 @@ from pledgemill.plans.store import DEFAULT_TABLE, publish_campaigns, store_campa
 from pledgemill.plans.upsert import CampaignStore
 from pledgemill.plans.workflow import run_workflow
 from pledgemill.session import build_session
-from pledgemill.sources import catalog
+from pledgemill.sources import catalog, storage
 from pledgemill.sources.cleaned_csv import read_cleaned_csv
 from pledgemill.sources.exports import read_exports, validate_files
 from pledgemill.sources.landing import DEFAULT_NAMING, ExportNaming, open_landing
@@ -39,8 +40,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("pledgemill").setLevel(logging.INFO)
     try:
         result = args.command(build_session(args.master, dict(args.conf)), args)
-    except PledgemillError as error:
-        print(f"error: {error}", file=sys.stderr)
+    except (PledgemillError, AnalysisException) as error:
+        print(f"error: {str(error).strip()}", file=sys.stderr)
         return 1
     if result is not None:
         result.show(args.rows, truncate=60)
@@ -60,7 +61,7 @@ def clean(spark: SparkSession, args: Namespace) -> None:
 
 def store(spark: SparkSession, args: Namespace) -> None:
     """Load a cleaned CSV into a table, replacing the previous load."""
-    store_campaigns(spark, args.csv, args.table, args.folder)
+    store_campaigns(spark, args.csv, args.table, _table_folder(spark, args))
 
 
 def report(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -102,8 +103,8 @@ def train(spark: SparkSession, args: Namespace) -> None:
 
 def score(spark: SparkSession, args: Namespace) -> DataFrame:
     """Score the campaigns of a cleaned CSV with a saved model."""
-    delivery = read_cleaned_csv(spark, args.csv)
-    return predict.score_delivery(delivery, args.model, args.scores, folder=args.folder)
+    delivery, folder = read_cleaned_csv(spark, args.csv), _table_folder(spark, args)
+    return predict.score_delivery(delivery, args.model, args.scores, folder=folder)
 
 
 def run(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -167,6 +168,7 @@ _ARGUMENTS = {
     "--table": {"default": DEFAULT_TABLE, "help": "name of the table (default: %(default)s)"},
     "--scores": {"default": "scores", "help": "table for the scores (default: %(default)s)"},
     "--folder": {"help": "where the table's files lie, if the catalog is not to decide"},
+    "--store": {"help": "take the table from this folder of upserted campaigns"},
     "--load-id": {"help": "publish at most once under this name"},
     "--every": {"help": "keep watching at this interval, such as '1 minute'"},
     "--param": {**_REPEATED, "type": _pair, "metavar": "NAME=VALUE", "help": "a SQL parameter"},
@@ -188,8 +190,8 @@ _COMMANDS = {
     check_files: ("landing", "--export"),
     clean: ("landing", "output", *_CLEANING),
     store: ("csv", "--table", "--folder"),
-    report: ("--table", "--folder"),
-    sql: ("statement", "--param", "--table", "--folder"),
+    report: ("--table", "--folder", "--store"),
+    sql: ("statement", "--param", "--table", "--folder", "--store"),
     publish: ("csv", "namespace", "--table", "--load-id", "--folder"),
     upsert: ("landing", "store", "--export", "--country", "--currency"),
     explore: ("csv", "output"),
@@ -232,9 +234,19 @@ def _cleaning(args: Namespace) -> CleaningSettings:
     return CleaningSettings(_scope(args), _naming(args), args.any_layout, args.keep_history)
 
 
+def _table_folder(spark: SparkSession, args: Namespace) -> str | None:
+    """A catalog that ends with the command cannot remember where a table lies."""
+    if args.folder is None and spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        return spark.conf.get("spark.sql.warehouse.dir")
+    return args.folder
+
+
 def _stored_table(spark: SparkSession, args: Namespace) -> str:
-    if args.folder:
-        catalog.attach_table(spark, args.table, args.folder)
+    if args.store:
+        storage.require(spark, args.store, "Campaign store", "Upsert a delivery first.")
+        CampaignStore(spark, args.store).read().createOrReplaceTempView(args.table)
+    elif folder := _table_folder(spark, args):
+        catalog.attach_table(spark, args.table, folder)
     return args.table
 
 

@@ -27,6 +27,8 @@ from pledgemill.sources.scratch import checkpoint, unique_name
 
 MAX_ITERATIONS = 1000
 TOLERANCE = 1e-12
+MIN_FOREST_TASKS = 8
+ROWS_PER_FOREST_TASK = 20_000
 MANIFEST = "model.json"
 
 _MLLIB_COLUMNS = {
@@ -41,14 +43,13 @@ _MLLIB_COLUMNS = {
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The size of the forest. Leaves and `tasks` refer to the merged rows; see `fit_forest`."""
+    """The size of the forest. The rows of a leaf are merged ones; see `fit_forest`."""
 
     trees: int = 100
     max_depth: int = 12
     max_bins: int = 64
     min_leaf_rows: int = 10
     seed: int = SEED
-    tasks: int = 8
 
 
 DEFAULT_FOREST = ForestSettings()
@@ -230,14 +231,10 @@ def fit_forest(
     rows = _with_inputs(_encode(merged, codes), features, Scaling())
     # Bucketizer's metadata would make the trees take bins for categories without an order.
     bins = [F.col(name).cast("int").alias(name, metadata={}) for name in inputs]
-    cells = checkpoint(
-        PipelineModel(binners)
-        .transform(rows)
-        .groupBy(*bins, "target")
-        .agg(F.sum("_weight").alias("_weight"))
-        .repartition(settings.tasks, *inputs)
-        .sortWithinPartitions(*inputs, "target")
-    )
+    binned = PipelineModel(binners).transform(rows).groupBy(*bins, "target")
+    cells = checkpoint(binned.agg(F.sum("_weight").alias("_weight")))
+    tasks = max(MIN_FOREST_TASKS, math.ceil(cells.count() / ROWS_PER_FOREST_TASK))
+    cells = cells.repartition(tasks, *inputs).sortWithinPartitions(*inputs, "target")
 
     classifier = RandomForestClassifier(
         **_MLLIB_COLUMNS,

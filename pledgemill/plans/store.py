@@ -58,11 +58,11 @@ def publish_campaigns(
     rows = timestamps_to_text(sanitize_identifiers(read_cleaned_csv(spark, csv)))
     target, load_id = f"{namespace}.{table}", load_id or unique_name("run")
     catalog.ensure_namespace(spark, namespace, namespace_folder)
-    catalog.append_load(rows, namespace, table, load_id)
+    is_new = catalog.append_load(rows, namespace, table, load_id)
+    log.info("Load %s %s %s", load_id, "was added to" if is_new else "is already in", target)
 
     can_rank = {"main_category", "state"} <= set(rows.columns)
     best = top_categories(spark.table(target)).collect() if can_rank else []
-    log.info("Published load %s to %s", load_id, target)
     for place, category, n, rate in best:
         log.info("%d. %s: %.2f%% of %d campaigns succeeded", place, category, 100 * rate, n)
     return Publication(target, load_id, best)

@@ -45,9 +45,10 @@ def run_workflow(
     if not storage.exists(spark, cleaned):
         run_cleaning(spark, landing, run_folder, settings)
         storage.touch(spark, cleaned)
-    if not (storage.exists(spark, stored) and spark.catalog.tableExists(table)):
+    if not storage.exists(spark, stored):
         store_campaigns(spark, csv, table, run_folder)
         storage.touch(spark, stored)
+    catalog.attach_table(spark, table, run_folder)
     if not catalog.has_load(spark, published, load_id):
         publish_campaigns(spark, csv, warehouse, DEFAULT_TABLE, load_id, warehouse_folder)
 

@@ -72,12 +72,14 @@ def has_load(spark: SparkSession, table: str, load_id: str) -> bool:
     return not spark.sql(statement, {"table": table, "load": load_id}).isEmpty()
 
 
-def append_load(df: DataFrame, namespace: str, name: str, load_id: str) -> None:
+def append_load(df: DataFrame, namespace: str, name: str, load_id: str) -> bool:
     """Append rows to a table, creating it if absent: all of them or none, and once per `load_id`.
 
     The files are written first and then registered as one partition, which is a single change to
     the catalog. Readers therefore never see the files of a load that stopped midway. Each load
     also leaves a receipt, from which a catalog that has forgotten the table is rebuilt.
+
+    Tells whether the rows were added.
     """
     if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", load_id):
         raise SettingsError(f"A load id consists of letters, digits, '.', '_' and '-': {load_id!r}")
@@ -88,12 +90,13 @@ def append_load(df: DataFrame, namespace: str, name: str, load_id: str) -> None:
     if misfits:
         raise SettingsError(f"Table {table} has no place for the columns {sorted(misfits)}.")
     if has_load(spark, table, load_id):
-        return
+        return False
 
     folder, files = _location(spark, "TABLE", table), unique_name("load")
     df.write.parquet(storage.child(folder, files))
     _register(spark, table, load_id, storage.child(folder, files))
     storage.touch(spark, storage.child(folder, _RECEIPTS, f"{load_id}@{files}"))
+    return True
 
 
 def sql_over_table(
@@ -121,6 +124,7 @@ def temporary_view(df: DataFrame) -> Iterator[str]:
 
 def _create_for_loads(df: DataFrame, table: str, folder: str) -> None:
     spark = df.sparkSession
+    storage.make_folder(spark, folder)
     columns = ", ".join(f"{quoted(name)} {dtype}" for name, dtype in df.dtypes)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:table) ({columns}, {LOAD_COLUMN} string) "

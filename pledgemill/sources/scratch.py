@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -58,9 +58,9 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def stage(df: DataFrame, label: str) -> DataFrame:
+def stage(df: DataFrame, label: str, options: Mapping[str, object] | None = None) -> DataFrame:
     """Like `checkpoint`, but as Parquet: for wide results of which later steps read a part."""
     spark = df.sparkSession
     location = storage.child(scratch_folder(spark, label), "rows")
-    df.write.parquet(location)
+    df.write.options(**(options or {})).parquet(location)
     return spark.read.schema(df.schema).parquet(location)

@@ -25,6 +25,18 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def is_folder(spark: SparkSession, location: str) -> bool:
+    """Whether a folder, rather than a file or nothing, is there."""
+    file_system, path = _locate(spark, location)
+    return file_system.exists(path) and file_system.getFileStatus(path).isDirectory()
+
+
+def make_folder(spark: SparkSession, location: str) -> None:
+    """Create a folder and its parents, unless it is there."""
+    file_system, path = _locate(spark, location)
+    file_system.mkdirs(path)
+
+
 def require(spark: SparkSession, location: str, what: str, remedy: str) -> None:
     """Stop with a message that names the missing input and how to get it."""
     if not exists(spark, location):

@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from pledgemill import schema
@@ -20,10 +21,13 @@ def stream_parquet(
     spark: SparkSession, location: str, columns: StructType, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The rows of a Parquet folder as they arrive, or those of a single Parquet file."""
-    # The file source takes a plain path for a folder, but accepts a pattern that matches a file.
-    parent, _, name = storage.literal_glob(storage.qualified(spark, location)).rpartition("/")
-    reader = spark.readStream.schema(columns).option("maxFilesPerTrigger", files_per_batch)
-    return _never_too_old(reader).parquet(f"{parent}/{{{name}}}")
+    storage.require(spark, location, "Table to stream", "Create its folder first.")
+    pattern = storage.literal_glob(storage.qualified(spark, location))
+    if not storage.is_folder(spark, location):
+        # The file source takes every plain path for a folder, but a pattern may match a file.
+        parent, _, name = pattern.rpartition("/")
+        pattern = f"{parent}/{{{name}}}"
+    return _reader(spark, columns, files_per_batch).parquet(pattern)
 
 
 def stream_exports(
@@ -42,11 +46,13 @@ def stream_csv_paths(
     spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The absolute `path` of each CSV file that appears under a folder. No content is read."""
-    reader = spark.readStream.format("binaryFile").schema(_LISTED_FILES)
-    reader = reader.options(**CSV_FILE_OPTIONS, maxFilesPerTrigger=files_per_batch)
-    return _never_too_old(reader).load(storage.literal_glob(folder)).select("path")
+    reader = _reader(spark, _LISTED_FILES, files_per_batch).options(**CSV_FILE_OPTIONS)
+    return reader.load(storage.literal_glob(folder), "binaryFile").select("path")
 
 
-def _never_too_old(reader):
-    """By default Spark skips a new file that was last modified a week before the newest one."""
-    return reader.option("maxFileAge", f"{100 * 365}d")
+def _reader(
+    spark: SparkSession, columns: StructType | str, files_per_batch: int
+) -> DataStreamReader:
+    # By default Spark skips a new file that was last modified a week before the newest one.
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": f"{100 * 365}d"}
+    return spark.readStream.schema(columns).options(**options)

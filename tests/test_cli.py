@@ -37,6 +37,14 @@ def test_from_files_to_answers(run, tmp_path):
     assert "80.0" in run("sql", sql, "--table", table, "--param=least=9.5", "--param=state=failed")
 
 
+def test_upserted_campaigns_can_be_queried(run, tmp_path):
+    landing = awkward.write_files(tmp_path / "in", {"campaigns-201801.csv": EXPORT})
+    run("upsert", landing, tmp_path / "store")
+    assert "$10" in run("report", "--table", unique_name("projects"), "--store", tmp_path / "store")
+    typo = run("sql", "SELEC 1", "--table", unique_name("t"), "--store", tmp_path, status=1)
+    assert "Syntax error" in typo
+
+
 def test_a_refusal_is_a_message_not_a_trace(run, tmp_path):
     assert "Cleaned CSV not found" in run("explore", tmp_path / "none.csv", tmp_path, status=1)
     assert "outcome_counts" in run("query", "no_such_query", tmp_path, status=1)
