@@ -24,10 +24,11 @@ from pledgemill.plans.store import DEFAULT_TABLE, publish_campaigns, store_campa
 from pledgemill.plans.upsert import CampaignStore
 from pledgemill.plans.workflow import run_workflow
 from pledgemill.session import build_session
-from pledgemill.sources import catalog, storage
+from pledgemill.sources import catalog
 from pledgemill.sources.cleaned_csv import read_cleaned_csv
 from pledgemill.sources.exports import read_exports, validate_files
 from pledgemill.sources.landing import DEFAULT_NAMING, ExportNaming, open_landing
+from pledgemill.sources.warehouse import WarehouseTable
 from pledgemill.streaming.landing import ExportLoader
 
 ANY = "any"
@@ -65,14 +66,14 @@ def store(spark: SparkSession, args: Namespace) -> None:
 
 
 def report(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Answer the standing questions on a stored table."""
-    return run_sql_report(spark, _stored_table(spark, args)).orderBy("question", "line")
+    """Answer the standing questions on a stored, published or upserted table."""
+    return run_sql_report(spark, _table_to_query(spark, args)).orderBy("question", "line")
 
 
 def sql(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Run your own SQL on a stored table."""
+    """Run your own SQL on a stored, published or upserted table."""
     parameters = {name: _json_or_text(value) for name, value in args.param}
-    return catalog.sql_over_table(spark, _stored_table(spark, args), args.statement, parameters)
+    return catalog.sql_over_table(spark, _table_to_query(spark, args), args.statement, parameters)
 
 
 def publish(spark: SparkSession, args: Namespace) -> None:
@@ -168,6 +169,7 @@ _ARGUMENTS = {
     "--table": {"default": DEFAULT_TABLE, "help": "name of the table (default: %(default)s)"},
     "--scores": {"default": "scores", "help": "table for the scores (default: %(default)s)"},
     "--folder": {"help": "where the table's files lie, if the catalog is not to decide"},
+    "--namespace": {"help": "take the table that was published to this namespace"},
     "--store": {"help": "take the table from this folder of upserted campaigns"},
     "--load-id": {"help": "publish at most once under this name"},
     "--every": {"help": "keep watching at this interval, such as '1 minute'"},
@@ -184,14 +186,15 @@ _ARGUMENTS = {
     "--keep-history": {"action": "store_true", "help": "keep every export's version of a campaign"},
 }
 
+_TABLE = ("--table", "--folder", "--namespace", "--store")
 _CLEANING = ("--export", "--country", "--currency", "--any-layout", "--keep-history")
 
 _COMMANDS = {
     check_files: ("landing", "--export"),
     clean: ("landing", "output", *_CLEANING),
     store: ("csv", "--table", "--folder"),
-    report: ("--table", "--folder", "--store"),
-    sql: ("statement", "--param", "--table", "--folder", "--store"),
+    report: _TABLE,
+    sql: ("statement", "--param", *_TABLE),
     publish: ("csv", "namespace", "--table", "--load-id", "--folder"),
     upsert: ("landing", "store", "--export", "--country", "--currency"),
     explore: ("csv", "output"),
@@ -241,9 +244,13 @@ def _table_folder(spark: SparkSession, args: Namespace) -> str | None:
     return args.folder
 
 
-def _stored_table(spark: SparkSession, args: Namespace) -> str:
+def _table_to_query(spark: SparkSession, args: Namespace) -> str:
+    """Make the stored, published or upserted table known to the session, and give its name."""
+    if args.namespace:
+        published = WarehouseTable(spark, args.namespace, args.table, args.folder)
+        published.reopen()
+        return published.full_name
     if args.store:
-        storage.require(spark, args.store, "Campaign store", "Upsert a delivery first.")
         CampaignStore(spark, args.store).read().createOrReplaceTempView(args.table)
     elif folder := _table_folder(spark, args):
         catalog.attach_table(spark, args.table, folder)

@@ -10,7 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pledgemill.errors import TrainingDataError
+from pledgemill.errors import MissingInputError, TrainingDataError
 from pledgemill.models.features import (
     CODE,
     HINDSIGHT_FEATURES,
@@ -29,7 +29,8 @@ MAX_ITERATIONS = 1000
 TOLERANCE = 1e-12
 MIN_FOREST_TASKS = 8
 ROWS_PER_FOREST_TASK = 20_000
-MANIFEST = "model.json"
+
+_COMPLETE_VERSIONS = "_saved"
 
 _MLLIB_COLUMNS = {
     "featuresCol": "_vector",
@@ -117,43 +118,40 @@ class SuccessModel:
         )
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Save into a folder. The manifest comes last, so an earlier model serves until then."""
-        version = unique_name("version")
-        self.stages.save(storage.child(folder, version, "classifier"))
+        """Save as the next version in a folder. The one before serves until this is complete."""
+        version = unique_name(f"{len(saved_versions(spark, folder)):06d}")
+        saved = storage.child(folder, version)
+        self.stages.save(storage.child(saved, "classifier"))
         if self.codes is not None:
-            self.codes.write.parquet(storage.child(folder, version, "category_codes"))
-        manifest = {
-            "version": version,
-            "features": asdict(self.features),
-            "scaling": asdict(self.scaling),
-        }
-        storage.write_json(spark, storage.child(folder, MANIFEST), manifest)
+            self.codes.write.parquet(storage.child(saved, "category_codes"))
+        inputs = {**asdict(self.features), "scaling": asdict(self.scaling)}
+        storage.write_json(spark, storage.child(saved, "inputs.json"), inputs)
+        storage.touch(spark, storage.child(folder, _COMPLETE_VERSIONS, version))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "SuccessModel":
-        """The model last saved into a folder."""
-        location = storage.child(folder, MANIFEST)
-        storage.require(spark, location, "Saved model", "Train and save a model first.")
-        manifest = storage.read_json(spark, location)
-        saved = storage.child(folder, manifest["version"])
-        listed = manifest["features"]
-        features = Features(tuple(listed["numeric"]), listed["category"])
-        codes = None
+        """The latest version saved in a folder."""
+        versions = saved_versions(spark, folder)
+        if not versions:
+            raise MissingInputError(f"Saved model not found: {folder}. Train and save one first.")
+        saved = storage.child(folder, versions[-1])
+        inputs = storage.read_json(spark, storage.child(saved, "inputs.json"))
+        features, codes = Features(tuple(inputs["numeric"]), inputs["category"]), None
         if features.category:
             codes = spark.read.parquet(storage.child(saved, "category_codes"))
         stages = PipelineModel.load(storage.child(saved, "classifier"))
-        return cls(features, codes, Scaling(**manifest["scaling"]), stages)
-
-    @staticmethod
-    def is_saved(spark: SparkSession, folder: str) -> bool:
-        """Whether a folder holds a completely saved model."""
-        return storage.exists(spark, storage.child(folder, MANIFEST))
+        return cls(features, codes, Scaling(**inputs["scaling"]), stages)
 
     @property
     def _has_indicators(self) -> bool:
         return isinstance(self.stages.stages[0], OneHotEncoderModel)
 
 
+def saved_versions(spark: SparkSession, folder: str) -> list[str]:
+    """The completely saved versions of a model, oldest first."""
+    return storage.list_names(spark, storage.child(folder, _COMPLETE_VERSIONS))
+
+
 def fit_logistic(
     train: DataFrame,
     features: Features = HINDSIGHT_FEATURES,

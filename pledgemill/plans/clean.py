@@ -88,7 +88,7 @@ def run_quarantine(
     rejected = rejected_rows(exports, scope)
     location = storage.child(folder, REJECTED_ROWS)
     rejected.write.mode("overwrite").parquet(location)
-    return rejected.sparkSession.read.schema(rejected.schema).parquet(location)
+    return storage.read_parquet(rejected.sparkSession, rejected.schema, location)
 
 
 def _list_files(files: DataFrame, output: str) -> dict[str, object]:

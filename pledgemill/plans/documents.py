@@ -55,8 +55,11 @@ def notes_document(
 def write_snapshot_comparison(
     spark: SparkSession, folder: str, by_year: dict[str, Any]
 ) -> str | None:
-    """Write the comparison of the exports and return its location; nothing if it is empty."""
-    if not by_year:
+    """Write the comparison of the exports and return its location.
+
+    An empty comparison is not written, except over that of an earlier run, which would mislead.
+    """
+    if not by_year and not storage.exists(spark, storage.child(folder, SNAPSHOT_COMPARISON)):
         return None
     document = {
         "description": _COMPARISON_DESCRIPTION,

@@ -3,15 +3,14 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Row, SparkSession
 
-from pledgemill.errors import SettingsError
 from pledgemill.operators.columns import sanitize_identifiers, timestamps_to_text
 from pledgemill.operators.success import top_categories
 from pledgemill.sources import catalog
 from pledgemill.sources.cleaned_csv import read_cleaned_csv
 from pledgemill.sources.scratch import unique_name
+from pledgemill.sources.warehouse import WarehouseTable
 
 DEFAULT_TABLE = "projects"
 
@@ -22,7 +21,7 @@ log = logging.getLogger(__name__)
 class Publication:
     """A completed load, and the five best categories of the table that it was added to."""
 
-    table: str
+    table: WarehouseTable
     load_id: str
     top_categories: list[Row]
 
@@ -53,24 +52,14 @@ def publish_campaigns(
     The namespace and the table are created if absent. Every call adds the rows again, unless it
     names a `load_id` that the table has already, which makes a retry safe.
     """
-    if not namespace or not table:
-        raise SettingsError("Name the namespace and the table to publish to.")
+    target = WarehouseTable(spark, namespace, table, namespace_folder)
     rows = timestamps_to_text(sanitize_identifiers(read_cleaned_csv(spark, csv)))
-    target, load_id = f"{namespace}.{table}", load_id or unique_name("run")
-    catalog.ensure_namespace(spark, namespace, namespace_folder)
-    is_new = catalog.append_load(rows, namespace, table, load_id)
-    log.info("Load %s %s %s", load_id, "was added to" if is_new else "is already in", target)
+    load_id = load_id or unique_name("run")
+    is_new = target.append(rows, load_id)
+    log.info("Load %s is %s in %s", load_id, "now" if is_new else "already", target.full_name)
 
     can_rank = {"main_category", "state"} <= set(rows.columns)
-    best = top_categories(spark.table(target)).collect() if can_rank else []
+    best = top_categories(target.read()).collect() if can_rank else []
     for place, category, n, rate in best:
         log.info("%d. %s: %.2f%% of %d campaigns succeeded", place, category, 100 * rate, n)
     return Publication(target, load_id, best)
-
-
-def published_campaigns(spark: SparkSession, table: str, load_id: str | None = None) -> DataFrame:
-    """The campaign columns of a warehouse table, from all its loads or from one."""
-    rows = catalog.require_table(spark, table)
-    if load_id is not None:
-        rows = rows.where(F.col(catalog.LOAD_COLUMN) == load_id)
-    return rows.drop(catalog.LOAD_COLUMN)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from pledgemill import schema
+from pledgemill.errors import MissingInputError
 from pledgemill.operators.cleaning import clean, first_per_key
 from pledgemill.operators.reshaping import empty_table, stack
 from pledgemill.operators.scope import DEFAULT_SCOPE, Scope
@@ -40,6 +41,8 @@ class CampaignStore:
 
     def read(self) -> DataFrame:
         """The campaigns as they stand."""
+        if self.table.last_batch < 0:
+            raise MissingInputError(f"No campaigns in {self.table.folder}. Load or merge some.")
         return self.table.read().drop("delivery")
 
     def load(self, campaigns: DataFrame) -> None:

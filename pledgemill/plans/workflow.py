@@ -2,21 +2,19 @@
 
 import logging
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pledgemill.errors import InconsistentTablesError
 from pledgemill.operators.success import top_categories
 from pledgemill.plans.clean import DEFAULT_CLEANING, CleaningSettings, run_cleaning
-from pledgemill.plans.store import (
-    DEFAULT_TABLE,
-    publish_campaigns,
-    published_campaigns,
-    store_campaigns,
-)
+from pledgemill.plans.store import DEFAULT_TABLE, publish_campaigns, store_campaigns
 from pledgemill.sources import catalog, storage
 from pledgemill.sources.cleaned_csv import CLEANED_CSV
 from pledgemill.sources.scratch import checkpoint
+from pledgemill.sources.tables import table_location
+from pledgemill.sources.warehouse import WarehouseTable
 
 log = logging.getLogger(__name__)
 
@@ -37,23 +35,29 @@ def run_workflow(
     the same folder, finished stages are skipped and nothing is published twice. Give each new
     delivery a new folder.
     """
+    published = WarehouseTable(spark, warehouse, DEFAULT_TABLE, warehouse_folder)
     csv = storage.child(run_folder, CLEANED_CSV)
-    cleaned, stored = (storage.child(run_folder, "_finished", name) for name in ("clean", "store"))
-    published = f"{warehouse}.{DEFAULT_TABLE}"
     load_id = f"run_{uuid.uuid5(uuid.NAMESPACE_URL, storage.qualified(spark, run_folder)).hex}"
 
-    if not storage.exists(spark, cleaned):
-        run_cleaning(spark, landing, run_folder, settings)
-        storage.touch(spark, cleaned)
-    if not storage.exists(spark, stored):
-        store_campaigns(spark, csv, table, run_folder)
-        storage.touch(spark, stored)
+    _make_once(spark, csv, lambda: run_cleaning(spark, landing, run_folder, settings))
+    stored_files = table_location(run_folder, table)
+    _make_once(spark, stored_files, lambda: store_campaigns(spark, csv, table, run_folder))
     catalog.attach_table(spark, table, run_folder)
-    if not catalog.has_load(spark, published, load_id):
+    if not published.has_load(load_id):
         publish_campaigns(spark, csv, warehouse, DEFAULT_TABLE, load_id, warehouse_folder)
 
-    ranking = checkpoint(top_categories(published_campaigns(spark, published, load_id)))
-    if ranking.collect() != top_categories(catalog.require_table(spark, table)).collect():
-        raise InconsistentTablesError(f"{table} and {published} rank the categories differently.")
+    ranking = checkpoint(top_categories(published.read(load_id)))
+    if ranking.collect() != top_categories(spark.table(table)).collect():
+        raise InconsistentTablesError(f"{table} and {published.full_name} give different rankings.")
     log.info("Finished the run in %s", run_folder)
     return ranking
+
+
+def _make_once(spark: SparkSession, output: str, stage: Callable[[], object]) -> None:
+    """Run a stage unless its output is marked as finished. The mark lives and dies with it."""
+    mark = storage.child(output, "_STAGE_FINISHED")
+    if storage.exists(spark, mark):
+        log.info("Keeping %s from an earlier attempt", output)
+    else:
+        stage()
+        storage.touch(spark, mark)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pledgemill.plans.clean import CleaningSettings, run_cleaning, run_quarantine
 from pledgemill.plans.explore import run_exploration
-from pledgemill.plans.store import publish_campaigns, published_campaigns, store_campaigns
+from pledgemill.plans.store import publish_campaigns, store_campaigns
 from pledgemill.plans.upsert import CampaignStore
 from pledgemill.plans.workflow import run_workflow
 from pledgemill.sources.catalog import scratch_namespace
@@ -58,7 +58,7 @@ def publish_warehouse_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "warehouse")
     for _ in range(2):
         publication = publish_campaigns(spark, csv, namespace, namespace_folder=folder)
-    return published_campaigns(spark, publication.table)
+    return publication.table.read()
 
 
 def explore_campaigns(spark: SparkSession, sf_dir: str) -> DataFrame:

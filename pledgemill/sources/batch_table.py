@@ -90,8 +90,10 @@ class BatchTable:
     def _scan(self, parts: Sequence[_Part]) -> DataFrame:
         if not parts:
             return empty_table(self.spark, self.schema)
-        folders = [storage.literal_glob(storage.child(self.folder, part.name)) for part in parts]
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        return storage.read_parquet(self.spark, self.schema, *self._folders(parts))
+
+    def _folders(self, parts: Sequence[_Part]) -> list[str]:
+        return [storage.child(self.folder, part.name) for part in parts]
 
 
 class KeyedTable(BatchTable):
@@ -152,12 +154,10 @@ class KeyedTable(BatchTable):
     def superseded_folders(self) -> list[str]:
         """Folders that the current table no longer needs, for the owner's retention policy."""
         snapshot, batches = self._live_parts()
-        unused = sorted(set(self._parts) - {*snapshot, *batches})
-        return [storage.child(self.folder, part.name) for part in unused]
+        return self._folders(sorted(set(self._parts) - {*snapshot, *batches}))
 
     def _size(self, parts: Sequence[_Part]) -> int:
-        folders = [storage.child(self.folder, part.name) for part in parts]
-        return sum(storage.size_in_bytes(self.spark, folder) for folder in folders)
+        return sum(storage.size_in_bytes(self.spark, folder) for folder in self._folders(parts))
 
 
 def counter_table(

@@ -1,6 +1,5 @@
 """Tables that SQL can query by name, kept in Spark's catalog as Parquet."""
 
-import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from typing import Any
@@ -8,16 +7,10 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from pledgemill.errors import MissingInputError, SettingsError
-from pledgemill.functions.text import quoted
 from pledgemill.sources import storage
 from pledgemill.sources.scratch import scratch_folder, unique_name
 from pledgemill.sources.tables import table_location
 
-# The partition column of an appended table: which load a row came with.
-LOAD_COLUMN = "load_id"
-
-_RECEIPTS = "_loads"
-
 
 def require_table(spark: SparkSession, table: str) -> DataFrame:
     """The table, or a clear error if it does not exist."""
@@ -58,45 +51,12 @@ def replace_table(df: DataFrame, table: str, folder: str | None = None) -> None:
 
 def attach_table(spark: SparkSession, table: str, folder: str) -> None:
     """Make a table that `replace_table` keeps in a folder known to this session's catalog."""
+    files = storage.qualified(spark, table_location(folder, table))
+    storage.require(spark, files, "Stored table", "Store the campaigns first.")
     if not spark.catalog.tableExists(table):
-        files = table_location(folder, table)
-        storage.require(spark, files, "Stored table", "Store the campaigns first.")
-        spark.catalog.createTable(table, storage.qualified(spark, files), "parquet")
-
-
-def has_load(spark: SparkSession, table: str, load_id: str) -> bool:
-    """Whether `append_load` has completed this load."""
-    if not spark.catalog.tableExists(table):
-        return False
-    statement = f"SHOW PARTITIONS IDENTIFIER(:table) PARTITION ({LOAD_COLUMN} = :load)"
-    return not spark.sql(statement, {"table": table, "load": load_id}).isEmpty()
-
-
-def append_load(df: DataFrame, namespace: str, name: str, load_id: str) -> bool:
-    """Append rows to a table, creating it if absent: all of them or none, and once per `load_id`.
-
-    The files are written first and then registered as one partition, which is a single change to
-    the catalog. Readers therefore never see the files of a load that stopped midway. Each load
-    also leaves a receipt, from which a catalog that has forgotten the table is rebuilt.
-
-    Tells whether the rows were added.
-    """
-    if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", load_id):
-        raise SettingsError(f"A load id consists of letters, digits, '.', '_' and '-': {load_id!r}")
-    spark, table = df.sparkSession, f"{namespace}.{name}"
-    if not spark.catalog.tableExists(table):
-        _create_for_loads(df, table, storage.child(_location(spark, "NAMESPACE", namespace), name))
-    misfits = {*df.dtypes, (LOAD_COLUMN, "string")} - set(spark.table(table).dtypes)
-    if misfits:
-        raise SettingsError(f"Table {table} has no place for the columns {sorted(misfits)}.")
-    if has_load(spark, table, load_id):
-        return False
-
-    folder, files = _location(spark, "TABLE", table), unique_name("load")
-    df.write.parquet(storage.child(folder, files))
-    _register(spark, table, load_id, storage.child(folder, files))
-    storage.touch(spark, storage.child(folder, _RECEIPTS, f"{load_id}@{files}"))
-    return True
+        spark.catalog.createTable(table, files, "parquet")
+    elif table_folder(spark, table) != files:
+        raise SettingsError(f"The name {table} is taken by another table than the one in {folder}.")
 
 
 def sql_over_table(
@@ -122,28 +82,16 @@ def temporary_view(df: DataFrame) -> Iterator[str]:
         df.sparkSession.catalog.dropTempView(name)
 
 
-def _create_for_loads(df: DataFrame, table: str, folder: str) -> None:
-    spark = df.sparkSession
-    storage.make_folder(spark, folder)
-    columns = ", ".join(f"{quoted(name)} {dtype}" for name, dtype in df.dtypes)
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:table) ({columns}, {LOAD_COLUMN} string) "
-        f"USING parquet PARTITIONED BY ({LOAD_COLUMN}) LOCATION :folder",
-        {"table": table, "folder": folder},
-    )
-    for receipt in storage.list_names(spark, storage.child(folder, _RECEIPTS)):
-        load_id, files = receipt.split("@")
-        _register(spark, table, load_id, storage.child(folder, files))
+def table_folder(spark: SparkSession, table: str) -> str | None:
+    """Where the catalog has a table's files; None for a view."""
+    return _location(spark, "TABLE", table)
 
 
-def _register(spark: SparkSession, table: str, load_id: str, files: str) -> None:
-    spark.sql(
-        f"ALTER TABLE IDENTIFIER(:table) ADD IF NOT EXISTS PARTITION ({LOAD_COLUMN} = :load) "
-        "LOCATION :files",
-        {"table": table, "load": load_id, "files": files},
-    )
+def namespace_folder(spark: SparkSession, namespace: str) -> str | None:
+    """Where the catalog puts the tables of a namespace."""
+    return _location(spark, "NAMESPACE", namespace)
 
 
-def _location(spark: SparkSession, kind: str, name: str) -> str:
+def _location(spark: SparkSession, kind: str, name: str) -> str | None:
     details = spark.sql(f"DESCRIBE {kind} EXTENDED IDENTIFIER(:name)", {"name": name}).collect()
-    return [row[1] for row in details if row[0] == "Location"][-1]
+    return {row[0]: row[1] for row in details}.get("Location")

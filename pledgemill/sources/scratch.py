@@ -63,4 +63,4 @@ def stage(df: DataFrame, label: str, options: Mapping[str, object] | None = None
     spark = df.sparkSession
     location = storage.child(scratch_folder(spark, label), "rows")
     df.write.options(**(options or {})).parquet(location)
-    return spark.read.schema(df.schema).parquet(location)
+    return storage.read_parquet(spark, df.schema, location)

@@ -4,7 +4,8 @@ import json
 import re
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from pledgemill.errors import MissingInputError
 
@@ -19,6 +20,11 @@ def literal_glob(location: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(location))
 
 
+def read_parquet(spark: SparkSession, schema: StructType | str, *locations: str) -> DataFrame:
+    """Parquet files or folders of a known schema. No job is run to look at them."""
+    return spark.read.schema(schema).parquet(*map(literal_glob, locations))
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder is there."""
     file_system, path = _locate(spark, location)

@@ -31,7 +31,7 @@ def export_locations(folder: str) -> dict[int, str]:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of the data folder."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_location(folder, name))
+    return storage.read_parquet(spark, TABLE_SCHEMAS[name], table_location(folder, name))
 
 
 def read_campaigns(spark: SparkSession, folder: str) -> DataFrame:

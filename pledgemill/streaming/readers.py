@@ -26,7 +26,7 @@ def stream_parquet(
     if not storage.is_folder(spark, location):
         # The file source takes every plain path for a folder, but a pattern may match a file.
         parent, _, name = pattern.rpartition("/")
-        pattern = f"{parent}/{{{name}}}"
+        pattern = parent + "/{" + name.replace(",", r"\,") + "}"
     return _reader(spark, columns, files_per_batch).parquet(pattern)
 
 

@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pledgemill.models.classifiers import SuccessModel, fit_logistic
+from pledgemill.models.classifiers import SuccessModel, fit_logistic, saved_versions
 from pledgemill.models.evaluation import CONFUSION, confusion_counts, has_prediction, with_quality
 from pledgemill.models.features import labelled_rows
 from pledgemill.operators.columns import coerce_numerics
@@ -45,7 +45,7 @@ class LiveScores(StreamJob):
 def save_baseline_once(campaigns: DataFrame, model_folder: str) -> None:
     """Fit the logistic baseline on finished campaigns and save it, unless one is saved already."""
     spark = campaigns.sparkSession
-    if not SuccessModel.is_saved(spark, model_folder):
+    if not saved_versions(spark, model_folder):
         fit_logistic(labelled_rows(campaigns)).save(spark, model_folder)
 
 

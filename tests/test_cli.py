@@ -24,7 +24,7 @@ def run(spark, capsys):
     return command
 
 
-def test_from_files_to_answers(run, tmp_path):
+def test_from_files_to_answers(spark, run, tmp_path):
     landing = awkward.write_files(tmp_path / "in", {"spring.csv": EXPORT})
     csv, table = tmp_path / "campaigns_cleaned.csv", unique_name("projects")
 
@@ -34,15 +34,22 @@ def test_from_files_to_answers(run, tmp_path):
     report = run("report", "--table", table, "--folder", tmp_path)
     assert "50.00%" in report and "$20" in report
     sql = f"SELECT sum(goal) FROM {table} WHERE goal > :least AND state = :state"
-    assert "80.0" in run("sql", sql, "--table", table, "--param=least=9.5", "--param=state=failed")
+    parameters = ["--param=least=9.5", "--param=state=failed"]
+    assert "80.0" in run("sql", sql, "--table", table, "--folder", tmp_path, *parameters)
+
+    namespace = unique_name("warehouse")
+    run("publish", csv, namespace)
+    spark.sql(f"DROP TABLE {namespace}.projects")
+    assert "$20" in run("report", "--namespace", namespace)
 
 
 def test_upserted_campaigns_can_be_queried(run, tmp_path):
     landing = awkward.write_files(tmp_path / "in", {"campaigns-201801.csv": EXPORT})
     run("upsert", landing, tmp_path / "store")
-    assert "$10" in run("report", "--table", unique_name("projects"), "--store", tmp_path / "store")
-    typo = run("sql", "SELEC 1", "--table", unique_name("t"), "--store", tmp_path, status=1)
-    assert "Syntax error" in typo
+    table = f"--table={unique_name('projects')}"
+    assert "$10" in run("report", table, "--store", tmp_path / "store")
+    assert "Syntax error" in run("sql", "SELEC 1", table, "--store", tmp_path / "store", status=1)
+    assert "No campaigns" in run("report", table, "--store", tmp_path, status=1)
 
 
 def test_a_refusal_is_a_message_not_a_trace(run, tmp_path):

@@ -23,6 +23,7 @@ from pledgemill.sources import catalog, storage
 from pledgemill.sources.cleaned_csv import read_cleaned_csv, write_cleaned_csv
 from pledgemill.sources.scratch import unique_name
 from pledgemill.sources.tables import read_campaigns, read_export_tables
+from pledgemill.sources.warehouse import WarehouseTable
 from tests.support import awkward, plain_python
 from tests.support.frames import (
     assert_matches_sql,
@@ -168,6 +169,9 @@ class TestCleaning:
         saved = document(tmp_path, "snapshot_comparison.json")["by_snapshot_year"]
         assert_same_rows(summary, [(int(year), *row.values()) for year, row in saved.items()])
 
+        documents.write_snapshot_comparison(spark, tmp_path, {})
+        assert document(tmp_path, "snapshot_comparison.json")["by_snapshot_year"] == {}
+
     def test_quarantine_keeps_raw_columns_and_is_replaced(self, spark, tmp_path):
         row = {"id": 1, "state": "failed", "country": "US", "currency": "USD", "goal": "1,000"}
         exports = {2016: frame(spark, schema.EXPORTS[2016], [row])}
@@ -219,6 +223,13 @@ class TestStoring:
         catalog.attach_table(spark, table, tmp_path)
         assert spark.table(table).count() == n_rows
 
+    def test_a_namesake_is_not_taken_for_the_table_in_a_folder(self, spark, cleaned_csv, tmp_path):
+        table = unique_name("projects")
+        for folder in ("a", "b"):
+            store.store_campaigns(spark, cleaned_csv, table, tmp_path / folder)
+        with pytest.raises(SettingsError, match="is taken"):
+            catalog.attach_table(spark, table, tmp_path / "a")
+
 
 class TestPublishing:
     def test_nothing_is_created_without_a_csv_or_a_target(self, spark, cleaned_csv, tmp_path):
@@ -238,34 +249,29 @@ class TestPublishing:
         assert_matches_sql(ranking, success_sql.TOP_CATEGORIES, small_tables)
 
     def test_a_load_that_stops_midway_adds_nothing(self, spark, monkeypatch):
-        namespace = catalog.scratch_namespace(spark)
-        catalog.append_load(spark.range(10), namespace, "t", "first")
+        table = WarehouseTable(spark, catalog.scratch_namespace(spark), "t")
+        table.append(spark.range(10), "first")
         failing = spark.range(100).withColumn("id", F.expr("if(id < 99, id, raise_error('lost'))"))
         with pytest.raises(Exception, match="lost"):
-            catalog.append_load(failing, namespace, "t", "second")
-        with monkeypatch.context() as patch, pytest.raises(Stop):
-            patch.setattr(catalog, "_register", stop)
-            catalog.append_load(spark.range(100), namespace, "t", "second")
-        assert spark.table(f"{namespace}.t").count() == 10
+            table.append(failing, "second")
+        for owner, step in ((storage, "touch"), (table, "_register")):
+            with monkeypatch.context() as patch, pytest.raises(Stop):
+                patch.setattr(owner, step, stop)
+                table.append(spark.range(100), "second")
+            assert spark.table(table.full_name).count() == 10
 
-        catalog.append_load(spark.range(100), namespace, "t", "second")
-        assert spark.table(f"{namespace}.t").count() == 110
+        table.append(spark.range(100), "second")
+        assert spark.table(table.full_name).count() == 110
 
-    def test_loads_outlive_the_catalog(self, spark, tmp_path):
-        namespace = unique_name("warehouse")
-        catalog.ensure_namespace(spark, namespace, tmp_path / "it's 100% here")
-        catalog.append_load(spark.range(10), namespace, "t", "first")
-        spark.sql(f"DROP TABLE {namespace}.t")
-        catalog.append_load(spark.range(10), namespace, "t", "first")
-        catalog.append_load(spark.range(5), namespace, "t", "second")
-        assert spark.table(f"{namespace}.t").count() == 15
-
-    def test_columns_that_the_table_lacks_are_refused(self, spark):
-        namespace = catalog.scratch_namespace(spark)
-        catalog.append_load(spark.range(1), namespace, "t", "first")
-        wider = spark.range(1).withColumn("extra", F.lit(1))
+    def test_loads_and_columns_outlive_the_catalog(self, spark, tmp_path):
+        table = WarehouseTable(spark, unique_name("warehouse"), "t", tmp_path / "it's 100% here")
+        table.append(spark.range(10), "first")
+        spark.sql(f"DROP TABLE {table.full_name}")
         with pytest.raises(SettingsError, match="extra"):
-            catalog.append_load(wider, namespace, "t", "second")
+            table.append(spark.range(1).withColumn("extra", F.lit(1)), "second")
+        assert not table.append(spark.range(10), "first")
+        assert table.append(spark.range(5), "second")
+        assert (table.read().count(), table.read("second").count()) == (15, 5)
 
 
 class TestSqlReport:

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from pledgemill.errors import MissingInputError, TrainingDataError
 from pledgemill.models import splits
 from pledgemill.models.classifiers import ForestSettings, SuccessModel, fit_forest, fit_logistic
-from pledgemill.models.features import Scaling, labelled_rows
+from pledgemill.models.features import Features, Scaling, labelled_rows
 from pledgemill.operators.snapshots import clean_export
 from pledgemill.plans.predict import run_model_comparison
 from pledgemill.queries import cleaning, prediction
+from pledgemill.sources import storage
 from pledgemill.sources.tables import read_aligned_exports, read_campaigns
 from tests.support import awkward
 from tests.support.frames import assert_same_rows, dicts, frame, settings, stored_rows, tuples
@@ -219,6 +220,17 @@ class TestSavedModels:
             ],
         )
 
+    def test_a_stopped_save_leaves_the_version_before(self, spark, tmp_path, monkeypatch):
+        rows = frame(spark, "a double, b double, target int", [(1, 2, 0), (2, 1, 1), (3, 3, 1)])
+        first, second = (fit_logistic(rows, Features((name,))) for name in "ab")
+        first.save(spark, tmp_path)
+        with monkeypatch.context() as patch:
+            patch.setattr(storage, "touch", lambda *arguments: None)
+            second.save(spark, tmp_path)
+        assert SuccessModel.load(spark, tmp_path).features == first.features
+        second.save(spark, tmp_path)
+        assert SuccessModel.load(spark, tmp_path).features == second.features
+
     def test_a_missing_model_is_refused(self, spark, tmp_path):
         with pytest.raises(MissingInputError, match="Saved model"):
             SuccessModel.load(spark, tmp_path)
