@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from pledgemill import schema
 from pledgemill.functions.measures import FAILED, FINISHED_STATES, SUCCESSFUL, succeeded
 from pledgemill.functions.parsing import parse_number, parse_time
-from pledgemill.functions.text import normalize_label
 from pledgemill.operators.alignment import as_raw_export, backfill_dollars
 from pledgemill.operators.cleaning import drop_exact_duplicates
+from pledgemill.operators.columns import normalize_state
 from pledgemill.operators.reshaping import constant_table, lines, stack
 from pledgemill.operators.scope import DEFAULT_SCOPE, Scope, first_failure, rule_name
 
@@ -180,12 +180,8 @@ def parse_failures(exports: Mapping[int, DataFrame]) -> DataFrame:
 
 def state_spellings(raw: DataFrame) -> DataFrame:
     """Per export and normalised state: rows, spellings, and finished rows lost to spelling."""
-    spellings = (
-        raw.where(F.col("state").isNotNull())
-        .groupBy("snapshot_year", F.col("state").alias("spelling"))
-        .count()
-        .withColumn("state", normalize_label(F.col("spelling")))
-    )
+    counts = raw.where(F.col("state").isNotNull()).groupBy("snapshot_year", "state").count()
+    spellings = normalize_state(counts.withColumn("spelling", F.col("state")))
     is_lost = F.col("state").isin(*FINISHED_STATES) & (F.col("state") != F.col("spelling"))
     return spellings.groupBy("snapshot_year", "state").agg(
         F.sum("count").alias("n"),

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pledgemill.functions.display import dollar_text, percent_text
+from pledgemill.operators.columns import format_report_values
 from pledgemill.operators.reshaping import stack
 from pledgemill.sources.catalog import require_table, sql_over_table
 
@@ -61,37 +61,27 @@ def run_sql_report(spark: SparkSession, table: str, category: str = "Games") ->
 
     The question about exports is skipped for a table without `snapshot_year`.
     """
-    main_category, n = F.col("main_category"), F.col("n")
-    rate, goal, year = F.col("success_rate"), F.col("avg_goal"), F.col("snapshot_year")
-    by_label = main_category.asc_nulls_last()
+    by_name = F.asc_nulls_last("main_category")
+    sizes = _lines(count_by_category(spark, table), "main_category", F.desc("n"), by_name)
+    rates = top_success_rate(spark, table).withColumnRenamed("success_rate", "value")
+    rates = _lines(rates, "main_category", F.desc("value"), by_name)
+    goals = category_goal_stats(spark, table, category).withColumnRenamed("avg_goal", "value")
+    goals = goals.withColumns({"line": F.lit(1), "label": F.lit(category)})
+
+    shown = {"display": F.col("value")}
     answers = {
-        "count_by_category": count_by_category(spark, table).withColumns(
-            {"line": _line(n.desc(), by_label), "label": main_category}
-        ),
-        "top_success_rate": top_success_rate(spark, table).withColumns(
-            {
-                "line": _line(rate.desc(), by_label),
-                "label": main_category,
-                "value": rate,
-                "display": percent_text(rate),
-            }
-        ),
-        f"{category.lower()}_goal": category_goal_stats(spark, table, category).withColumns(
-            {
-                "line": F.lit(1),
-                "label": F.lit(category),
-                "value": goal,
-                "display": dollar_text(goal),
-            }
-        ),
+        "count_by_category": sizes,
+        "top_success_rate": format_report_values(rates.withColumns(shown), ["display"]),
+        f"{category.lower()}_goal": format_report_values(goals.withColumns(shown), [], ["display"]),
     }
     if "snapshot_year" in require_table(spark, table).columns:
-        answers["count_by_snapshot"] = count_by_snapshot(spark, table).withColumns(
-            {"line": _line(year.asc_nulls_last()), "label": year.cast("string")}
-        )
+        years, by_year = count_by_snapshot(spark, table), F.asc_nulls_last("snapshot_year")
+        answers["count_by_snapshot"] = _lines(years, "snapshot_year", by_year)
     report = stack(answer.withColumn("question", F.lit(name)) for name, answer in answers.items())
     return report.select("question", "line", "label", "n", "value", "display")
 
 
-def _line(*order: Column) -> Column:
-    return F.row_number().over(Window.orderBy(*order))
+def _lines(answer: DataFrame, label: str, *order: Column) -> DataFrame:
+    """Number and label an answer, which has one row per category or export."""
+    line = F.row_number().over(Window.orderBy(*order))
+    return answer.withColumns({"line": line, "label": F.col(label).cast("string")})

@@ -276,7 +276,7 @@ class TestPredictionJobs:
         assert forest[5] >= 0.9
 
     def test_scoring_a_delivery(self, spark, medium_tables):
-        known = {row["id"] for row in stored_rows(medium_tables, "campaigns")}
+        left_out = {row["id"] for row in stored_rows(medium_tables, "campaigns")} | {None}
         categories = set(complete_campaigns(medium_tables)["main_category"])
 
         def status(row):
@@ -285,7 +285,7 @@ class TestPredictionJobs:
             return "scored" if row["main_category"] in categories else "unknown_category"
 
         delivery = dicts(cleaning.clean_campaigns(spark, medium_tables))
-        expected = [(row["id"], status(row)) for row in delivery if row["id"] not in {None, *known}]
+        expected = [(row["id"], status(row)) for row in delivery if row["id"] not in left_out]
         scores = prediction.score_export_with_saved_model(spark, medium_tables).toPandas()
         assert Counter(zip(scores["id"], scores["status"])) == Counter(expected)
         assert (scores["probability"].notna() == (scores["status"] == "scored")).all()
