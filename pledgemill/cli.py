@@ -121,15 +121,18 @@ def watch(spark: SparkSession, args: Namespace) -> DataFrame:
     return job.run(job.arrivals(), args.every)
 
 
+def stream(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run one of the streaming queries, going on from where it stopped."""
+    job = _find_query(args.name, prefix="stream_")
+    return job(spark, args.tables, folder=args.output, every=args.every)
+
+
 def query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run one of the ready-made queries on a folder of Parquet tables."""
-    known = named_queries()
-    if args.name not in known:
-        raise SettingsError(f"No query is named {args.name}. Choose from: {', '.join(known)}.")
-    return known[args.name](spark, args.tables)
+    return _find_query(args.name)(spark, args.tables)
 
 
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+def named_queries() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of `(spark, sf_dir)` in the `queries` package."""
     found = {}
     for module in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
@@ -140,6 +143,13 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     return dict(sorted(found.items()))
 
 
+def _find_query(name: str, prefix: str = "") -> Callable[..., DataFrame]:
+    known = {key: job for key, job in named_queries().items() if key.startswith(prefix)}
+    if name not in known:
+        raise SettingsError(f"{name} is not one of these: {', '.join(known)}.")
+    return known[name]
+
+
 def _pair(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:
@@ -203,6 +213,7 @@ _COMMANDS = {
     score: ("csv", "model", "--scores", "--folder"),
     run: ("landing", "output", "namespace", "--table", "--folder", *_CLEANING),
     watch: ("landing", "output", "--export", "--every"),
+    stream: ("name", "tables", "output", "--every"),
     query: ("name", "tables"),
 }
 

@@ -1,43 +1,41 @@
 """The logistic baseline and the random forest, trained with MLlib."""
 
 import math
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import Bucketizer, OneHotEncoder, OneHotEncoderModel, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import Bucketizer, OneHotEncoder, VectorAssembler
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pledgemill.errors import MissingInputError, TrainingDataError
+from pledgemill.errors import TrainingDataError
 from pledgemill.models.features import (
     CODE,
     HINDSIGHT_FEATURES,
     Features,
     Scaling,
     category_codes,
+    input_column,
     label_encode,
+    with_inputs,
 )
-from pledgemill.models.splits import SEED, held_out_rows, train_rows
+from pledgemill.models.splits import SEED
+from pledgemill.models.success_model import CLASS_PROBABILITIES, SuccessModel
 from pledgemill.operators.ranking import quantile_edges
-from pledgemill.operators.reshaping import constant_table, stack
-from pledgemill.sources import storage
-from pledgemill.sources.scratch import checkpoint, unique_name
+from pledgemill.sources.scratch import checkpoint
 
 MAX_ITERATIONS = 1000
 TOLERANCE = 1e-12
 MIN_FOREST_TASKS = 8
 ROWS_PER_FOREST_TASK = 20_000
 
-_COMPLETE_VERSIONS = "_saved"
-
 _MLLIB_COLUMNS = {
     "featuresCol": "_vector",
     "labelCol": "target",
     "weightCol": "_weight",
     "rawPredictionCol": "_margins",
-    "probabilityCol": "_chances",
+    "probabilityCol": CLASS_PROBABILITIES,
     "predictionCol": "_class",
 }
 
@@ -56,102 +54,6 @@ class ForestSettings:
 DEFAULT_FOREST = ForestSettings()
 
 
-@dataclass(frozen=True)
-class SuccessModel:
-    """A fitted classifier with all that it needs to score campaigns: category codes and scaling."""
-
-    features: Features
-    codes: DataFrame | None
-    scaling: Scaling
-    stages: PipelineModel
-
-    def score(self, campaigns: DataFrame) -> DataFrame:
-        """Add `status`, the `probability` of success, and `prediction`: 1 above one half.
-
-        The last two are null where `status` is `missing_feature` or `unknown_category` rather
-        than `scored`. A model with category indicators scores unknown categories too.
-        """
-        rows = _encode(campaigns, self.codes)
-        is_missing = F.array(*[F.col(name).isNull() for name in self.features.columns])
-        status = F.when(F.array_contains(is_missing, True), "missing_feature")
-        if self.codes is not None and not self._has_indicators:
-            status = status.when(F.col(CODE).isNull(), "unknown_category")
-        rows = rows.withColumn("status", status.otherwise("scored"))
-
-        chance = vector_to_array(F.col("_chances"))[1]
-        return (
-            self.stages.transform(_with_inputs(rows, self.features, self.scaling))
-            .withColumn("probability", F.when(F.col("status") == "scored", chance))
-            .withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
-            .select(*campaigns.columns, "status", "probability", "prediction")
-        )
-
-    def score_held_out(self, split: DataFrame) -> DataFrame:
-        """Every row's id, target and split, with a probability and prediction for the test rows."""
-        both = stack([train_rows(split), self.score(held_out_rows(split))])
-        return both.select("id", "target", "split", "probability", "prediction")
-
-    def coefficients(self, spark: SparkSession) -> DataFrame:
-        """A logistic model's intercept and weights, with each feature's mean and scale."""
-        if self._has_indicators:
-            raise ValueError("Coefficients are listed for models with a numeric category code.")
-        model = self.stages.stages[-1]
-        terms = zip(self.features.columns, self.features.encoded_columns, model.coefficients)
-        rows = [
-            (term, float(weight), self.scaling.means[name], self.scaling.scales[name])
-            for term, name, weight in terms
-        ]
-        rows.append(("intercept", model.intercept, None, None))
-        names = ("term", "coefficient", "feature_mean", "feature_scale")
-        return constant_table(spark, [dict(zip(names, row)) for row in rows])
-
-    def feature_importances(self, spark: SparkSession) -> DataFrame:
-        """Each feature's share of a forest's impurity decrease, largest first."""
-        shares = zip(self.features.columns, self.stages.stages[-1].featureImportances.toArray())
-        ranked = sorted(shares, key=lambda pair: (-pair[1], pair[0]))
-        return constant_table(
-            spark,
-            [
-                {"feature": name, "importance": float(share), "place": place}
-                for place, (name, share) in enumerate(ranked, start=1)
-            ],
-        )
-
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Save as the next version in a folder. The one before serves until this is complete."""
-        version = unique_name(f"{len(saved_versions(spark, folder)):06d}")
-        saved = storage.child(folder, version)
-        self.stages.save(storage.child(saved, "classifier"))
-        if self.codes is not None:
-            self.codes.write.parquet(storage.child(saved, "category_codes"))
-        inputs = {**asdict(self.features), "scaling": asdict(self.scaling)}
-        storage.write_json(spark, storage.child(saved, "inputs.json"), inputs)
-        storage.touch(spark, storage.child(folder, _COMPLETE_VERSIONS, version))
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "SuccessModel":
-        """The latest version saved in a folder."""
-        versions = saved_versions(spark, folder)
-        if not versions:
-            raise MissingInputError(f"Saved model not found: {folder}. Train and save one first.")
-        saved = storage.child(folder, versions[-1])
-        inputs = storage.read_json(spark, storage.child(saved, "inputs.json"))
-        features, codes = Features(tuple(inputs["numeric"]), inputs["category"]), None
-        if features.category:
-            codes = spark.read.parquet(storage.child(saved, "category_codes"))
-        stages = PipelineModel.load(storage.child(saved, "classifier"))
-        return cls(features, codes, Scaling(**inputs["scaling"]), stages)
-
-    @property
-    def _has_indicators(self) -> bool:
-        return isinstance(self.stages.stages[0], OneHotEncoderModel)
-
-
-def saved_versions(spark: SparkSession, folder: str) -> list[str]:
-    """The completely saved versions of a model, oldest first."""
-    return storage.list_names(spark, storage.child(folder, _COMPLETE_VERSIONS))
-
-
 def fit_logistic(
     train: DataFrame,
     features: Features = HINDSIGHT_FEATURES,
@@ -168,7 +70,7 @@ def fit_logistic(
     into one weighted row first, which leaves the loss unchanged and shortens every iteration.
     """
     merged = checkpoint(_merge_equal_rows(train, features.columns))
-    failures, successes = _outcome_counts(merged)
+    failures, successes = _require_both_outcomes(merged)
     n_rows = failures + successes
     codes = _codes_for(merged, features, codes)
 
@@ -176,12 +78,13 @@ def fit_logistic(
     if one_hot:
         scaling = Scaling.fit(train, features.numeric)
         # The slot for unknown codes comes last and is dropped, which leaves all indicators 0.
-        encoders = [OneHotEncoder(inputCol=_input(CODE), outputCol="_flags", handleInvalid="keep")]
+        indicators = OneHotEncoder(inputCol=input_column(CODE), outputCol="_indicators")
+        encoders = [indicators.setHandleInvalid("keep")]
     else:
-        scaling, encoders = Scaling.fit(_encode(train, codes), features.encoded_columns), []
-    inputs = [*map(_input, scaling.means), *[encoder.getOutputCol() for encoder in encoders]]
+        scaling, encoders = Scaling.fit(label_encode(train, codes), features.encoded_columns), []
+    inputs = [*map(input_column, scaling.means), *[encoder.getOutputCol() for encoder in encoders]]
 
-    rows = _with_inputs(_encode(merged, codes), features, scaling)
+    rows = with_inputs(label_encode(merged, codes), features, scaling)
     if balanced:
         class_size = F.when(F.col("target") == 1, successes).otherwise(failures)
         rows = rows.withColumn("_weight", F.col("_weight") * (n_rows / 2 / class_size))
@@ -215,18 +118,22 @@ def fit_forest(
     and seed give the same forest on any cluster.
     """
     merged = checkpoint(_merge_equal_rows(train, features.columns))
-    _outcome_counts(merged)
+    _require_both_outcomes(merged)
     codes = _codes_for(merged, features, codes)
 
     edges = quantile_edges(merged, features.numeric, settings.max_bins, weight="_weight")
     binners = [
-        Bucketizer(splits=[-math.inf, *starts, math.inf], inputCol=_input(c), outputCol=f"_bin_{c}")
-        for c, starts in edges.items()
+        Bucketizer(
+            splits=[-math.inf, *starts, math.inf],
+            inputCol=input_column(name),
+            outputCol=f"_bin_{name}",
+        )
+        for name, starts in edges.items()
     ]
     inputs = [binner.getOutputCol() for binner in binners]
     if codes is not None:
-        inputs.append(_input(CODE))
-    rows = _with_inputs(_encode(merged, codes), features, Scaling())
+        inputs.append(input_column(CODE))
+    rows = with_inputs(label_encode(merged, codes), features, Scaling())
     # Bucketizer's metadata would make the trees take bins for categories without an order.
     bins = [F.col(name).cast("int").alias(name, metadata={}) for name in inputs]
     binned = PipelineModel(binners).transform(rows).groupBy(*bins, "target")
@@ -254,8 +161,8 @@ def _merge_equal_rows(train: DataFrame, columns: list[str]) -> DataFrame:
     return train.groupBy(*columns, "target").agg(F.count("*").alias("_weight"))
 
 
-def _outcome_counts(merged: DataFrame) -> tuple[int, int]:
-    """The failures and successes among the training rows, of which there must be some each."""
+def _require_both_outcomes(merged: DataFrame) -> tuple[int, int]:
+    """Count the failures and successes among the training rows, and insist on some of each."""
     totals = [F.sum(F.when(F.col("target") == target, F.col("_weight"))) for target in (0, 1)]
     failures, successes = (total or 0 for total in merged.agg(*totals).first())
     if not failures or not successes:
@@ -269,20 +176,3 @@ def _codes_for(train: DataFrame, features: Features, codes: DataFrame | None) ->
     if features.category is None:
         return None
     return category_codes(train, features.category) if codes is None else codes
-
-
-def _encode(rows: DataFrame, codes: DataFrame | None) -> DataFrame:
-    return rows if codes is None else label_encode(rows, codes)
-
-
-def _input(name: str) -> str:
-    return f"_input_{name}"
-
-
-def _with_inputs(rows: DataFrame, features: Features, scaling: Scaling) -> DataFrame:
-    """Add the numbers that MLlib reads. It refuses nulls, so -1, never a code, fills the gaps."""
-    values = {
-        name: scaling.standardised(name) if name in scaling.means else F.col(name).cast("double")
-        for name in features.encoded_columns
-    }
-    return rows.withColumns({_input(c): F.coalesce(v, F.lit(-1.0)) for c, v in values.items()})

@@ -83,8 +83,10 @@ def category_codes(rows: DataFrame, category: str) -> DataFrame:
     return checkpoint(numbered.withColumn(CODE, F.col(CODE).cast("int")))
 
 
-def label_encode(rows: DataFrame, codes: DataFrame) -> DataFrame:
-    """Add `category_code` from a table of `category_codes`. An unknown category gets null."""
+def label_encode(rows: DataFrame, codes: DataFrame | None) -> DataFrame:
+    """Add `category_code` from a table of `category_codes`, if any. Unknown categories get null."""
+    if codes is None:
+        return rows
     return lookup_join(rows, codes, [name for name in codes.columns if name != CODE])
 
 
@@ -112,3 +114,18 @@ class Scaling:
     def standardised(self, name: str) -> Column:
         """A column in deviations from its mean."""
         return (F.col(name) - self.means[name]) / self.scales[name]
+
+
+def input_column(name: str) -> str:
+    """The column in which `with_inputs` hands a feature to MLlib."""
+    return f"_input_{name}"
+
+
+def with_inputs(encoded: DataFrame, features: Features, scaling: Scaling) -> DataFrame:
+    """Add the numbers that MLlib reads. It refuses nulls, so -1, never a code, fills the gaps."""
+
+    def number(name: str) -> Column:
+        value = scaling.standardised(name) if name in scaling.means else F.col(name)
+        return F.coalesce(value.cast("double"), F.lit(-1.0))
+
+    return encoded.withColumns({input_column(c): number(c) for c in features.encoded_columns})

@@ -3,13 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pledgemill.models.classifiers import (
-    DEFAULT_FOREST,
-    ForestSettings,
-    SuccessModel,
-    fit_forest,
-    fit_logistic,
-)
+from pledgemill.models.classifiers import DEFAULT_FOREST, ForestSettings, fit_forest, fit_logistic
 from pledgemill.models.evaluation import CONFUSION, evaluate
 from pledgemill.models.features import (
     HINDSIGHT_FEATURES,
@@ -19,6 +13,7 @@ from pledgemill.models.features import (
     with_target,
 )
 from pledgemill.models.splits import held_out_rows, train_rows, train_test_split
+from pledgemill.models.success_model import SuccessModel
 from pledgemill.operators.reshaping import stack
 from pledgemill.operators.snapshots import clean_export
 from pledgemill.session import side_by_side

@@ -1,7 +1,13 @@
-"""The streaming jobs, each run over all that its tables hold and then stopped."""
+"""The streaming jobs, fed from the tables of a data folder.
+
+Each works off what has arrived, stops and returns its result. Given a `folder`, it keeps its state
+there and the next call goes on from it; otherwise it starts afresh. Given `every`, such as
+"1 minute", it keeps looking for new data instead of stopping.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pledgemill.sources import storage
 from pledgemill.sources.scratch import scratch_folder
 from pledgemill.sources.tables import (
     TABLE_SCHEMAS,
@@ -16,49 +22,64 @@ from pledgemill.streaming.readers import stream_exports, stream_parquet
 from pledgemill.streaming.scoring import DailyModelMetrics, LiveScores, save_baseline_once
 
 
-def stream_export_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_export_files(
+    spark: SparkSession, sf_dir: str, folder: str | None = None, every: str | None = None
+) -> DataFrame:
     """Load each arriving export file once; return the ledger of what was loaded."""
     landing = table_location(sf_dir, "export_files")
-    job = ExportLoader(spark, scratch_folder(spark, "stream"), landing)
-    return job.run(job.arrivals())
+    job = ExportLoader(spark, folder or scratch_folder(spark, "stream"), landing)
+    return job.run(job.arrivals(), every)
 
 
-def stream_upsert_campaigns(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_upsert_campaigns(
+    spark: SparkSession, sf_dir: str, folder: str | None = None, every: str | None = None
+) -> DataFrame:
     """The cleaned table, kept current as export rows arrive."""
-    job = CampaignUpserts(spark, scratch_folder(spark, "stream"))
-    return job.run(stream_exports(spark, export_locations(sf_dir)))
+    job = CampaignUpserts(spark, folder or scratch_folder(spark, "stream"))
+    return job.run(stream_exports(spark, export_locations(sf_dir)), every)
 
 
-def stream_snapshot_comparison(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_snapshot_comparison(
+    spark: SparkSession, sf_dir: str, folder: str | None = None, every: str | None = None
+) -> DataFrame:
     """Each export's repeats, rows in scope and success rate, kept current as its rows arrive."""
-    job = SnapshotTotals(spark, scratch_folder(spark, "stream"))
-    return job.run(stream_exports(spark, export_locations(sf_dir)))
+    job = SnapshotTotals(spark, folder or scratch_folder(spark, "stream"))
+    return job.run(stream_exports(spark, export_locations(sf_dir)), every)
 
 
-def stream_category_success(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_category_success(
+    spark: SparkSession, sf_dir: str, folder: str | None = None, every: str | None = None
+) -> DataFrame:
     """Success rates by main category, corrected as later versions of campaigns arrive."""
-    job = CategorySuccess(spark, scratch_folder(spark, "stream"))
-    return job.run(stream_exports(spark, export_locations(sf_dir)))
+    job = CategorySuccess(spark, folder or scratch_folder(spark, "stream"))
+    return job.run(stream_exports(spark, export_locations(sf_dir)), every)
 
 
-def stream_weekly_launches(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_weekly_launches(
+    spark: SparkSession, sf_dir: str, folder: str | None = None, every: str | None = None
+) -> DataFrame:
     """Launches, successes and pledges per week and main category, late campaigns included."""
-    job = WeeklyLaunches(spark, scratch_folder(spark, "stream"))
-    return job.run(_stream(spark, sf_dir, "campaigns"))
+    job = WeeklyLaunches(spark, folder or scratch_folder(spark, "stream"))
+    return job.run(_stream(spark, sf_dir, "campaigns"), every)
 
 
-def stream_score_live_campaigns(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_score_live_campaigns(
+    spark: SparkSession, sf_dir: str, folder: str | None = None, every: str | None = None
+) -> DataFrame:
     """Scores of running campaigns as their rows arrive, from a baseline saved beforehand."""
-    model_folder = scratch_folder(spark, "model")
+    folder = folder or scratch_folder(spark, "stream")
+    model_folder = storage.child(folder, "model")
     save_baseline_once(read_campaigns(spark, sf_dir), model_folder)
-    job = LiveScores(spark, scratch_folder(spark, "stream"), model_folder)
-    return job.run(_stream(spark, sf_dir, "export_2018"))
+    job = LiveScores(spark, folder, model_folder)
+    return job.run(_stream(spark, sf_dir, "export_2018"), every)
 
 
-def stream_daily_model_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_daily_model_metrics(
+    spark: SparkSession, sf_dir: str, folder: str | None = None, every: str | None = None
+) -> DataFrame:
     """Each model's quality per day, corrected as late scores arrive."""
-    job = DailyModelMetrics(spark, scratch_folder(spark, "stream"))
-    return job.run(_stream(spark, sf_dir, "model_scores"))
+    job = DailyModelMetrics(spark, folder or scratch_folder(spark, "stream"))
+    return job.run(_stream(spark, sf_dir, "model_scores"), every)
 
 
 def _stream(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:

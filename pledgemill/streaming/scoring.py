@@ -5,9 +5,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pledgemill.models.classifiers import SuccessModel, fit_logistic, saved_versions
+from pledgemill.models.classifiers import fit_logistic
 from pledgemill.models.evaluation import CONFUSION, confusion_counts, has_prediction, with_quality
 from pledgemill.models.features import labelled_rows
+from pledgemill.models.success_model import SuccessModel, saved_versions
 from pledgemill.operators.columns import coerce_numerics
 from pledgemill.operators.scope import DEFAULT_SCOPE, Scope
 from pledgemill.sources import storage

@@ -1,5 +1,7 @@
 """The commands, chained as a user would chain them."""
 
+from datetime import datetime
+
 import pytest
 
 from pledgemill.cli import main, named_queries
@@ -60,3 +62,11 @@ def test_a_refusal_is_a_message_not_a_trace(run, tmp_path):
 def test_queries_run_by_name_and_say_what_they_do(run, small_tables):
     assert "successful" in run("query", "outcome_counts", small_tables)
     assert all(query.__doc__ for query in named_queries().values())
+
+
+def test_a_stream_goes_on_from_its_folder(run, tmp_path):
+    launch = {"launched": datetime(2017, 5, 3), "state": "failed", "usd_pledged_real": 111.0}
+    for part, total in enumerate(["111.0", "222.0"]):
+        awkward.write_part(tmp_path, "campaigns", part, [launch])
+        assert total in run("stream", "stream_weekly_launches", tmp_path, tmp_path / "job")
+    assert len(list((tmp_path / "job" / "weeks").glob("*_batch_*"))) == 2

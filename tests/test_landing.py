@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pledgemill.errors import BrokenExportError, MissingInputError
 from pledgemill.queries import landing as queries
-from pledgemill.sources import csv_pieces, exports
+from pledgemill.sources import csv_pieces, csv_splits, exports
 from pledgemill.sources.landing import ExportNaming, FolderLanding, PackedLanding, open_landing
 from tests.support import awkward, plain_python
 from tests.support.frames import assert_same_rows, frame, settings, stored_rows
@@ -32,7 +32,7 @@ def landing_of(request, spark, tmp_path, monkeypatch):
         "spark.sql.execution.arrow.maxRecordsPerBatch": "2",
     }
     if request.param == "split":
-        monkeypatch.setattr(csv_pieces, "stage", under(spark, fine, csv_pieces.stage))
+        monkeypatch.setattr(csv_splits, "stage", under(spark, fine, csv_splits.stage))
     return build
 
 
@@ -129,6 +129,13 @@ def test_a_landing_without_exports_is_refused(landing_of, job):
         job(landing_of({"notes.txt": b"id\n1\n", f"{EXPORT}.bak": b"id\n1\n"}))
 
 
+def test_a_quote_that_would_swallow_a_large_file_is_refused(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_splits, "MAX_RECORD_BYTES", 50_000)
+    folder = awkward.write_files(tmp_path, {EXPORT: b'id,name\n1,"open\n' + b"2,x\n" * 30_000})
+    with pytest.raises(BrokenExportError, match="never closed"):
+        exports.read_exports(FolderLanding(spark, folder, whole_file_bytes=0))
+
+
 def test_a_missing_landing_is_refused(spark, tmp_path):
     with pytest.raises(MissingInputError, match="Landing folder not found"):
         open_landing(spark, tmp_path / "nowhere")

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from pledgemill.errors import MissingInputError, TrainingDataError
 from pledgemill.models import splits
-from pledgemill.models.classifiers import ForestSettings, SuccessModel, fit_forest, fit_logistic
+from pledgemill.models.classifiers import ForestSettings, fit_forest, fit_logistic
 from pledgemill.models.features import Features, Scaling, labelled_rows
+from pledgemill.models.success_model import SuccessModel
 from pledgemill.operators.snapshots import clean_export
 from pledgemill.plans.predict import run_model_comparison
 from pledgemill.queries import cleaning, prediction
