@@ -42,14 +42,20 @@ _MLLIB_COLUMNS = {
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The size of the forest. The rows of a leaf are merged ones; see `fit_forest`."""
+    """The size of the forest. Shares are of all training campaigns; see `fit_forest` on bundles."""
 
     trees: int = 100
     max_depth: int = 12
     max_bins: int = 64
     min_leaf_rows: int = 10
+    min_leaf_share: float = 0.0005
+    max_bundle_share: float = 0.0001
     seed: int = SEED
 
+    def leaf_share(self, n_rows: int) -> float:
+        """The least share of the campaigns in a leaf. A tiny table may still be split in two."""
+        return min(max(self.min_leaf_rows / n_rows, self.min_leaf_share), 0.25)
+
 
 DEFAULT_FOREST = ForestSettings()
 
@@ -110,15 +116,15 @@ def fit_forest(
     """Grow Gini trees on bootstrap samples of the unscaled features.
 
     MLlib's trees split a number only at the edges of its `max_bins` quantile bins, so they cannot
-    tell rows of the same bins apart. Such rows are merged into one, weighted by their count, and
-    the bootstrap draws these merged rows. Every campaign counts, yet the many passes of tree
-    growing run over a table whose size depends on the bins rather than on the campaigns.
+    tell campaigns of the same bins apart. Such campaigns are put in weighted bundles, and the
+    bootstrap draws bundles. Every campaign counts, yet the many passes of tree growing run over a
+    table whose size depends on the bins rather than on the campaigns.
 
-    The bins are exact and the merged rows are dealt to tasks by their values, so the same rows
-    and seed give the same forest on any cluster.
+    The bins are exact and the bundles are dealt to tasks by their values, so the same rows and
+    seed give the same forest on any cluster.
     """
     merged = checkpoint(_merge_equal_rows(train, features.columns))
-    _require_both_outcomes(merged)
+    n_rows = sum(_require_both_outcomes(merged))
     codes = _codes_for(merged, features, codes)
 
     edges = quantile_edges(merged, features.numeric, settings.max_bins, weight="_weight")
@@ -138,22 +144,21 @@ def fit_forest(
     bins = [F.col(name).cast("int").alias(name, metadata={}) for name in inputs]
     binned = PipelineModel(binners).transform(rows).groupBy(*bins, "target")
     cells = checkpoint(binned.agg(F.sum("_weight").alias("_weight")))
-    tasks = max(MIN_FOREST_TASKS, math.ceil(cells.count() / ROWS_PER_FOREST_TASK))
-    cells = cells.repartition(tasks, *inputs).sortWithinPartitions(*inputs, "target")
+    bundles = _bundle(cells, math.ceil(n_rows * settings.max_bundle_share))
 
     classifier = RandomForestClassifier(
         **_MLLIB_COLUMNS,
         numTrees=settings.trees,
         maxDepth=settings.max_depth,
         maxBins=settings.max_bins,
-        minInstancesPerNode=settings.min_leaf_rows,
+        minWeightFractionPerNode=settings.leaf_share(n_rows),
         impurity="gini",
         bootstrap=True,
         cacheNodeIds=True,
         seed=settings.seed,
     )
     assembler = VectorAssembler(inputCols=inputs, outputCol="_vector")
-    forest = classifier.fit(assembler.transform(cells))
+    forest = classifier.fit(assembler.transform(bundles))
     return SuccessModel(features, codes, Scaling(), PipelineModel([*binners, assembler, forest]))
 
 
@@ -161,6 +166,19 @@ def _merge_equal_rows(train: DataFrame, columns: list[str]) -> DataFrame:
     return train.groupBy(*columns, "target").agg(F.count("*").alias("_weight"))
 
 
+def _bundle(cells: DataFrame, limit: int) -> DataFrame:
+    """Break heavy rows into bundles of at most `limit`, so that no tree misses one altogether."""
+    keys = [name for name in cells.columns if name != "_weight"] + ["_taken"]
+    taken = F.explode(F.sequence(F.lit(0), F.col("_weight") - 1, F.lit(limit)))
+    tasks = max(MIN_FOREST_TASKS, math.ceil(cells.count() / ROWS_PER_FOREST_TASK))
+    return (
+        cells.withColumn("_taken", taken)
+        .withColumn("_weight", F.least(F.col("_weight") - F.col("_taken"), F.lit(limit)))
+        .repartition(tasks, *keys)
+        .sortWithinPartitions(*keys)
+    )
+
+
 def _require_both_outcomes(merged: DataFrame) -> tuple[int, int]:
     """Count the failures and successes among the training rows, and insist on some of each."""
     totals = [F.sum(F.when(F.col("target") == target, F.col("_weight"))) for target in (0, 1)]

@@ -71,7 +71,8 @@ def metrics_by_category(scores: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Each model's quality per main category. Unknown campaigns count under the null category."""
     by = ["model", "main_category"]
     complete = scores.where(has_prediction() & has_probability())
-    placed = lookup_join(complete, campaigns.select("id", "main_category"), ["id"])
+    categories = campaigns.where(F.col("id").isNotNull()).select("id", "main_category")
+    placed = lookup_join(complete, categories, ["id"])
     rows = checkpoint(placed.select(*by, "target", "prediction", "probability"))
     return evaluate(rows, by).select(*by, "n", "accuracy", "precision", "recall", "f1", "roc_auc")
 

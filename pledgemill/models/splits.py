@@ -1,7 +1,8 @@
 """Repeatable train/test splits.
 
 A row's lot is a hash of the seed and its id. So, unlike `randomSplit`, the draw is the same for
-any row order or partitioning, and after a task is retried.
+any row order or partitioning, and after a task is retried. Versions of one campaign share a lot, so
+none leaks into the other side. A row without an id draws by its content.
 """
 
 from decimal import Decimal
@@ -9,6 +10,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pledgemill.functions.text import column
 from pledgemill.operators.joins import lookup_join
 from pledgemill.operators.ranking import values_at_ranks
 from pledgemill.sources.scratch import checkpoint
@@ -22,7 +24,7 @@ def train_test_split(
 ) -> DataFrame:
     """Add `split`. Each row is `test` with the same chance, else `train`. Needs no shuffle."""
     _check_share(test_share)
-    uniform = _lot(seed) / 2.0**64 + 0.5
+    uniform = _lot(rows, seed) / 2.0**64 + 0.5
     return rows.withColumn("split", _split_name(uniform < test_share))
 
 
@@ -32,11 +34,11 @@ def stratified_split(
     """Add `split`, with exactly `test_share` of each stratum, rounded up, as `test`.
 
     The rows with the lowest lots are held out. Only the highest of those lots has to be found,
-    so the strata are neither sorted nor shuffled. Distinct ids never share a lot.
+    so the strata are neither sorted nor shuffled. Exactness needs one row per id.
     """
     _check_share(test_share)
     share = F.lit(Decimal(str(test_share)))
-    drawn = rows.withColumn("_lot", _lot(seed))
+    drawn = rows.withColumn("_lot", _lot(rows, seed))
     limits = values_at_ranks(drawn, [stratum], "_lot", {"_limit": lambda n: F.ceil(n * share) - 1})
     return (
         lookup_join(drawn, checkpoint(limits.drop("n")), [stratum])
@@ -55,8 +57,9 @@ def held_out_rows(split: DataFrame) -> DataFrame:
     return split.where(F.col("split") == "test")
 
 
-def _lot(seed: int) -> Column:
-    return F.xxhash64(F.lit(seed).cast("bigint"), F.col("id"))
+def _lot(rows: DataFrame, seed: int) -> Column:
+    content = F.when(F.col("id").isNull(), F.struct(*map(column, rows.columns)))
+    return F.xxhash64(F.lit(seed).cast("bigint"), F.col("id"), content)
 
 
 def _split_name(is_test: Column) -> Column:

@@ -60,7 +60,8 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     One pass with a fixed-size summary finds at most 1 / HOT_KEY_SHARE candidates. The salt is
     the row's input partition: it separates even identical rows and is the same after a retry.
     """
-    key_hash = F.xxhash64(*keys)
+    common_types = rows.select(*keys).union(lookup.select(*keys)).schema
+    key_hash = F.xxhash64(*[F.col(key.name).cast(key.dataType) for key in common_types])
     hot_hashes = rows.select(key_hash.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
     is_hot = key_hash.isin(hot_hashes)
     tasks = shuffle_partitions(rows.sparkSession)

@@ -41,12 +41,14 @@ class CampaignStore:
 
     def read(self) -> DataFrame:
         """The campaigns as they stand."""
+        self.table.refresh()
         if self.table.last_batch < 0:
             raise MissingInputError(f"No campaigns in {self.table.folder}. Load or merge some.")
         return self.table.read().drop("delivery")
 
     def load(self, campaigns: DataFrame) -> None:
         """Start afresh from a cleaned table."""
+        self.table.refresh()
         self.table.replace(self._as_next_delivery(campaigns))
 
     def merge(self, raw: DataFrame, scope: Scope = DEFAULT_SCOPE) -> MergeReport:
@@ -54,6 +56,7 @@ class CampaignStore:
 
         A stored row is replaced whole by one from the same or a later export. None is deleted.
         """
+        self.table.refresh()
         with short_lived_scratch():
             incoming = stage(clean(raw, scope), "delivery")
             stored = self.table.read_keys(incoming).select(

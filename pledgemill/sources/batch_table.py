@@ -6,6 +6,7 @@ follows the size of the batch, not of the table. Nothing is overwritten or delet
 one writer at a time and any number of readers.
 """
 
+import threading
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -19,6 +20,7 @@ from pledgemill.sources import storage
 from pledgemill.sources.scratch import unique_name
 
 MIN_BATCHES_TO_COMPACT = 16
+MAX_LIVE_BATCHES = 512
 
 _BATCH = "batch"
 _SNAPSHOT = "snapshot"
@@ -40,6 +42,7 @@ class BatchTable:
         self.folder = str(folder)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._known_parts: list[_Part] | None = None
+        self._lock = threading.Lock()
 
     def refresh(self) -> None:
         """See the batches that another writer has added since this object first looked."""
@@ -68,10 +71,11 @@ class BatchTable:
 
     @property
     def _parts(self) -> list[_Part]:
-        if self._known_parts is None:
-            names = storage.list_names(self.spark, storage.child(self.folder, "_committed"))
-            self._known_parts = [_Part(int(n.split("_")[0]), n.split("_")[1], n) for n in names]
-        return self._known_parts
+        with self._lock:
+            if self._known_parts is None:
+                names = storage.list_names(self.spark, storage.child(self.folder, "_committed"))
+                self._known_parts = [_Part(int(n.split("_")[0]), n.split("_")[1], n) for n in names]
+            return self._known_parts
 
     def _live_parts(self, through: int | None = None) -> tuple[list[_Part], list[_Part]]:
         """The latest snapshot, if there is one, and the batches after it."""
@@ -84,8 +88,11 @@ class BatchTable:
         parts, name = self._parts, unique_name(f"{number:010d}_{kind}")
         typed = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema])
         typed.write.parquet(storage.child(self.folder, name))
-        storage.touch(self.spark, storage.child(self.folder, "_committed", name))
-        parts.append(_Part(number, kind, name))
+        with self._lock:
+            # If marking fails, the marker may exist all the same, and only the folder can tell.
+            self._known_parts = None
+            storage.touch(self.spark, storage.child(self.folder, "_committed", name))
+            self._known_parts = [*parts, _Part(number, kind, name)]
 
     def _scan(self, parts: Sequence[_Part]) -> DataFrame:
         if not parts:
@@ -136,8 +143,8 @@ class KeyedTable(BatchTable):
         """The merged rows of some keys. For few keys, the table is scanned but not shuffled."""
         rows, keys = super().read(through), wanted.select(*self.keys)
         if self._parts and fits_broadcast(keys):
-            return self.merge(join_groups(rows, F.broadcast(keys), self.keys, "semi"))
-        return join_groups(self.read(through), keys, self.keys, "semi")
+            keys = F.broadcast(keys)
+        return self.merge(join_groups(rows, keys, self.keys, "semi"))
 
     def compact(self) -> None:
         """Write the merged table as a snapshot, so that readers can skip the batches before it."""
@@ -145,10 +152,10 @@ class KeyedTable(BatchTable):
             self._commit(self.last_batch, _SNAPSHOT, self.read())
 
     def compact_if_due(self) -> None:
-        """Compact once many batches outweigh the snapshot, which keeps the total work linear."""
+        """Compact when the batches outweigh the snapshot, or are too many to list quickly."""
         snapshot, batches = self._live_parts()
         if batches and len(batches) % MIN_BATCHES_TO_COMPACT == 0:
-            if self._size(batches) >= self._size(snapshot):
+            if len(batches) >= MAX_LIVE_BATCHES or self._size(batches) >= self._size(snapshot):
                 self.compact()
 
     def superseded_folders(self) -> list[str]:

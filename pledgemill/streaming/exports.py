@@ -9,7 +9,7 @@ from pledgemill.operators.cleaning import accepted_rows, first_per_key, keep_lat
 from pledgemill.operators.reshaping import lines, stack
 from pledgemill.operators.scope import DEFAULT_SCOPE, Scope
 from pledgemill.sources import storage
-from pledgemill.sources.batch_table import KeyedTable, counter_table
+from pledgemill.sources.batch_table import BatchTable, KeyedTable, counter_table
 from pledgemill.sources.scratch import stage
 from pledgemill.streaming.job import StreamJob, first_arrivals
 
@@ -96,11 +96,18 @@ class CategorySuccess(StreamJob):
             spark, storage.child(folder, "rates"), "main_category string", ["n", "n_successful"]
         )
 
+    @property
+    def tables(self) -> list[BatchTable]:
+        return [self.counted, self.table]
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         identified = self.scope.filter(stream).where(F.col("id").isNotNull())
         return identified.select(*self.counted.schema.names)
 
     def rows_to_store(self, batch: DataFrame, number: int) -> DataFrame:
+        # A replay needs the versions as of the batch before, so none later may be compacted.
+        if self.counted.last_batch < number:
+            self.counted.compact_if_due()
         arrived = stage(_best_version(batch), "arrivals")
         earlier = self.counted.read_keys(arrived, through=number - 1)
         old = F.col("old")
@@ -111,7 +118,6 @@ class CategorySuccess(StreamJob):
             "changes",
         )
         self.counted.append(number, changes)
-        self.counted.compact_if_due()
 
         added = {"category": F.col("main_category"), "outcome": F.col("state"), "sign": 1}
         withdrawn = {

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pledgemill.errors import PledgemillError
+from pledgemill.errors import MissingInputError, PledgemillError
 from pledgemill.sources import storage
 from pledgemill.sources.batch_table import BatchTable, KeyedTable
 from pledgemill.sources.scratch import short_lived_scratch
@@ -35,6 +35,11 @@ class StreamJob(ABC):
         self.folder = str(folder)
         self._refusal: PledgemillError | None = None
 
+    @property
+    def tables(self) -> list[BatchTable]:
+        """All the tables that the job writes."""
+        return [self.table]
+
     @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job."""
@@ -49,11 +54,19 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Look for new data `every` so often, such as "1 minute"; by default, stop at its end."""
+        progress = storage.child(self.folder, "progress")
+        for table in self.tables:
+            table.refresh()
+            if table.last_batch >= 0 and not storage.exists(self.spark, progress):
+                raise MissingInputError(
+                    f"{progress} is gone, so new batches would be taken for stored ones. "
+                    "Start the job in a new folder."
+                )
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
             self.prepare(stream)
             .writeStream.outputMode("update")
-            .option("checkpointLocation", storage.child(self.folder, "progress"))
+            .option("checkpointLocation", progress)
             .foreachBatch(self._store)
             .trigger(**trigger)
         )

@@ -44,6 +44,10 @@ class ExportLoader(StreamJob):
         self._records = BatchTable(spark, storage.child(folder, "raw"), columns)
         self.table = BatchTable(spark, storage.child(folder, "ledger"), _LEDGER)
 
+    @property
+    def tables(self) -> list[BatchTable]:
+        return [self._records, self.table]
+
     def arrivals(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """The stream of the landing's files, to be passed to `start` or `run`."""
         storage.require(self.spark, self.landing, "Landing folder", "Create it first.")

@@ -33,7 +33,11 @@ def stream_parquet(
 def stream_exports(
     spark: SparkSession, locations: Mapping[int, str], files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """The raw rows of the exports, whose locations are keyed by year, as one aligned stream."""
+    """The raw rows of the exports, whose locations are keyed by year, as one aligned stream.
+
+    Each year is taken to have its declared layout: 2016 rows get their dollar amounts from the
+    stand-ins, and 2018 rows always use their own.
+    """
     return align_exports(
         {
             year: stream_parquet(spark, location, schema.EXPORTS[year], files_per_batch)

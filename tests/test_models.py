@@ -93,6 +93,12 @@ class TestSplits:
         assert sorted(tuples(split(rows.repartition(5).sortWithinPartitions(-rows.id)))) == drawn
         assert sorted(tuples(split(rows, seed=1))) != drawn
 
+    def test_rows_without_an_id_draw_on_their_own(self, spark):
+        rows = spark.range(3000).selectExpr("if(id % 3 > 0, id, NULL) AS id", "id AS v", "1 AS k")
+        assert splits.held_out_rows(splits.stratified_split(rows, "k")).count() == 750
+        nameless = splits.train_test_split(rows).where("id IS NULL")
+        assert_about_a_quarter_is_held_out(nameless.toPandas())
+
 
 class TestScaling:
     def test_statistics_come_from_the_training_rows(self, spark, tables):
@@ -184,6 +190,14 @@ class TestForest:
         assert names == ("backers", "usd_goal_real", "main_category") and places == (1, 2, 3)
         assert sum(shares) == pytest.approx(1) and 0 <= shares[2] < 0.2
 
+    def test_many_campaigns_with_few_distinct_values_are_told_apart(self, spark):
+        rows = spark.range(400_000).selectExpr(
+            "double(id % 4) AS v", "int((id DIV 4 % 20 = 0) = (id % 2 = 1)) AS target"
+        )
+        model = fit_forest(rows, Features(("v",)), settings=SMALL_FOREST)
+        scores = model.score(rows.select("v").distinct()).select("v", "probability")
+        assert_same_rows(scores, [(0.0, 0.95), (1.0, 0.05), (2.0, 0.95), (3.0, 0.05)], 0.01)
+
     def test_the_layout_of_the_rows_does_not_change_the_forest(self, spark, awkward_tables):
         rows = labelled_rows(read_campaigns(spark, awkward_tables))
         first = fit_forest(rows, settings=SMALL_FOREST)

@@ -8,6 +8,7 @@ from hypothesis import HealthCheck, given, strategies
 from hypothesis import settings as examples
 from pyspark.sql import functions as F
 
+from pledgemill.models.evaluation import metrics_by_category
 from pledgemill.operators import distributions, ranking
 from pledgemill.operators.joins import BROADCAST_SETTING, fits_broadcast, lookup_join
 from tests.support.frames import assert_same_rows, executed_plan, frame, settings, tuples
@@ -91,7 +92,7 @@ def test_row_numbers_continue_across_partitions(spark):
 
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
 def test_a_salted_join_equals_a_broadcast_one(spark, how):
-    rows = spark.range(3000).selectExpr("nullif(if(id % 3 = 0, 7, id % 40), 1) AS k", "id")
+    rows = spark.range(3000).selectExpr("int(nullif(if(id % 3 = 0, 7, id % 40), 1)) AS k", "id")
     lookup = spark.range(20).selectExpr("nullif(id, 1) AS k", "id * 2 AS found")
     broadcast = lookup_join(rows, lookup, ["k"], how)
     with settings(spark, {BROADCAST_SETTING: "100"}):
@@ -107,6 +108,14 @@ def test_identical_rows_of_a_hot_key_are_joined_by_many_tasks(spark, no_broadcas
         assert largest_task_share(lookup_join(rows, lookup, ["k"], "inner")) < 0.4
 
 
+def test_scores_without_an_id_belong_to_no_campaign(spark):
+    columns = "id bigint, model string, target int, prediction int, probability double"
+    scores = frame(spark, columns, [(None, "m", 1, 1, 0.9)])
+    campaigns = frame(spark, "id bigint, main_category string", [(None, "Games")])
+    found = metrics_by_category(scores, campaigns).select("main_category", "n")
+    assert tuples(found) == [(None, 1)]
+
+
 def test_long_text_counts_against_the_broadcast_limit(spark):
     with settings(spark, {BROADCAST_SETTING: "1000"}):
         assert fits_broadcast(frame(spark, "text string", [("short",), (None,)]))

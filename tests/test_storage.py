@@ -28,6 +28,20 @@ def test_a_replayed_batch_is_stored_once(spark, tmp_path):
     assert [table.read().count(), table.read(0).count(), table.read_batch(1).count()] == [5, 3, 2]
 
 
+def test_a_commit_that_only_seemed_to_fail_is_not_repeated(spark, tmp_path, monkeypatch):
+    table, touch = BatchTable(spark, tmp_path, "id bigint"), storage.touch
+
+    def touch_and_time_out(*arguments):
+        touch(*arguments)
+        raise TimeoutError
+
+    with monkeypatch.context() as patch, pytest.raises(TimeoutError):
+        patch.setattr(storage, "touch", touch_and_time_out)
+        table.append(0, spark.range(3))
+    assert not table.append(0, spark.range(3))
+    assert table.read().count() == 3
+
+
 def test_a_reader_sees_new_batches_when_it_refreshes(spark, tmp_path):
     reader = BatchTable(spark, tmp_path, "id bigint")
     assert reader.last_batch == -1
