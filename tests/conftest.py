@@ -18,6 +18,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.stage.maxConsecutiveAttempts": "20",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         },
