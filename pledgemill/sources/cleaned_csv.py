@@ -47,7 +47,8 @@ def read_cleaned_csv(spark: SparkSession, location: str) -> DataFrame:
     storage.require(spark, location, "Cleaned CSV", "Run the cleaning job first.")
     files = storage.literal_glob(location)
     options = {**_DIALECT, "multiLine": True, "mode": "FAILFAST", "enforceSchema": False}
-    if spark.read.format("binaryFile").load(files).isEmpty():
+    is_being_written = storage.exists(spark, storage.child(location, "_temporary"))
+    if is_being_written or spark.read.format("binaryFile").load(files).isEmpty():
         raise MissingInputError(f"Cleaned CSV is unfinished: {location}. Rerun the cleaning job.")
     names = spark.read.options(**options).csv(files).columns
     types = StructType([StructField(name, schema.cleaned_type(name)) for name in names])

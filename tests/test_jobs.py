@@ -188,15 +188,20 @@ class TestCleanedCsv:
         texts = ["".join(rng.choices(symbols, k=rng.randint(1, 6))) for _ in range(6000)]
         rows = [*zip(texts[::2], texts[1::2]), ("long" * 100_000, None), (None, None)]
         written = frame(spark, "name string, category string", rows)
-        assert_same_rows(read_cleaned_csv(spark, write_cleaned_csv(written, tmp_path)), rows)
+        read_back = read_cleaned_csv(spark, write_cleaned_csv(written, tmp_path))
+        assert_same_rows(read_back, rows)
+        assert read_back.count() == len(rows)
+        for place, name in enumerate(written.columns):
+            assert_same_rows(read_back.select(name), [(row[place],) for row in rows])
 
     def test_a_single_file_from_another_tool_is_read(self, spark, tmp_path):
         (tmp_path / "one.csv").write_bytes(b'id,deadline,name\n1,2015-10-09,"a\nb"\n2,,\n')
         rows = read_cleaned_csv(spark, tmp_path / "one.csv").selectExpr("string(deadline)", "name")
         assert_same_rows(rows, [("2015-10-09 00:00:00", "a\nb"), (None, None)])
 
-    def test_an_unfinished_csv_is_refused(self, spark, tmp_path):
-        (tmp_path / "_temporary").mkdir()
+    @pytest.mark.parametrize("files", [{}, {"part-0.csv": b"id\n1\n", "_temporary/part-1": b"id"}])
+    def test_an_unfinished_csv_is_refused(self, spark, tmp_path, files):
+        awkward.write_files(tmp_path, files)
         with pytest.raises(MissingInputError, match="unfinished"):
             read_cleaned_csv(spark, tmp_path)
 
