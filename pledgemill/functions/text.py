@@ -1,6 +1,6 @@
 """Expressions over labels and column names."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -14,6 +14,14 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def unused_name(name: str, *tables: DataFrame) -> str:
+    """A name for a helper column that none of the tables has, in any case."""
+    taken = {other.lower() for table in tables for other in table.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def normalize_label(text: Column) -> Column:
     """Lower-case text without outer white space. Unlike `trim`, this covers tabs and breaks."""
     return F.lower(F.regexp_replace(text, r"(?U)\A\s++|(?<!\s)\s++\z", ""))

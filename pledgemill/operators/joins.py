@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
-from pledgemill.functions.text import column
+from pledgemill.functions.text import column, unused_name
 from pledgemill.session import shuffle_partitions
 
 BROADCAST_SETTING = "spark.pledgemill.broadcastBytes"
@@ -23,8 +23,8 @@ def join_groups(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
     """Join on equally named keys. The result has the keys of the left side."""
-    renamed = {key: f"_right_{key}" for key in keys}
-    same_group = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    renamed = {key: unused_name(f"_right_{i}", left, right) for i, key in enumerate(keys)}
+    same_group = [column(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 
@@ -65,7 +65,8 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     hot_hashes = rows.select(key_hash.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
     is_hot = key_hash.isin(hot_hashes)
     tasks = shuffle_partitions(rows.sparkSession)
-    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % tasks).otherwise(0))
+    salt = unused_name("_salt", rows, lookup)
+    salted = rows.withColumn(salt, F.when(is_hot, F.spark_partition_id() % tasks).otherwise(0))
     salts = F.sequence(F.lit(0), F.when(is_hot, tasks - 1).otherwise(0))
-    copies = lookup.withColumn("_salt", F.explode(salts)).hint("merge")
-    return join_groups(salted, copies, [*keys, "_salt"], how).drop("_salt")
+    copies = lookup.withColumn(salt, F.explode(salts)).hint("merge")
+    return join_groups(salted, copies, [*keys, salt], how).drop(salt)

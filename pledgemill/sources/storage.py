@@ -98,17 +98,22 @@ def touch(spark: SparkSession, location: str) -> None:
     file_system.create(path, True).close()
 
 
-def write_json(spark: SparkSession, location: str, document: dict[str, Any]) -> None:
-    """Write a small document as one indented UTF-8 file."""
-    text = json.dumps(document, indent=2, ensure_ascii=False) + "\n"
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Write one small file."""
     file_system, path = _locate(spark, location)
     stream = file_system.create(path, True)
     try:
-        stream.write(text.encode("utf-8"))
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_json(spark: SparkSession, location: str, document: dict[str, Any]) -> None:
+    """Write a small document as one indented UTF-8 file."""
+    text = json.dumps(document, indent=2, ensure_ascii=False) + "\n"
+    write_bytes(spark, location, text.encode("utf-8"))
+
+
 def read_json(spark: SparkSession, location: str) -> dict[str, Any]:
     """Read a document that `write_json` wrote."""
     file_system, path = _locate(spark, location)
