@@ -1,8 +1,5 @@
 """Results stay exact when shuffle outputs and cached blocks vanish while a job runs."""
 
-import threading
-from contextlib import contextmanager
-
 import pytest
 
 from pledgemill.models.classifiers import ForestSettings, fit_forest
@@ -21,29 +18,7 @@ from pledgemill.queries import (
 )
 from pledgemill.sources.tables import read_campaigns
 from tests.support.frames import assert_matches_sql, tuples
-
-
-@contextmanager
-def losing_executors(spark, every_seconds=0.3, times=8):
-    """Local Spark has one executor, which cannot die. This makes Spark forget all that it holds."""
-    context = spark.sparkContext._jsc
-    environment, finished = context.sc().env(), threading.Event()
-
-    def lose():
-        for _ in range(times):
-            if finished.wait(every_seconds):
-                return
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-            for cached in context.getPersistentRDDs().keys():
-                environment.blockManager().master().removeRdd(cached, False)
-
-    saboteur = threading.Thread(target=lose)
-    saboteur.start()
-    try:
-        yield
-    finally:
-        finished.set()
-        saboteur.join()
+from tests.support.sabotage import losing_executors
 
 
 @pytest.mark.parametrize(
