@@ -22,6 +22,10 @@ _UNSEEN = frozenset(
     "script style title noscript template svg canvas iframe object audio video dialog "
     "button select textarea".split()
 )
+# Class words that mark an inline element as an advert, or as meant for screen readers only.
+_INLINE_FURNITURE = frozenset(
+    "ad ads advert advertisement adsbygoogle sponsor sponsored promo share sr".split()
+)
 _IMPLIED = frozenset(["html", "head", "body"])
 # The elements that a start tag closes if their end tag was left out.
 _CLOSES = {
@@ -55,6 +59,12 @@ class Block(NamedTuple):
     text: str
     link_chars: int
 
+    @property
+    def plain_chars(self) -> int:
+        """The length outside links, not counting the spaces and bars that stand between them."""
+        between = self.text.count(" ") + self.text.count("|") if self.link_chars else 0
+        return max(len(self.text) - self.link_chars - between, 0)
+
 
 @dataclass(slots=True)
 class Element:
@@ -82,44 +92,53 @@ class _TreeBuilder(HTMLParser):
         self._pieces: list[str] = []
         self._n_blocks = self._link_chars = 0
         self._in_link = False
-        self._skipped_tag, self._skipped_depth = "", 0
+        self._skipped: list[str] = []
 
     def handle_starttag(self, tag, attrs):
-        if self._skipped_depth:
-            # A hidden paragraph or list item may end without an end tag, where the next starts.
-            if tag != self._skipped_tag or not (tag == "p" or tag in _CLOSES):
-                self._skipped_depth += tag == self._skipped_tag
-                return
-            self._skipped_depth = 0
+        if self._skipped == [tag] and (tag == "p" or tag in _CLOSES):
+            self._skipped.clear()
+        if self._skipped:
+            if tag not in _VOID and len(self._skipped) < _MAX_DEPTH:
+                self._skipped.append(tag)
+            return
         attributes = dict(attrs)
         if tag in _VOID or tag in _IMPLIED:
             if tag in ("br", "hr"):
                 self.end_block()
         elif tag in _UNSEEN or _is_hidden(attributes):
-            self._skipped_tag, self._skipped_depth = tag, 1
+            self._skipped.append(tag)
         elif tag in _BLOCKS:
             self._start_element(tag, attributes)
+        elif _words(attributes.get("class")) & _INLINE_FURNITURE:
+            self._skipped.append(tag)
         elif tag == "a":
             self._in_link = "href" in attributes
 
     def handle_endtag(self, tag):
-        if self._skipped_depth:
-            self._skipped_depth -= tag == self._skipped_tag
+        if tag in self._skipped:
+            while self._skipped.pop() != tag:
+                pass
         elif tag == "a":
             self._in_link = False
         elif tag in _BLOCKS:
             self.end_block()
             for depth in range(len(self._open) - 1, 0, -1):
                 if self._open[depth].label.tag == tag:
+                    # Whatever was left open inside an element ends with it.
                     del self._open[depth:]
+                    self._skipped.clear()
                     break
 
     def handle_data(self, data):
-        if not self._skipped_depth:
+        if not self._skipped:
             self._pieces.append(data)
             if self._in_link:
                 self._link_chars += len(data)
 
+    def parse_marked_section(self, i, report=1):
+        """Take `<![` for the start of a comment, as browsers do. The base class may raise."""
+        return self.parse_bogus_comment(i, report)
+
     def end_block(self):
         """Give the text gathered so far to the innermost open element."""
         if self._pieces:

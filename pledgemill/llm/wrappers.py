@@ -5,6 +5,7 @@ of slots. Text that recurs in a slot is the site's template. The article lies ar
 text varies most. Adverts and comments vary too, so what their markup says of them also counts.
 """
 
+import math
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
@@ -84,7 +85,8 @@ class Slot:
     def is_menu(self) -> bool:
         """Whether the text inside, over all pages, is mostly links."""
         blocks = [b for slot in self.subtree() for page in slot.blocks.values() for b in page]
-        return sum(b.link_chars for b in blocks) > MOSTLY * sum(_ink(b) for b in blocks)
+        in_links = sum(block.link_chars for block in blocks)
+        return in_links > MOSTLY * (in_links + sum(block.plain_chars for block in blocks))
 
     @cached_property
     def prose(self) -> list["Slot"]:
@@ -94,11 +96,12 @@ class Slot:
 
     @cached_property
     def variety(self) -> float:
-        """How likely the article is here: its distinct prose outside links, over all pages."""
+        """How likely the article is here: the prose outside links, the less the more it recurs."""
         if self.is_furniture or self.label.tag in PROSE:
             return 0.0
-        blocks = (b for slot in self.prose for page in slot.blocks.values() for b in page)
-        chars = sum({b.text: max(_ink(b) - b.link_chars, 0) for b in blocks}.values())
+        pages = (page for slot in self.prose for page in slot.blocks.values())
+        seen = Counter(found for page in pages for found in {(b.text, b.plain_chars) for b in page})
+        chars = math.fsum(length / n_pages for (_, length), n_pages in seen.items())
         per_entry = len(self.blocks) / self.n_elements
         return chars * per_entry * self.credit * (ARTICLE_BONUS if self.in_article else 1)
 
@@ -288,8 +291,3 @@ def _is_authored(label: Label) -> bool:
 
 def _texts(slots: Sequence[Slot], page: int) -> tuple[str, ...]:
     return tuple(block.text for slot in slots for block in slot.blocks.get(page, ()))
-
-
-def _ink(block: Block) -> int:
-    """A block's length without the spaces and bars that stand between a menu's links."""
-    return len(block.text) - (block.text.count(" ") + block.text.count("|")) * (block.link_chars > 0)
