@@ -149,7 +149,7 @@ def _scan(docs: DataFrame, benchmark: DataFrame, width: int, limit: int) -> tupl
             docs = stage(docs, "contamination")
             spans, item_ids = F.col(name).spans, F.col(name).item_ids
         latest = unused_name("_latest", docs)
-        all_ids = F.sort_array(F.array_union(item_ids, F.col(latest).item_ids))
+        all_ids = F.sort_array(F.array_union(item_ids, F.array_compact(F.col(latest).item_ids)))
         docs = (
             docs.withColumn(latest, _findings(block, width, spans))
             .withColumn(name, F.col(latest).withField("item_ids", all_ids))

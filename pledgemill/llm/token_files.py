@@ -156,7 +156,7 @@ def _checksums(tokens: np.ndarray, offsets: np.ndarray) -> dict:
 
 def _locate(folder: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system and path for a location as Hadoop writes it."""
+    if folder.startswith(("/", "file:")):
+        return fs.LocalFileSystem(use_mmap=True), folder.removeprefix("file:")
     scheme, _, rest = folder.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(use_mmap=True), rest
     return fs.FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}:{quote(rest, safe='/:@')}")
