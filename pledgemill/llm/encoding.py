@@ -1,6 +1,8 @@
 """Turning texts into token ids with a file of the `tokenizers` library."""
 
+import codecs
 import json
+import re
 import string
 from functools import cached_property
 from pathlib import Path
@@ -16,6 +18,14 @@ from pledgemill.llm.texts import Texts, byte_classes
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 _SPACE, _BREAK, _UNSURE, _VISIBLE, _ALPHANUMERIC, _PUNCTUATION = range(6)
 
+# Latin and Cyrillic letters after an optional space: one word for the library's splitter.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]+")
+# How a byte-level vocabulary spells each byte: printable ones as they are, the rest from U+0100 on.
+_UNPRINTABLE = [value for value in range(256) if value == 32 or not chr(value).isprintable()]
+_BYTE_LETTERS = "".join(
+    chr(256 + _UNPRINTABLE.index(value) if value in _UNPRINTABLE else value) for value in range(256)
+)
+
 
 class Encoder:
     """A tokenizer as it travels to the workers. It adds no special token and cuts nothing off.
@@ -57,9 +67,18 @@ class Encoder:
         tokenizer, dtype = Tokenizer.from_str(self._definition), self.dtype
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        model, added = tokenizer.model, tokenizer.get_added_tokens_decoder().values()
+        added_within_words = any(_PLAIN_WORD.fullmatch(f"{token.content}a") for token in added)
+        words_are_plain = self._classes is not None and not added_within_words
 
         def encode(piece: bytes) -> bytes:
-            ids = tokenizer.encode(piece.decode(errors="replace"), add_special_tokens=False).ids
+            text = piece.decode(errors="replace")
+            if words_are_plain and _PLAIN_WORD.fullmatch(text):
+                # There is nothing left to split, and the splitter costs three times the merges.
+                spelled = codecs.charmap_decode(piece, "strict", _BYTE_LETTERS)[0]
+                ids = [token.id for token in model.tokenize(spelled)]
+            else:
+                ids = tokenizer.encode(text, add_special_tokens=False).ids
             return np.array(ids, dtype).tobytes()
 
         return PieceCache(encode, pa.large_binary())
