@@ -43,7 +43,8 @@ MISSING_MARKS = (
 COMMON_COLUMNS = (*schema.BASIC_COLUMNS, *schema.DOLLAR_COLUMNS)
 
 # More distinct column names than this means that files without a header were delivered.
-MAX_COLUMNS = 2000
+MAX_COLUMNS_SETTING = "spark.pledgemill.maxColumns"
+DEFAULT_MAX_COLUMNS = 2000
 
 # Names with a space, which no header can produce.
 _PATH = "source path"
@@ -109,6 +110,7 @@ def validate_files(landing: Landing, required: Sequence[str] = schema.BASIC_COLU
         missing.alias("missing_columns"),
         F.coalesce(~_names_clash(), F.lit(False)).alias("sound_header"),
         "records",
+        "is_cut_off",
     )
     widths = pieces.withColumn("record", F.explode_outer("records")).withColumn(
         "width", F.array_size(csv_text.fields(F.col("record")))
@@ -117,7 +119,9 @@ def validate_files(landing: Landing, required: Sequence[str] = schema.BASIC_COLU
         F.count("width").alias("n_records"),
         F.count_if(F.col("width") < F.col("n_fields")).alias("short_records"),
         F.count_if(F.col("width") > F.col("n_fields")).alias("long_records"),
+        F.bool_or("is_cut_off").alias("is_cut_off"),
     )
+    is_loadable = F.col("sound_header") & (F.col("long_records") == 0) & ~F.col("is_cut_off")
     return counts.select(
         "path",
         "n_fields",
@@ -125,7 +129,7 @@ def validate_files(landing: Landing, required: Sequence[str] = schema.BASIC_COLU
         "short_records",
         "long_records",
         "missing_columns",
-        (F.col("sound_header") & (F.col("long_records") == 0)).alias("loadable"),
+        is_loadable.alias("loadable"),
     )
 
 
@@ -134,7 +138,7 @@ def read_exports(landing: Landing, columns: Sequence[str] | None = COMMON_COLUMN
 
     A column that a file lacks is null there. With `columns=None`, the table gets every column
     that any export has. The dollar columns are backfilled file by file. Fails if there is no
-    export, or if one has clashing headers or a record longer than its header.
+    export, or if one has clashing headers, a record longer than its header or an unclosed quote.
 
     The CSV text is parsed once and kept as Parquet, of which the checks read only a few columns.
     """
@@ -178,7 +182,7 @@ def read_snapshot_csv(
     folder, _, name = file.rpartition("/")
     storage.require(spark, file, "Export", "Check its path.")
     naming = ExportNaming({name: year}, latin_1_years=[year] if latin_1 else [])
-    return read_exports(FolderLanding(spark, folder, naming, only=[file]), columns=None).rows
+    return read_exports(FolderLanding(spark, folder, naming, only=[name]), columns=None).rows
 
 
 def _with_names(df: DataFrame) -> DataFrame:
@@ -200,8 +204,11 @@ def _parse(pieces: DataFrame, columns: Sequence[str]) -> DataFrame:
     fields = F.transform(
         csv_text.fields(F.col("record")), lambda text: F.when(~text.isin(*MISSING_MARKS), text)
     )
-    problem = F.when(F.col("clashes"), "two header fields name the same column").when(
-        F.array_size("fields") > F.col("n_fields"), "a record has more fields than the header"
+    is_overlong = F.array_size("fields") > F.col("n_fields")
+    problem = (
+        F.when(F.col("clashes"), "two header fields name the same column")
+        .when(F.col("is_cut_off"), "a quoted field is never closed")
+        .when(is_overlong, "a record has more fields than the header")
     )
     records = layouts.withColumn("record", F.explode_outer("records")).withColumn("fields", fields)
     return coerce_id(
@@ -217,6 +224,7 @@ def _parse(pieces: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def _delivered_columns(files: DataFrame, landing: Landing) -> list[str]:
     """Every column of any export in first-seen order, and the dollar columns they can supply."""
+    limit = int(files.sparkSession.conf.get(MAX_COLUMNS_SETTING, str(DEFAULT_MAX_COLUMNS)))
     first_seen = F.struct(landing.naming.snapshot_year, "path", "position")
     found = (
         _with_names(files)
@@ -225,11 +233,12 @@ def _delivered_columns(files: DataFrame, landing: Landing) -> list[str]:
         .groupBy("name")
         .agg(F.min(first_seen).alias("first_seen"))
         .orderBy("first_seen")
-        .take(MAX_COLUMNS + 1)
+        .take(limit + 1)
     )
-    if len(found) > MAX_COLUMNS:
+    if len(found) > limit:
         raise BrokenExportError(
-            f"The exports in {landing.location} name more than {MAX_COLUMNS} different columns."
+            f"The exports in {landing.location} name more than {limit} different columns. "
+            f"If no file lacks its header, raise {MAX_COLUMNS_SETTING}."
         )
     names = [row["name"] for row in found]
     return names + [name for name in derivable_dollar_columns(names) if name not in names]

@@ -5,6 +5,7 @@ import re
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pledgemill.errors import MissingInputError
@@ -69,6 +70,30 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The `path`, relative to a folder, of every file in it and all its subfolders.
+
+    Spark's own sources skip empty files and whatever starts with `_` or `.`; this does not. The
+    names go from the file system straight into a table, without passing through Python.
+    """
+    file_system, root = _locate(spark, qualified(spark, folder))
+    apache, lists = spark._jvm.org.apache, spark._jvm.org.apache.commons.collections4
+    if file_system.getScheme() == "file":
+        # Hadoop would start a process for every local file to learn its permissions.
+        root = file_system.pathToFile(root)
+        found = apache.commons.io.FileUtils.listFiles(root, None, True)
+    else:
+        walk = file_system.listFiles(root, True)
+        listed = apache.hadoop.util.functional.RemoteIterators.toList(walk)
+        statuses = spark.sparkContext._gateway.new_array(apache.hadoop.fs.FileStatus, len(listed))
+        spark._jvm.System.arraycopy(listed.toArray(), 0, statuses, 0, len(listed))
+        found = lists.IteratorUtils.getIterator(apache.hadoop.fs.FileUtil.stat2Paths(statuses))
+    names = lists.CollectionUtils.collect(found, lists.TransformerUtils.stringValueTransformer())
+    table = spark._jsparkSession.createDataset(names, apache.spark.sql.Encoders.STRING()).toDF()
+    inside = F.substr("value", F.lit(len(root.toString().rstrip("/")) + 2))
+    return DataFrame(table, spark).select(inside.alias("path"))
+
+
 def size_in_bytes(spark: SparkSession, location: str) -> int:
     """The size of a file, or of all files under a folder."""
     file_system, path = _locate(spark, location)

@@ -18,8 +18,9 @@ from pledgemill.sources.landing import (
     PackedLanding,
     is_packed,
 )
+from pledgemill.sources.scratch import short_lived_scratch, stage
 from pledgemill.streaming.job import StreamJob
-from pledgemill.streaming.readers import FILES_PER_BATCH, stream_csv_paths, stream_parquet
+from pledgemill.streaming.readers import FILES_PER_BATCH, stream_parquet, stream_ticks
 
 _FILE = "path string, snapshot_year bigint"
 _LEDGER = f"{_FILE}, n_records bigint, n_ids bigint, n_finished bigint"
@@ -30,15 +31,25 @@ class ExportLoader(StreamJob):
 
     The ledger is the job's result. An export with clashing headers or an overlong record stops the
     job before anything of its batch is stored. Files must appear in a folder complete, as by a
-    rename. Spark does not report a file of zero bytes there, so that gets no line.
+    rename.
+
+    Spark's file source overlooks empty files and folders that start with `_` or `.`. So a folder
+    is listed at every trigger, and the new paths are recorded as a batch before they are loaded.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, landing: str, naming: ExportNaming = DEFAULT_NAMING
+        self,
+        spark: SparkSession,
+        folder: str,
+        landing: str,
+        naming: ExportNaming = DEFAULT_NAMING,
+        files_per_batch: int = FILES_PER_BATCH,
     ):
         super().__init__(spark, folder)
         self.landing = str(landing)
         self.naming = naming
+        self.files_per_batch = files_per_batch
+        self._claimed = BatchTable(spark, storage.child(folder, "claimed"), "path string")
         dollars = [schema.CAMPAIGNS[name] for name in schema.DOLLAR_COLUMNS]
         columns = StructType([*StructType.fromDDL(_FILE), *schema.EXPORTS[2016], *dollars])
         self._records = BatchTable(spark, storage.child(folder, "raw"), columns)
@@ -48,19 +59,20 @@ class ExportLoader(StreamJob):
     def tables(self) -> list[BatchTable]:
         return [self._records, self.table]
 
-    def arrivals(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-        """The stream of the landing's files, to be passed to `start` or `run`."""
-        storage.require(self.spark, self.landing, "Landing folder", "Create it first.")
+    def arrivals(self) -> DataFrame:
+        """The stream that brings the landing's files, to be passed to `start` or `run`."""
+        spark = self.spark
+        storage.require(spark, self.landing, "Landing folder", "Create it first.")
         if is_packed(self.landing):
-            return stream_parquet(self.spark, self.landing, schema.PACKED_FILES, files_per_batch)
-        return stream_csv_paths(self.spark, self.landing, files_per_batch)
+            return stream_parquet(spark, self.landing, schema.PACKED_FILES, self.files_per_batch)
+        return stream_ticks(spark)
 
     def raw_table(self) -> DataFrame:
         """The records of exactly the files in the ledger, even after a stop between the two."""
         return self._records.read(through=self.table.last_batch)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where(self.naming.snapshot_year.isNotNull())
+        return self._exports_among(stream) if is_packed(self.landing) else stream
 
     def rows_to_store(self, batch: DataFrame, number: int) -> DataFrame:
         if batch.isEmpty():
@@ -78,6 +90,27 @@ class ExportLoader(StreamJob):
             )
         )
 
+    def _store(self, batch: DataFrame, number: int) -> None:
+        if is_packed(self.landing):
+            super()._store(batch, number)
+            return
+        while self._claim(number := self.table.last_batch + 1):
+            super()._store(self._claimed.read_batch(number), number)
+
+    def _claim(self, number: int) -> bool:
+        """Settle which files a batch has, so that a replay loads the same. False if none is new."""
+        self._claimed.refresh()
+        if self._claimed.last_batch >= number:
+            return True
+        landed = self._exports_among(FolderLanding(self.spark, self.landing, self.naming).paths())
+        unseen = landed.join(self.table.read(), "path", "anti")
+        with short_lived_scratch():
+            new = stage(unseen.orderBy("path").limit(self.files_per_batch), "arrivals")
+            return not new.isEmpty() and self._claimed.append(number, new)
+
+    def _exports_among(self, files: DataFrame) -> DataFrame:
+        return files.where(self.naming.snapshot_year.isNotNull())
+
     def _landing_of(self, batch: DataFrame) -> Landing:
         if is_packed(self.landing):
             return PackedLanding(batch, self.landing, self.naming)

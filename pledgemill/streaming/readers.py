@@ -1,21 +1,17 @@
-"""Streams over folders into which Parquet files or raw export files arrive."""
+"""Streams over folders into which Parquet files arrive."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from pledgemill import schema
 from pledgemill.operators.alignment import align_exports
 from pledgemill.sources import storage
-from pledgemill.sources.landing import CSV_FILE_OPTIONS
 
 # Bounds a micro-batch, so that a large backlog is worked off in steps that are each committed.
 FILES_PER_BATCH = 10_000
 
-_LISTED_FILES = "path string, modificationTime timestamp, length bigint, content binary"
-
 
 def stream_parquet(
     spark: SparkSession, location: str, columns: StructType, files_per_batch: int = FILES_PER_BATCH
@@ -27,7 +23,9 @@ def stream_parquet(
         # The file source takes every plain path for a folder, but a pattern may match a file.
         parent, _, name = pattern.rpartition("/")
         pattern = parent + "/{" + name.replace(",", r"\,") + "}"
-    return _reader(spark, columns, files_per_batch).parquet(pattern)
+    # By default Spark skips a new file that was last modified a week before the newest one.
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": f"{100 * 365}d"}
+    return spark.readStream.schema(columns).options(**options).parquet(pattern)
 
 
 def stream_exports(
@@ -46,17 +44,6 @@ def stream_exports(
     )
 
 
-def stream_csv_paths(
-    spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
-) -> DataFrame:
-    """The absolute `path` of each CSV file that appears under a folder. No content is read."""
-    reader = _reader(spark, _LISTED_FILES, files_per_batch).options(**CSV_FILE_OPTIONS)
-    return reader.load(storage.literal_glob(folder), "binaryFile").select("path")
-
-
-def _reader(
-    spark: SparkSession, columns: StructType | str, files_per_batch: int
-) -> DataStreamReader:
-    # By default Spark skips a new file that was last modified a week before the newest one.
-    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": f"{100 * 365}d"}
-    return spark.readStream.schema(columns).options(**options)
+def stream_ticks(spark: SparkSession) -> DataFrame:
+    """One row at every trigger, for a job that looks for its input itself."""
+    return spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)

@@ -144,7 +144,11 @@ def landing_files(rng):
         "sorted/campaigns-201801.csv": csv_bytes(sorted(new), records(sorted(new))),
         "no goals/campaigns-201801.csv": csv_bytes(new, records(new, usd_goal_real="N/A")),
         "partial/campaigns-201801.csv": b"\r\n\n" + csv_bytes(partial, records(partial)) + b"\n\n",
-        "stray/campaigns-201801.csv": b'id,name,state\n1,12" disc,failed\n2,"a"b"c,live\n \n3x,"q',
+        "stray/campaigns-201801.csv": b'id,name,state\n1,12" disc,failed\n2,"a"b"c,live\n \n3x,""',
+        "_late/campaigns-201801.csv": csv_bytes(new, records(new, 5)),
+        ".sync/deep/_er/x/campaigns-201612.csv": csv_bytes(old, records(old, 5)),
+        ".sync/campaigns-201612.csv": b"",
+        "_day=1/campaigns-201612.csv": csv_bytes(old, records(old, 5)),
         "header/campaigns-201801.csv": csv_bytes(new, []),
         "empty/campaigns-201801.csv": b"",
         "upload.csv": b"",

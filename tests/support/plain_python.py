@@ -9,10 +9,15 @@ from datetime import datetime
 import numpy as np
 
 from pledgemill import schema
-from pledgemill.sources.exports import MISSING_MARKS
 
 YEARS = {"campaigns-201612.csv": 2016, "campaigns-201801.csv": 2018}
 
+# The texts that mean "no value" in an export.
+MISSING_MARKS = {
+    *("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN"),
+    *("<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"),
+}
+
 
 def year_of(path):
     return YEARS.get(path.rsplit("/", 1)[-1].lower())
@@ -28,9 +33,20 @@ def decode(path, content):
     return content.decode("latin-1"), "ISO-8859-1"
 
 
+def csv_records(text):
+    return [row for row in csv.reader(io.StringIO(text, newline="")) if row]
+
+
+def is_cut_off(path, content):
+    """Whether a file ends inside quotes, so that one more line would not be one more record."""
+    text = decode(path, content)[0]
+    return len(csv_records(text + "\nx")) == len(csv_records(text))
+
+
 def split_file(path, content):
-    """The header and the records."""
-    rows = [row for row in csv.reader(io.StringIO(decode(path, content)[0], newline="")) if row]
+    """The header and the records. One whose quote is never closed is left out."""
+    rows = csv_records(decode(path, content)[0])
+    rows = rows[:-1] if is_cut_off(path, content) else rows
     return (rows[0], rows[1:]) if rows else ([], [])
 
 
@@ -82,7 +98,8 @@ def validation(files):
             short = sum(len(record) < len(header) for record in records)
             long = sum(len(record) > len(header) for record in records)
             missing = ",".join(name for name in schema.BASIC_COLUMNS if name not in names)
-            loadable = bool(header) and len(set(names)) == len(names) and not long
+            is_sound = len(set(names)) == len(names) and not long and not is_cut_off(path, content)
+            loadable = bool(header) and is_sound
             yield path, len(header), len(records), short, long, missing, loadable
 
 

@@ -10,20 +10,21 @@ from pledgemill.queries import landing as queries
 from pledgemill.sources import csv_pieces, csv_splits, exports
 from pledgemill.sources.landing import ExportNaming, FolderLanding, PackedLanding, open_landing
 from tests.support import awkward, plain_python
-from tests.support.frames import assert_same_rows, frame, settings, stored_rows
+from tests.support.frames import assert_same_rows, executed_plan, frame, settings, stored_rows
 
 FILES = awkward.landing_files(random.Random(1))
 EXPORT = "campaigns-201801.csv"
 
 
-@pytest.fixture(params=["packed", "folder", "split"])
+@pytest.fixture(params=["packed", "sliced", "folder", "split"])
 def landing_of(request, spark, tmp_path, monkeypatch):
     """Offers files in each way that they can be read, cut so finely that every seam is tried."""
     monkeypatch.setattr(csv_pieces, "RECORDS_PER_PIECE", 7)
+    monkeypatch.setattr(csv_splits, "SLICE_BYTES", 9)
 
     def build(files):
-        if request.param == "packed":
-            return packed(spark, files)
+        if request.param in ("packed", "sliced"):
+            return packed(spark, files, whole_file_bytes=10**6 * (request.param == "packed"))
         folder = awkward.write_files(tmp_path / "in box", files)
         return FolderLanding(spark, folder, whole_file_bytes=10**6 * (request.param == "folder"))
 
@@ -77,6 +78,9 @@ def test_any_mix_of_quotes_commas_and_line_breaks_splits_as_in_python(landing_of
 
     header = b"name,category,state,goal" + b"," * 60 + b"\n"
     files = {f"{n}/{EXPORT}": header + noise(rng.choice([5, 40, 2500])) for n in range(25)}
+    files |= {f"as delivered {n}.csv": content for n, content in enumerate(files.values())}
+    for path in filter(plain_python.year_of, files):
+        files[path] += b'"' * plain_python.is_cut_off(path, files[path])
     files |= {f"{n}.csv": noise(30) for n in range(40)}
     landing = landing_of(files)
     assert_same_rows(exports.read_exports(landing).raw_table, raw_rows(files))
@@ -100,15 +104,25 @@ def test_a_very_long_field_is_read_whole(spark):
     assert_same_rows(rows, [(1, title.replace('""', '"')), (2, "short")])
 
 
-def test_one_large_packed_file_is_parsed_by_many_tasks(spark):
+def test_one_large_packed_file_is_cut_and_parsed_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(csv_splits, "SLICE_BYTES", 4000)
     files = {EXPORT: b"id\n" + b"1\n" * 100_000}
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        pieces = packed(spark, files).exports().pieces
+    eight_tasks = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.files.minPartitionNum": "8",
+    }
+    with settings(spark, eight_tasks):
+        pieces = packed(spark, files, whole_file_bytes=50_000).exports().pieces
         loads = pieces.groupBy(F.spark_partition_id()).agg(F.sum(F.size("records"))).collect()
+    assert len(pieces.inputFiles()) == 8
     assert sum(load for _, load in loads) == 100_000
     assert max(load for _, load in loads) < 30_000
 
 
+def test_small_packed_files_are_parsed_without_a_shuffle(spark):
+    assert "Exchange" not in executed_plan(packed(spark, FILES).exports().pieces)
+
+
 @pytest.mark.parametrize(
     "content, complaint",
     [
@@ -129,11 +143,26 @@ def test_a_landing_without_exports_is_refused(landing_of, job):
         job(landing_of({"notes.txt": b"id\n1\n", f"{EXPORT}.bak": b"id\n1\n"}))
 
 
-def test_a_quote_that_would_swallow_a_large_file_is_refused(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_splits, "MAX_RECORD_BYTES", 50_000)
-    folder = awkward.write_files(tmp_path, {EXPORT: b'id,name\n1,"open\n' + b"2,x\n" * 30_000})
-    with pytest.raises(BrokenExportError, match="never closed"):
-        exports.read_exports(FolderLanding(spark, folder, whole_file_bytes=0))
+def test_an_unclosed_quote_is_refused_however_much_it_swallows(landing_of):
+    files = {f"{n}/{EXPORT}": b'id,name\n1,"open\n' + b"2,x\n" * n for n in (0, 3000)}
+    with pytest.raises(BrokenExportError, match="2 of 2 .* never closed"):
+        exports.read_exports(landing_of(files))
+
+
+def test_the_limit_on_columns_is_a_setting(spark):
+    landing = packed(spark, {EXPORT: b"a,b,c\n1,2,3\n"})
+    with settings(spark, {exports.MAX_COLUMNS_SETTING: "2"}):
+        with pytest.raises(BrokenExportError, match="more than 2 .* raise spark.pledgemill"):
+            exports.read_exports(landing, columns=None)
+
+
+def test_a_folder_on_another_file_system_is_listed_whole(spark, tmp_path):
+    awkward.write_files(tmp_path, FILES)
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop.set("fs.viewfs.mounttable.archive.link./landing", tmp_path.as_uri())
+    found = exports.discover_exports(open_landing(spark, "viewfs://archive/landing/.sync"))
+    expected = [(path.removeprefix(".sync/"),) for path in FILES if path.startswith(".sync/")]
+    assert_same_rows(found.select("path"), expected)
 
 
 def test_a_missing_landing_is_refused(spark, tmp_path):
