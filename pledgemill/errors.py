@@ -13,6 +13,10 @@ class BrokenExportError(PledgemillError):
     """An export cannot be read without guessing which value belongs to which column."""
 
 
+class BrokenCsvError(PledgemillError):
+    """The cleaned CSV holds a record that does not fit its columns."""
+
+
 class TrainingDataError(PledgemillError):
     """The training rows cannot yield a meaningful model."""
 

@@ -8,7 +8,7 @@ from pyspark.sql import Row, SparkSession
 from pledgemill.operators.columns import sanitize_identifiers, timestamps_to_text
 from pledgemill.operators.success import top_categories
 from pledgemill.sources import catalog
-from pledgemill.sources.cleaned_csv import read_cleaned_csv
+from pledgemill.sources.cleaned_csv import open_cleaned_csv
 from pledgemill.sources.scratch import unique_name
 from pledgemill.sources.warehouse import WarehouseTable
 
@@ -31,9 +31,11 @@ def store_campaigns(
 ) -> int:
     """Create or replace `table` from the cleaned CSV, and return the number of rows stored.
 
-    Its files go into `folder`, or by default where the catalog keeps its tables.
+    Its files go into `folder`, or by default where the catalog keeps its tables. If the CSV cannot
+    be read to its end, the earlier table stays as it is.
     """
-    catalog.replace_table(sanitize_identifiers(read_cleaned_csv(spark, csv)), table, folder)
+    with open_cleaned_csv(spark, csv) as campaigns:
+        catalog.replace_table(sanitize_identifiers(campaigns), table, folder)
     n_rows = spark.table(table).count()
     log.info("Stored %d rows in %s", n_rows, table)
     return n_rows
@@ -53,9 +55,10 @@ def publish_campaigns(
     names a `load_id` that the table has already, which makes a retry safe.
     """
     target = WarehouseTable(spark, namespace, table, namespace_folder)
-    rows = timestamps_to_text(sanitize_identifiers(read_cleaned_csv(spark, csv)))
     load_id = load_id or unique_name("run")
-    is_new = target.append(rows, load_id)
+    with open_cleaned_csv(spark, csv) as campaigns:
+        rows = timestamps_to_text(sanitize_identifiers(campaigns))
+        is_new = target.append(rows, load_id)
     log.info("Load %s is %s in %s", load_id, "now" if is_new else "already", target.full_name)
 
     can_rank = {"main_category", "state"} <= set(rows.columns)

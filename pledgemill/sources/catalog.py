@@ -5,12 +5,16 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from pledgemill.errors import MissingInputError, SettingsError
 from pledgemill.sources import storage
 from pledgemill.sources.scratch import scratch_folder, unique_name
 from pledgemill.sources.tables import table_location
 
+_SLOTS = ("a", "b")
+_SWITCHES = "_switches"
+
 
 def require_table(spark: SparkSession, table: str) -> DataFrame:
     """The table, or a clear error if it does not exist."""
@@ -37,25 +41,32 @@ def scratch_namespace(spark: SparkSession) -> str:
 
 
 def replace_table(df: DataFrame, table: str, folder: str | None = None) -> None:
-    """Create a table with these rows, or replace the one of that name.
+    """Create a table with these rows, or replace the one of that name once they are all written.
 
-    The catalog looks after its files, unless a `folder` is given to hold them as
-    `<table>.parquet`. From there, a session without a lasting catalog can `attach_table` them.
+    Its files lie in `<table>.parquet` inside `folder`, by default that of its namespace. There,
+    two slots take turns: a load fills the idle one, and only then is the table switched over. A
+    failure or a stop leaves the old rows in service. A session without a lasting catalog can
+    `attach_table` the files.
     """
-    writer = df.write.format("parquet").mode("overwrite")
-    if folder:
-        files = storage.qualified(df.sparkSession, table_location(folder, table))
-        writer = writer.option("path", files)
-    writer.saveAsTable(table)
+    spark = df.sparkSession
+    home = _home(spark, table, folder)
+    switches = storage.list_names(spark, storage.child(home, _SWITCHES))
+    if switches:
+        _follow_switch(spark, table, home)
+    slot = _SLOTS[len(switches) % 2]
+    df.write.mode("overwrite").parquet(storage.child(home, slot))
+    storage.touch(spark, storage.child(home, _SWITCHES, f"{len(switches):010d}_{slot}"))
+    _point(spark, table, home, df.schema)
 
 
 def attach_table(spark: SparkSession, table: str, folder: str) -> None:
     """Make a table that `replace_table` keeps in a folder known to this session's catalog."""
-    files = storage.qualified(spark, table_location(folder, table))
-    storage.require(spark, files, "Stored table", "Store the campaigns first.")
+    home = _home(spark, table, folder)
+    if _live_files(spark, home) is None:
+        raise MissingInputError(f"Stored table not found: {home}. Store the campaigns first.")
     if not spark.catalog.tableExists(table):
-        spark.catalog.createTable(table, files, "parquet")
-    elif table_folder(spark, table) != files:
+        _point(spark, table, home)
+    elif not _follow_switch(spark, table, home):
         raise SettingsError(f"The name {table} is taken by another table than the one in {folder}.")
 
 
@@ -67,6 +78,8 @@ def sql_over_table(
     The text may name the table as `IDENTIFIER(:table)` and refer to each parameter as `:name`.
     Parameters are bound as values, so they need no escaping.
     """
+    if any(name.lower() == "table" for name in parameters or {}):
+        raise SettingsError("The parameter :table names the table. Give yours another name.")
     require_table(spark, table)
     return spark.sql(sql, {**(parameters or {}), "table": table})
 
@@ -92,6 +105,48 @@ def namespace_folder(spark: SparkSession, namespace: str) -> str | None:
     return _location(spark, "NAMESPACE", namespace)
 
 
+def _home(spark: SparkSession, table: str, folder: str | None) -> str:
+    """The folder that holds both slots of a table."""
+    if not folder:
+        namespace, _, table = table.lower().rpartition(".")
+        folder = namespace_folder(spark, namespace or spark.catalog.currentDatabase())
+    return storage.qualified(spark, table_location(folder, table))
+
+
+def _live_files(spark: SparkSession, home: str) -> str | None:
+    """The slot that was last filled completely. A plain Parquet folder is its own slot."""
+    if switches := storage.list_names(spark, storage.child(home, _SWITCHES)):
+        return storage.child(home, switches[-1].rpartition("_")[2])
+    return home if storage.exists(spark, storage.child(home, "_SUCCESS")) else None
+
+
+def _lives_in(location: str | None, home: str) -> bool:
+    return location in (home, *[storage.child(home, slot) for slot in _SLOTS])
+
+
+def _follow_switch(spark: SparkSession, table: str, home: str) -> bool:
+    """Catch up with a switch that the catalog missed. False if its table lies elsewhere."""
+    location = table_folder(spark, table) if spark.catalog.tableExists(table) else None
+    if _lives_in(location, home) and location != _live_files(spark, home):
+        _point(spark, table, home)
+    return _lives_in(location, home)
+
+
+def _point(spark: SparkSession, table: str, home: str, schema: StructType | None = None) -> None:
+    """Make a name mean the live slot: in one step, unless the columns or the home change."""
+    files = _live_files(spark, home)
+    schema = schema or spark.read.parquet(storage.literal_glob(files)).schema
+    arguments = {"table": table, "files": files}
+    if spark.catalog.tableExists(table):
+        same_columns = spark.table(table).schema.simpleString() == schema.simpleString()
+        if same_columns and _lives_in(table_folder(spark, table), home):
+            spark.sql("ALTER TABLE IDENTIFIER(:table) SET LOCATION :files", arguments)
+            spark.catalog.refreshTable(table)
+            return
+        spark.sql("DROP TABLE IDENTIFIER(:table)", arguments)
+    spark.catalog.createTable(table, files, "parquet", schema)
+
+
 def _location(spark: SparkSession, kind: str, name: str) -> str | None:
     details = spark.sql(f"DESCRIBE {kind} EXTENDED IDENTIFIER(:name)", {"name": name}).collect()
     return {row[0]: row[1] for row in details}.get("Location")

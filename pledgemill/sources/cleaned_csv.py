@@ -4,11 +4,17 @@ It is a folder of part files, each with a header. Every value survives the round
 CSV cannot tell empty text from null.
 """
 
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from pledgemill import schema
-from pledgemill.errors import MissingInputError
+from pledgemill.errors import BrokenCsvError, MissingInputError
 from pledgemill.functions.text import column
 from pledgemill.sources import storage
 
@@ -42,14 +48,38 @@ def write_csv(df: DataFrame, folder: str, name: str) -> str:
     return location
 
 
+def read_csv(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table that `write_csv` wrote, with every column as text."""
+    reader = spark.read.options(**_DIALECT, multiLine=True)
+    return reader.csv(storage.literal_glob(storage.child(folder, name)))
+
+
 def read_cleaned_csv(spark: SparkSession, location: str) -> DataFrame:
-    """Read a cleaned CSV, typing each column by its name. A value of the wrong type is an error."""
+    """Read a cleaned CSV, typing each column by its name. A value of the wrong type is an error.
+
+    Records end as the header does, in LF or CRLF. Line breaks inside quotes stay as they are.
+    """
     storage.require(spark, location, "Cleaned CSV", "Run the cleaning job first.")
     files = storage.literal_glob(location)
-    options = {**_DIALECT, "multiLine": True, "mode": "FAILFAST", "enforceSchema": False}
     is_being_written = storage.exists(spark, storage.child(location, "_temporary"))
-    if is_being_written or spark.read.format("binaryFile").load(files).isEmpty():
+    header = None if is_being_written else spark.read.text(files, lineSep="\n").first()
+    if header is None:
         raise MissingInputError(f"Cleaned CSV is unfinished: {location}. Rerun the cleaning job.")
+    options = {**_DIALECT, "multiLine": True, "mode": "FAILFAST", "enforceSchema": False}
+    if header[0].endswith("\r"):
+        options["lineSep"] = "\r\n"
     names = spark.read.options(**options).csv(files).columns
     types = StructType([StructField(name, schema.cleaned_type(name)) for name in names])
     return spark.read.options(**options).schema(types).csv(files)
+
+
+@contextmanager
+def open_cleaned_csv(spark: SparkSession, location: str) -> Iterator[DataFrame]:
+    """`read_cleaned_csv`, with a clear error if a job inside the block meets a bad record."""
+    try:
+        yield read_cleaned_csv(spark, location)
+    except (Py4JJavaError, PySparkException) as error:
+        cause = re.search(r"Malformed records.{0,300}|CSV header does not conform", str(error))
+        if cause is None:
+            raise
+        raise BrokenCsvError(f"Cleaned CSV cannot be read: {location}. {cause[0]}") from error
