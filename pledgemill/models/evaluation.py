@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pledgemill.functions.measures import ratio_or_zero
 from pledgemill.operators.joins import lookup_join
 from pledgemill.operators.ranking import running_totals
+from pledgemill.operators.sketches import quantile_points
 from pledgemill.sources.scratch import checkpoint
 
 CONFUSION = ("tp", "fp", "fn", "tn")
@@ -166,8 +167,9 @@ def approx_roc_auc(
     rows = scores.where(has_probability()).select(*by, "target", "probability")
 
     shares = F.expr(f"array({', '.join(f'{i / n_bins}D' for i in range(1, n_bins))})")
-    cuts = F.percentile_approx(F.when(F.col("target") == 1, probability), shares, 8 * n_bins)
-    searched = lookup_join(rows, checkpoint(rows.groupBy(*by).agg(cuts.alias("cuts"))), by)
+    points = quantile_points(rows.where(F.col("target") == 1), by, "probability", 0.5 / n_bins)
+    cuts = F.percentile(probability, shares, F.col("weight"))
+    searched = lookup_join(rows, checkpoint(points.groupBy(*by).agg(cuts.alias("cuts"))), by)
 
     below = F.col("cuts_below")
     searched = searched.withColumn("cuts_below", F.lit(0))

@@ -9,7 +9,7 @@ from pledgemill import schema
 from pledgemill.functions.measures import FAILED, FINISHED_STATES, SUCCESSFUL, succeeded
 from pledgemill.functions.parsing import parse_number, parse_time
 from pledgemill.operators.alignment import as_raw_export, backfill_dollars
-from pledgemill.operators.cleaning import drop_exact_duplicates
+from pledgemill.operators.cleaning import drop_exact_duplicates, row_digest
 from pledgemill.operators.columns import normalize_state
 from pledgemill.operators.reshaping import constant_table, lines, stack
 from pledgemill.operators.scope import DEFAULT_SCOPE, Scope, first_failure, rule_name
@@ -17,22 +17,22 @@ from pledgemill.operators.scope import DEFAULT_SCOPE, Scope, first_failure, rule
 
 def duplicate_count(raw: DataFrame) -> DataFrame:
     """One row: how many rows merely repeat another."""
-    repeats = F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0))
-    return drop_exact_duplicates(raw, "_copies").agg(repeats.alias("duplicates_removed"))
+    repeats = F.coalesce(F.sum(F.col("copies") - 1), F.lit(0))
+    return _distinct_rows(raw).agg(repeats.alias("duplicates_removed"))
 
 
 def export_totals(raw: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Per export: its exact repeats, its distinct rows in scope and their success rate."""
     in_scope = scope.includes(raw)
-    is_success = succeeded() if "state" in raw.columns else F.lit(False)
-    rate = F.try_divide(F.count_if(in_scope & is_success), F.count_if(in_scope))
+    is_success = in_scope & succeeded() if "state" in raw.columns else F.lit(False)
+    year = F.col("snapshot_year")
     return (
-        drop_exact_duplicates(raw, "_copies")
+        _distinct_rows(raw, snapshot_year=year, in_scope=in_scope, is_success=is_success)
         .groupBy("snapshot_year")
         .agg(
-            F.sum(F.col("_copies") - 1).alias("duplicates_removed"),
-            F.count_if(in_scope).alias("rows_after_filters"),
-            rate.alias("success_rate"),
+            F.sum(F.col("copies") - 1).alias("duplicates_removed"),
+            F.count_if("in_scope").alias("rows_after_filters"),
+            F.try_divide(F.count_if("is_success"), F.count_if("in_scope")).alias("success_rate"),
         )
     )
 
@@ -72,16 +72,12 @@ def cleaning_notes(totals: DataFrame, nulls: DataFrame) -> DataFrame:
 def filter_funnel(raw: DataFrame, years: Iterable[int], scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """For each export and cleaning step, the rows that reach it, are removed and remain."""
     rules = scope.rules(raw)
-    failure = F.col("_failure")
-    after_rules = (
-        drop_exact_duplicates(raw, "delivered")
-        .withColumn("_failure", F.coalesce(first_failure(rules), F.lit(len(rules))))
-        .select(
-            "snapshot_year",
-            "delivered",
-            F.lit(1).alias("duplicate"),
-            *[(failure > i).cast("int").alias(rule.name) for i, rule in enumerate(rules)],
-        )
+    passed = F.coalesce(first_failure(rules), F.lit(len(rules)))
+    after_rules = _distinct_rows(raw, snapshot_year=F.col("snapshot_year"), passed=passed).select(
+        "snapshot_year",
+        F.col("copies").alias("delivered"),
+        F.lit(1).alias("duplicate"),
+        *[(F.col("passed") > i).cast("int").alias(rule.name) for i, rule in enumerate(rules)],
     )
     survivors = (
         scope.filter(raw)
@@ -224,3 +220,9 @@ def _note(
 ) -> dict[str, object]:
     rate = F.lit(success_rate).cast("double")
     return {"section": section, "subject": subject, "n": n, "success_rate": rate}
+
+
+def _distinct_rows(raw: DataFrame, **facts: Column) -> DataFrame:
+    """Some facts about each distinct row, and its `copies`. Only they and a digest are shuffled."""
+    narrow = raw.select(row_digest().alias("digest"), *[f.alias(name) for name, f in facts.items()])
+    return drop_exact_duplicates(narrow, "copies")

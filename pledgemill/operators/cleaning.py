@@ -9,10 +9,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pledgemill.functions.text import column
+from pledgemill.functions.text import column, unused_name
 from pledgemill.operators.columns import with_cleaned_types
 from pledgemill.operators.scope import DEFAULT_SCOPE, Scope
 
+# Spark's JSON would otherwise cut times off at the millisecond.
+_EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
+
 
 def drop_exact_duplicates(df: DataFrame, count_as: str | None = None) -> DataFrame:
     """One row per distinct row, nulls equalling nulls. `count_as` adds how often it came."""
@@ -21,6 +27,11 @@ def drop_exact_duplicates(df: DataFrame, count_as: str | None = None) -> DataFra
     return df.groupBy(*[column(name) for name in df.columns]).agg(F.count("*").alias(count_as))
 
 
+def row_digest() -> Column:
+    """A SHA-256 of the whole row, by which repeats are counted without moving their values."""
+    return F.unhex(F.sha2(F.to_json(F.struct("*"), _EXACT_TIMES), 256))
+
+
 def fill_missing_pledged(df: DataFrame) -> DataFrame:
     """Count an unknown `usd_pledged_real` as 0. The publisher's own figure is left alone."""
     return df.fillna({"usd_pledged_real": 0.0}) if "usd_pledged_real" in df.columns else df
@@ -32,8 +43,9 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -
     Spark applies the `row_number() = 1` limit before the shuffle as well as after it, so each
     input partition sends one row per key, however many rows a hot key has.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return df.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
+    place = unused_name("_place", df)
+    numbered = df.withColumn(place, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    return numbered.where(F.col(place) == 1).drop(place)
 
 
 def keep_latest_per_id(df: DataFrame, key: str = "id", version: str = "snapshot_year") -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pledgemill.functions.measures import correlation
-from pledgemill.operators.joins import lookup_join
+from pledgemill.operators.joins import HOT_KEY_SHARE, Lookup, lookup_join
 from pledgemill.operators.ranking import exact_quantiles, running_totals
 from pledgemill.operators.reshaping import column_values, stack
 from pledgemill.sources.scratch import checkpoint
@@ -28,41 +28,75 @@ def clipped_histograms(
     df: DataFrame, columns: Sequence[str], q: float = CAP_QUANTILE, bins: int = HISTOGRAM_BINS
 ) -> DataFrame:
     """Equal bins from each column's minimum to its exact quantile; the tail joins the last bin."""
-    ranges = exact_quantiles(df, columns, {"minimum": 0.0, "cap": q}).drop("n")
-    counts = histogram(column_values(df, columns), ranges, ["column_name"], "value", bins)
+    ranges = exact_quantiles(df, columns, range_ends(q)).drop("n")
+    return histograms_within(column_values(df, columns), ranges, bins)
+
+
+def range_ends(q: float = CAP_QUANTILE) -> dict[str, float]:
+    """The quantiles between which a clipped histogram lies."""
+    return {"minimum": 0.0, "cap": q}
+
+
+def histograms_within(
+    values: DataFrame, ranges: DataFrame, bins: int = HISTOGRAM_BINS, weight: Column | int = 1
+) -> DataFrame:
+    """`clipped_histograms`, from `column_values` and the `range_ends` of each column."""
+    counts = histogram(values, ranges, ["column_name"], "value", bins, weight)
     return counts.select("column_name", "bin", "lo", "hi", "n_values")
 
 
+def at_bin_middles(df: DataFrame, ranges: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
+    """Move each value to the middle of its bin: few distinct values, but the same histograms."""
+    middles = {}
+    for name, minimum, cap in ranges.select("column_name", *range_ends()).collect():
+        axis = _Axis(F.lit(minimum), F.lit(cap), bins)
+        middles[name] = F.when(F.col(name).isNotNull(), axis.edge(axis.bin(F.col(name)) + 0.5))
+    return df.withColumns(middles)
+
+
 def histogram(
-    values: DataFrame, ranges: DataFrame, keys: Sequence[str], value: str, bins: int
+    values: DataFrame,
+    ranges: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    bins: int,
+    weight: Column | int = 1,
 ) -> DataFrame:
-    """Count each group's values in equal bins, empty bins included.
+    """Count each group's values, each `weight` times, in equal bins. Empty bins are included.
 
     `ranges` has a `minimum` and a `cap` per group. Values above the cap count as the cap. A range
     of length 0 is widened by 0.5 on each side.
     """
-    ranges = checkpoint(ranges)
-    margin = F.when(F.col("minimum") == F.col("cap"), 0.5).otherwise(0.0)
-    start, end = F.col("minimum") - margin, F.col("cap") + margin
-    position = F.floor(bins * (F.least(value, "cap") - start) / (end - start))
-
-    def edge(number: Column) -> Column:
-        return F.when(number == bins, end).otherwise(start + (end - start) * number / bins)
-
+    ranges, axis = checkpoint(ranges), _Axis(F.col("minimum"), F.col("cap"), bins)
     hits = lookup_join(values.where(F.col(value).isNotNull()), ranges, keys, "inner").select(
-        *ranges.columns,
-        F.least(position, F.lit(bins - 1)).cast("int").alias("bin"),
-        F.lit(True).alias("hit"),
+        *ranges.columns, axis.bin(F.col(value)).alias("bin"), F.lit(weight).alias("hits")
     )
     every_bin = ranges.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
     return (
-        stack([hits, every_bin])
+        stack([hits, every_bin.withColumn("hits", F.lit(0))])
         .groupBy(*ranges.columns, "bin")
-        .agg(F.count("hit").alias("n_values"))
-        .withColumns({"lo": edge(F.col("bin")), "hi": edge(F.col("bin") + 1)})
+        .agg(F.sum("hits").alias("n_values"))
+        .withColumns({"lo": axis.edge(F.col("bin")), "hi": axis.edge(F.col("bin") + 1)})
     )
 
 
+class _Axis:
+    """Equal bins from a minimum to a cap."""
+
+    def __init__(self, minimum: Column, cap: Column, bins: int):
+        margin = F.when(minimum == cap, 0.5).otherwise(0.0)
+        self._start, self._end, self._cap, self._bins = minimum - margin, cap + margin, cap, bins
+
+    def bin(self, value: Column) -> Column:
+        distance = F.least(value, self._cap) - self._start
+        position = F.floor(self._bins * distance / (self._end - self._start))
+        return F.least(position, F.lit(self._bins - 1)).cast("int")
+
+    def edge(self, number: Column) -> Column:
+        inner = self._start + (self._end - self._start) * number / self._bins
+        return F.when(number == self._bins, self._end).otherwise(inner)
+
+
 def correlations(df: DataFrame, columns: Sequence[str], binary: Sequence[str] = ()) -> DataFrame:
     """Pearson's and Spearman's correlation for each two columns, over the complete rows.
 
@@ -75,10 +109,13 @@ def correlations(df: DataFrame, columns: Sequence[str], binary: Sequence[str] =
         values = column_values(rows, ranked)
         totals = running_totals(values, ["column_name"], "value", {"n": F.count("*")})
         mean_rank = F.col("n_below") + (F.col("n") + 1) / 2
-        ranks = checkpoint(totals.select("column_name", "value", mean_rank.alias("rank")))
+        is_hot = (F.col("n") >= HOT_KEY_SHARE * F.col("n_total")).alias("is_hot")
+        ranks = checkpoint(totals.select("column_name", "value", mean_rank.alias("rank"), is_hot))
         for name in ranked:
-            own = ranks.where(F.col("column_name") == name).drop("column_name")
-            rows = lookup_join(rows, own.toDF(name, f"{name}_rank"), [name])
+            own = ranks.where(F.col("column_name") == name)
+            hot_values = own.where("is_hot").select(F.col("value").alias(name))
+            table = own.select("value", "rank").toDF(name, f"{name}_rank")
+            rows = Lookup(table, [name], hot_values).join(rows)
 
     def rank(name: str) -> Column:
         return F.col(name if name in binary else f"{name}_rank")

@@ -4,6 +4,8 @@ Null keys match each other here, because a missing category is a group like any
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,18 +30,35 @@ def join_groups(
     return left.join(right.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 
+@dataclass(frozen=True)
+class Lookup:
+    """A table with one row per key, measured once however often it is joined.
+
+    If it is small it is broadcast, and the rows stay where they are. Otherwise both sides are
+    shuffled, with hot keys salted. `hot_keys` lists those if they are known, which saves a pass
+    over the rows. Measuring runs the table's plan, so checkpoint one that is costly to compute.
+    """
+
+    table: DataFrame
+    keys: Sequence[str]
+    hot_keys: DataFrame | None = None
+
+    def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
+        """Join many rows with this table: left, inner, semi or anti."""
+        if self._is_small:
+            return join_groups(rows, F.broadcast(self.table), self.keys, how)
+        return _salted_join(rows, self.table, self.keys, how, self.hot_keys)
+
+    @cached_property
+    def _is_small(self) -> bool:
+        return fits_broadcast(self.table)
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join many rows with a table that has one row per key: left, inner, semi or anti.
-
-    The lookup is measured first. If it is small it is broadcast, and the rows stay where they
-    are. Otherwise both sides are shuffled, with hot keys salted. Measuring runs the lookup's
-    plan, so checkpoint one that is costly to compute.
-    """
-    if fits_broadcast(lookup):
-        return join_groups(rows, F.broadcast(lookup), keys, how)
-    return _salted_join(rows, lookup, keys, how)
+    """Join many rows with a `Lookup` that is needed only once."""
+    return Lookup(lookup, keys).join(rows, how)
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -54,7 +73,9 @@ def fits_broadcast(df: DataFrame) -> bool:
     return (df.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def _salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, hot_keys: DataFrame | None
+) -> DataFrame:
     """Send the rows of a hot key to every task, each with its own copy of the lookup row.
 
     One pass with a fixed-size summary finds at most 1 / HOT_KEY_SHARE candidates. The salt is
@@ -62,7 +83,10 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     """
     common_types = rows.select(*keys).union(lookup.select(*keys)).schema
     key_hash = F.xxhash64(*[F.col(key.name).cast(key.dataType) for key in common_types])
-    hot_hashes = rows.select(key_hash.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
+    if hot_keys is None:
+        hot_hashes = rows.select(key_hash.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
+    else:
+        hot_hashes = [row[0] for row in hot_keys.select(key_hash).collect()]
     is_hot = key_hash.isin(hot_hashes)
     tasks = shuffle_partitions(rows.sparkSession)
     salt = unused_name("_salt", rows, lookup)

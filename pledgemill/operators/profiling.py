@@ -17,37 +17,47 @@ QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 # The description of a column that has no note.
 DEFAULT_DESCRIPTION = "See dataset documentation."
 
+# Named aggregates for each of some columns.
+Figures = Mapping[str, Mapping[str, Column]]
+
 
 def columns_of_type(df: DataFrame, kind: type[DataType]) -> list[str]:
     """The names of a table's columns of one kind."""
     return [field.name for field in df.schema if isinstance(field.dataType, kind)]
 
 
-def per_column(df: DataFrame, figures: Mapping[str, Mapping[str, Column]]) -> DataFrame:
-    """Compute named aggregates for many columns in a single pass, and give each column a row."""
+def figure_rows(figures: Figures) -> Column:
+    """One aggregate for the figures of many columns: an array with a row for each column."""
     rows = [
         F.struct(F.lit(name).alias("column_name"), *[f.alias(label) for label, f in row.items()])
         for name, row in figures.items()
     ]
-    return df.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+    return F.array(*rows)
+
+
+def per_column(df: DataFrame, figures: Figures) -> DataFrame:
+    """Compute named aggregates for many columns in a single pass, and give each column a row."""
+    return df.agg(figure_rows(figures).alias("rows")).select(F.inline("rows"))
+
+
+def info_figures(df: DataFrame) -> Figures:
+    """The aggregates behind `table_info`."""
+    return {
+        name: {
+            "ordinal": F.lit(ordinal),
+            "dtype": F.lit(dtype),
+            "non_null": F.count(column(name)),
+            "missing": F.count("*") - F.count(column(name)),
+            "n_rows": F.count("*"),
+            "n_columns": F.lit(len(df.columns)),
+        }
+        for ordinal, (name, dtype) in enumerate(df.dtypes, start=1)
+    }
 
 
 def table_info(df: DataFrame) -> DataFrame:
     """Each column's place, type and counts of values and nulls, with the table's shape."""
-    return per_column(
-        df,
-        {
-            name: {
-                "ordinal": F.lit(ordinal),
-                "dtype": F.lit(dtype),
-                "non_null": F.count(column(name)),
-                "missing": F.count("*") - F.count(column(name)),
-                "n_rows": F.count("*"),
-                "n_columns": F.lit(len(df.columns)),
-            }
-            for ordinal, (name, dtype) in enumerate(df.dtypes, start=1)
-        },
-    )
+    return per_column(df, info_figures(df))
 
 
 def null_counts(df: DataFrame) -> DataFrame:
@@ -95,23 +105,44 @@ def preview_rows(df: DataFrame, n: int = 5, key: str = "id") -> DataFrame:
 def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of number columns."""
     columns = _chosen(df, columns, NumericType)
-    numbers = df.select(*[column(name).cast("double").alias(name) for name in columns])
-    moments = {"n": F.count, "mean": F.avg, "std": F.stddev, "min_value": F.min, "max_value": F.max}
-    summary = per_column(
-        numbers, {c: {label: f(column(c)) for label, f in moments.items()} for c in columns}
-    )
-    quartiles = exact_quantiles(numbers, columns, QUARTILES).drop("n")
-    return summary.join(quartiles, "column_name", "left").select(
-        "column_name", "n", "mean", "std", "min_value", *QUARTILES, "max_value"
-    )
+    quartiles = column_quantiles(df, columns, QUARTILES)
+    return numeric_summary(per_column(df, numeric_figures(columns)), quartiles)
 
 
 def describe_timestamps(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Count, mean, extremes and exact quartiles of time columns, rounded down to the second.
+    """Count, mean, extremes and exact quartiles of time columns, rounded down to the second."""
+    columns = _chosen(df, columns, TimestampNTZType)
+    quartiles = column_quantiles(df, columns, QUARTILES)
+    return time_summary(per_column(df, time_figures(columns)), quartiles)
+
+
+def column_quantiles(
+    df: DataFrame, columns: Sequence[str], quantiles: Mapping[str, float]
+) -> DataFrame:
+    """`exact_quantiles` of number and time columns at once. Times are microseconds since 1970."""
+    times = columns_of_type(df, TimestampNTZType)
+
+    def number(name: str) -> Column:
+        exact = epoch_seconds(column(name)) * 1_000_000 if name in times else column(name)
+        return exact.cast("double").alias(name)
+
+    return exact_quantiles(df.select(*map(number, columns)), columns, quantiles).drop("n")
+
+
+def numeric_figures(columns: Sequence[str]) -> Figures:
+    """The aggregates behind `describe_numeric`."""
+    moments = {"n": F.count, "mean": F.avg, "std": F.stddev, "min_value": F.min, "max_value": F.max}
+    return {
+        name: {label: figure(column(name).cast("double")) for label, figure in moments.items()}
+        for name in columns
+    }
+
+
+def time_figures(columns: Sequence[str]) -> Figures:
+    """The aggregates behind `describe_timestamps`.
 
     The arithmetic is decimal: a sum of times overflows 64 bits after a few thousand rows.
     """
-    columns = _chosen(df, columns, TimestampNTZType)
 
     def figures(time: Column) -> dict[str, Column]:
         total, n = F.floor(F.sum(epoch_seconds(time).cast("decimal(28, 6)"))), F.count(time)
@@ -123,13 +154,24 @@ def describe_timestamps(df: DataFrame, columns: Sequence[str] | None = None) ->
             "max_time": F.max(time),
         }
 
-    summary = per_column(df, {name: figures(column(name)) for name in columns})
-    seconds = df.select(*[epoch_seconds(column(name)).alias(name) for name in columns])
-    quartiles = exact_quantiles(seconds, columns, QUARTILES).select(
-        "column_name", *[from_epoch_seconds(F.col(name)).alias(name) for name in QUARTILES]
+    return {name: figures(column(name)) for name in columns}
+
+
+def numeric_summary(figures: DataFrame, quantiles: DataFrame) -> DataFrame:
+    """The rows of `describe_numeric`, from its figures and from `column_quantiles`."""
+    return figures.join(quantiles, "column_name", "left").select(
+        "column_name", "n", "mean", "std", "min_value", *QUARTILES, "max_value"
     )
-    return summary.join(quartiles, "column_name", "left").select(
-        "column_name", "n", "mean_time", "min_time", *QUARTILES, "max_time"
+
+
+def time_summary(figures: DataFrame, quantiles: DataFrame) -> DataFrame:
+    """The rows of `describe_timestamps`, from its figures and from `column_quantiles`."""
+    quartiles = [
+        from_epoch_seconds(F.floor(name).cast("decimal(20, 0)") / 1_000_000).alias(name)
+        for name in QUARTILES
+    ]
+    return figures.join(quantiles, "column_name", "left").select(
+        "column_name", "n", "mean_time", "min_time", *quartiles, "max_time"
     )
 
 

@@ -1,9 +1,13 @@
-"""Approximate profiles with stated error bounds. Tasks exchange fixed-size summaries, not rows."""
+"""Approximate profiles with stated error bounds. Tasks exchange fixed-size summaries, not rows.
+
+Summaries are merged in two levels, first within lanes of input partitions and then across the
+lanes, so that no task receives one from every partition.
+"""
 
 import math
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pledgemill.functions.text import column
@@ -17,6 +21,8 @@ SAFETY_FACTOR = 4
 # 2 ** 14 registers give a distinct count with a standard error of 0.8%.
 DISTINCT_PRECISION = 14
 
+MERGE_LANES = 256
+
 
 def approx_quantiles(
     df: DataFrame,
@@ -58,15 +64,16 @@ def approx_distinct_counts(
         )
 
     every_year = constant_table(raw.sparkSession, [{"snapshot_year": year} for year in years])
-    per_export = (
+    per_lane = (
         stack([raw.select("snapshot_year", *map(column, columns)), every_year])
-        .groupBy("snapshot_year")
+        .withColumn("_lane", _lane())
+        .groupBy("snapshot_year", "_lane")
         .agg(F.array(*[sketch(name) for name in columns]).alias("sketches"))
         .select("snapshot_year", F.inline("sketches"))
     )
     sources = lines([{"source": F.col("snapshot_year").cast("string")}, {"source": "both"}])
     return (
-        per_export.select("*", sources)
+        per_lane.select("*", sources)
         .groupBy("source", "column_name")
         .agg(
             F.sum("n").alias("n"),
@@ -84,17 +91,18 @@ def approx_frequent_values(
     that. A count is too high by less than a quarter of `min_share` of the column's values.
     """
     listed_from = 0.75 * min_share
-    top = F.call_function(
-        "approx_top_k",
-        F.col("value"),
-        F.lit(math.ceil(2 / min_share)),
-        F.lit(math.ceil(12 / min_share)),
-    )
+    listed, tracked = (F.lit(math.ceil(factor / min_share)) for factor in (2, 12))
+    summary = F.call_function("approx_top_k_accumulate", F.col("value"), tracked).alias("summary")
+    merged = F.call_function("approx_top_k_combine", F.col("summary"), tracked).alias("summary")
+    top = F.call_function("approx_top_k_estimate", F.col("summary"), listed)
     return (
         column_values(df, columns)
+        .withColumn("_lane", _lane())
+        .groupBy("column_name", "_lane")
+        .agg(F.count("*").alias("n"), summary)
         .groupBy("column_name")
-        .agg(F.count("*").alias("n"), top.alias("top"))
-        .select("column_name", "n", F.inline("top").alias("value", "count_estimate"))
+        .agg(F.sum("n").alias("n"), merged)
+        .select("column_name", "n", F.inline(top).alias("value", "count_estimate"))
         .where(F.col("count_estimate") >= listed_from * F.col("n"))
         .select("column_name", "value", "n", "count_estimate")
     )
@@ -110,8 +118,33 @@ def approx_histograms(
 ) -> DataFrame:
     """A histogram per non-null key, capped at an estimated quantile. The counts are exact."""
     values = df.select(key, value).dropna()
-    accuracy = math.ceil(SAFETY_FACTOR / rank_error)
-    ranges = values.groupBy(key).agg(
-        F.min(value).alias("minimum"), F.percentile_approx(value, q, accuracy).alias("cap")
+    group = Window.partitionBy(key)
+    reached = F.sum("weight").over(group.orderBy(value)) / F.sum("weight").over(group)
+    ranges = (
+        quantile_points(values, [key], value, rank_error)
+        .withColumn("_past", F.when(reached >= q, F.col(value)))
+        .groupBy(key)
+        .agg(F.min("minimum").alias("minimum"), F.min("_past").alias("cap"))
     )
     return histogram(values, ranges, [key], value, bins)
+
+
+def quantile_points(df: DataFrame, keys: Sequence[str], value: str, rank_error: float) -> DataFrame:
+    """A bounded stand-in for each group's values, whose quantiles are within `rank_error`.
+
+    Every lane gives evenly ranked ones of its values, each with the lane's size as `weight` and
+    its exact `minimum`.
+    """
+    n_points = math.ceil(1 / rank_error)
+    shares = F.expr(f"array({', '.join(f'{(i + 0.5) / n_points}D' for i in range(n_points))})")
+    points = F.percentile_approx(value, shares, SAFETY_FACTOR * n_points)
+    return (
+        df.withColumn("_lane", _lane())
+        .groupBy(*keys, "_lane")
+        .agg(F.count(value).alias("weight"), F.min(value).alias("minimum"), points.alias("_points"))
+        .select(*keys, "weight", "minimum", F.explode("_points").alias(value))
+    )
+
+
+def _lane() -> Column:
+    return F.spark_partition_id() % MERGE_LANES

@@ -24,20 +24,29 @@ def top_categories(campaigns: DataFrame, k: int = 5) -> DataFrame:
     return best.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
 
 
-def success_rate_by_category(campaigns: DataFrame) -> DataFrame:
-    """The success rate of every named main category, from weakest to strongest."""
+def success_rate_by_category(campaigns: DataFrame, weight: Column | int = 1) -> DataFrame:
+    """The success rate of every named main category, from weakest to strongest.
+
+    Each row stands for `weight` campaigns.
+    """
+    rate = F.sum(F.when(succeeded(), weight).otherwise(0)) / F.sum(F.lit(weight))
     return (
         campaigns.where(F.col("main_category").isNotNull())
         .groupBy("main_category")
-        .agg(success_rate().alias("success_rate"))
+        .agg(rate.alias("success_rate"))
         .withColumn("place", F.row_number().over(Window.orderBy("success_rate", "main_category")))
     )
 
 
-def outcome_counts(campaigns: DataFrame) -> DataFrame:
-    """How many campaigns ended in each state, and their share."""
-    counts = campaigns.where(F.col("state").isNotNull()).groupBy("state").agg(_size())
-    return counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy()))
+def outcome_counts(campaigns: DataFrame, weight: Column | int = 1) -> DataFrame:
+    """How many campaigns ended in each state, and their share, largest first.
+
+    Each row stands for `weight` campaigns.
+    """
+    known = campaigns.where(F.col("state").isNotNull())
+    counts = known.groupBy("state").agg(F.sum(F.lit(weight)).alias("n"))
+    share = F.col("n") / F.sum("n").over(Window.partitionBy())
+    return counts.withColumn("share", share).orderBy(F.desc("n"), "state")
 
 
 def success_by_market(campaigns: DataFrame) -> DataFrame:

@@ -1,56 +1,102 @@
 """The exploration job: summary statistics of the cleaned CSV, and the data behind its charts."""
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, TimestampNTZType
 
 from pledgemill.operators import profiling
-from pledgemill.operators.distributions import clipped_histograms
+from pledgemill.operators.distributions import at_bin_middles, histograms_within, range_ends
+from pledgemill.operators.reshaping import column_values
 from pledgemill.operators.success import outcome_counts, success_rate_by_category
 from pledgemill.session import side_by_side
-from pledgemill.sources.cleaned_csv import read_cleaned_csv, write_csv
+from pledgemill.sources.cleaned_csv import open_cleaned_csv, write_csv
 from pledgemill.sources.scratch import checkpoint, stage
 
 CHARTED_COLUMNS = ("usd_goal_real", "backers")
+OUTCOME_COUNTS = "outcome_counts.csv"
+SUCCESS_BY_CATEGORY = "success_by_category.csv"
+
+_SECTIONS = (
+    *("overview.csv", "numeric_summary.csv", "time_summary.csv", "text_summary.csv"),
+    *("histograms.csv", OUTCOME_COUNTS, SUCCESS_BY_CATEGORY, "preview.csv"),
+)
 
 
 def run_exploration(spark: SparkSession, csv: str, report: str) -> DataFrame:
     """Save one CSV per section into the `report` folder, and return the overview of the columns.
 
-    The input is parsed once and staged as Parquet, so each section reads only its own columns.
-    A rerun replaces every section.
+    The input is parsed once and staged as Parquet. One pass then gives all counts and moments, one
+    selection all quantiles, and one tally all the charts. A rerun replaces every section; one that
+    lacks its columns is saved empty, never left stale.
     """
-    campaigns = stage(read_cleaned_csv(spark, csv), "exploration")
-    overview = checkpoint(profiling.with_missing_rank(profiling.table_info(campaigns))).select(
+    with open_cleaned_csv(spark, csv) as rows:
+        campaigns = stage(rows, "exploration")
+    numbers = profiling.columns_of_type(campaigns, NumericType)
+    times = profiling.columns_of_type(campaigns, TimestampNTZType)
+    figures, quantiles = side_by_side(
+        spark, [partial(step, campaigns, numbers, times) for step in (_figures, _quantiles)]
+    )
+    overview = profiling.with_missing_rank(figures.select(F.inline("info"))).select(
         "column_name", "dtype", "non_null", "missing", "missing_rank", "n_rows", "n_columns"
     )
 
-    def save(name: str, section: Callable[[DataFrame], DataFrame]) -> None:
-        write_csv(section(campaigns), report, f"{name}.csv")
+    sections = {"overview.csv": overview, **_charts(campaigns, quantiles)}
+    if numbers:
+        moments = figures.select(F.inline("numbers"))
+        sections["numeric_summary.csv"] = profiling.numeric_summary(moments, quantiles)
+    if times:
+        moments = figures.select(F.inline("times"))
+        sections["time_summary.csv"] = profiling.time_summary(moments, quantiles)
+    if profiling.columns_of_type(campaigns, StringType):
+        sections["text_summary.csv"] = profiling.describe_categorical(campaigns)
+    if "id" in campaigns.columns:
+        sections["preview.csv"] = profiling.preview_rows(campaigns)
 
-    sections = {**_sections(campaigns), "overview": lambda _: overview}
-    side_by_side(spark, [partial(save, name, section) for name, section in sections.items()])
+    nothing = spark.range(0).toDF("not_available")
+    saves = [partial(write_csv, sections.get(name, nothing), report, name) for name in _SECTIONS]
+    side_by_side(spark, saves)
     return overview
 
 
-def _sections(campaigns: DataFrame) -> dict[str, Callable[[DataFrame], DataFrame]]:
-    """How to compute each section. One that lacks its columns is saved empty, never left stale."""
-    present = set(campaigns.columns)
-    charted = [name for name in CHARTED_COLUMNS if name in present]
-    of_type = partial(profiling.columns_of_type, campaigns)
-    sections = {
-        "numeric_summary": (of_type(NumericType), profiling.describe_numeric),
-        "time_summary": (of_type(TimestampNTZType), profiling.describe_timestamps),
-        "histograms": (charted, partial(clipped_histograms, columns=charted)),
-        "text_summary": (of_type(StringType), profiling.describe_categorical),
-        "outcome_counts": ("state" in present, outcome_counts),
-        "success_by_category": ({"main_category", "state"} <= present, success_rate_by_category),
-        "preview": ("id" in present, profiling.preview_rows),
-    }
-    return {name: run if possible else _nothing for name, (possible, run) in sections.items()}
-
-
-def _nothing(campaigns: DataFrame) -> DataFrame:
-    return campaigns.sparkSession.range(0).toDF("not_available")
+def _figures(campaigns: DataFrame, numbers: list[str], times: list[str]) -> DataFrame:
+    """One row with the figures of all columns: their `info`, and those of `numbers` and `times`."""
+    return checkpoint(
+        campaigns.agg(
+            profiling.figure_rows(profiling.info_figures(campaigns)).alias("info"),
+            profiling.figure_rows(profiling.numeric_figures(numbers)).alias("numbers"),
+            profiling.figure_rows(profiling.time_figures(times)).alias("times"),
+        )
+    )
+
+
+def _quantiles(campaigns: DataFrame, numbers: list[str], times: list[str]) -> DataFrame | None:
+    if not numbers + times:
+        return None
+    wanted = profiling.QUARTILES | range_ends()
+    return checkpoint(profiling.column_quantiles(campaigns, numbers + times, wanted))
+
+
+def _charts(campaigns: DataFrame, quantiles: DataFrame | None) -> dict[str, DataFrame]:
+    """The data of the charts whose columns the table has."""
+    labels = [name for name in ("state", "main_category") if name in campaigns.columns]
+    charted = [name for name in CHARTED_COLUMNS if name in campaigns.columns]
+    if not labels + charted:
+        return {}
+    if charted:
+        ranges = quantiles.where(F.col("column_name").isin(charted))
+        ranges = ranges.select("column_name", *range_ends())
+        campaigns = at_bin_middles(campaigns, ranges)
+    groupings = [labels, *[[name] for name in charted]]
+    tally = checkpoint(campaigns.groupingSets(groupings, *labels, *charted).count())
+
+    charts = {}
+    if charted:
+        values = column_values(tally, charted, by=["count"])
+        charts["histograms.csv"] = histograms_within(values, ranges, weight=F.col("count"))
+    if "state" in labels:
+        charts[OUTCOME_COUNTS] = outcome_counts(tally, F.col("count"))
+        if "main_category" in labels:
+            charts[SUCCESS_BY_CATEGORY] = success_rate_by_category(tally, F.col("count"))
+    return charts

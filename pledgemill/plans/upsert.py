@@ -12,7 +12,7 @@ from pledgemill.errors import MissingInputError
 from pledgemill.operators.cleaning import clean, first_per_key
 from pledgemill.operators.reshaping import empty_table, stack
 from pledgemill.operators.scope import DEFAULT_SCOPE, Scope
-from pledgemill.sources.batch_table import KeyedTable
+from pledgemill.sources.batch_table import TableById
 from pledgemill.sources.scratch import short_lived_scratch, stage
 
 _STORED = StructType([*schema.CAMPAIGNS, StructField("delivery", LongType())])
@@ -37,7 +37,7 @@ class CampaignStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = KeyedTable(spark, folder, _STORED, ["id"], _latest_delivery)
+        self.table = TableById(spark, folder, _STORED, _latest_delivery)
 
     def read(self) -> DataFrame:
         """The campaigns as they stand."""
@@ -69,6 +69,7 @@ class CampaignStore:
                 .otherwise("ignored_as_older")
             )
             matched = incoming.join(stored, "id", "left").withColumn("outcome", outcome)
+            matched = stage(matched, "matched")
             report = MergeReport(**dict(matched.groupBy("outcome").count().collect()))
             accepted = matched.where(F.col("outcome").isin("inserted", "replaced"))
             self.table.append(self.table.last_batch + 1, self._as_next_delivery(accepted))

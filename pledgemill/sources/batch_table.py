@@ -22,6 +22,10 @@ from pledgemill.sources.scratch import unique_name
 MIN_BATCHES_TO_COMPACT = 16
 MAX_LIVE_BATCHES = 512
 
+# A lookup of up to this many ids reads one Parquet page for each; of more, the range they span.
+MAX_SINGLED_OUT_IDS = 256
+ROWS_PER_PAGE = 2000
+
 _BATCH = "batch"
 _SNAPSHOT = "snapshot"
 
@@ -87,13 +91,16 @@ class BatchTable:
     def _commit(self, number: int, kind: str, rows: DataFrame) -> None:
         parts, name = self._parts, unique_name(f"{number:010d}_{kind}")
         typed = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema])
-        typed.write.parquet(storage.child(self.folder, name))
+        self._write(typed, storage.child(self.folder, name))
         with self._lock:
             # If marking fails, the marker may exist all the same, and only the folder can tell.
             self._known_parts = None
             storage.touch(self.spark, storage.child(self.folder, "_committed", name))
             self._known_parts = [*parts, _Part(number, kind, name)]
 
+    def _write(self, rows: DataFrame, location: str) -> None:
+        rows.write.parquet(location)
+
     def _scan(self, parts: Sequence[_Part]) -> DataFrame:
         if not parts:
             return empty_table(self.spark, self.schema)
@@ -140,10 +147,11 @@ class KeyedTable(BatchTable):
         return untouched.unionByName(self.merge(touched.unionByName(changes)))
 
     def read_keys(self, wanted: DataFrame, through: int | None = None) -> DataFrame:
-        """The merged rows of some keys. For few keys, the table is scanned but not shuffled."""
+        """The merged rows of some keys. For few keys, the table is not shuffled."""
         rows, keys = super().read(through), wanted.select(*self.keys)
-        if self._parts and fits_broadcast(keys):
-            keys = F.broadcast(keys)
+        if self._parts:
+            rows = self._narrowed(rows, keys)
+            keys = F.broadcast(keys) if fits_broadcast(keys) else keys
         return self.merge(join_groups(rows, keys, self.keys, "semi"))
 
     def compact(self) -> None:
@@ -163,10 +171,43 @@ class KeyedTable(BatchTable):
         snapshot, batches = self._live_parts()
         return self._folders(sorted(set(self._parts) - {*snapshot, *batches}))
 
+    def _narrowed(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        """The rows among which some keys can be."""
+        return rows
+
     def _size(self, parts: Sequence[_Part]) -> int:
         return sum(storage.size_in_bytes(self.spark, folder) for folder in self._folders(parts))
 
 
+class TableById(KeyedTable):
+    """A keyed table that is written in the order of its whole-number `id`, for being looked up.
+
+    Parquet records the smallest and largest id of every page. A lookup pushes its ids down to the
+    scan, so what it reads follows the number of ids rather than the size of the table.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType | str,
+        merge: Callable[[DataFrame], DataFrame],
+    ):
+        super().__init__(spark, folder, schema, ["id"], merge)
+
+    def _write(self, rows: DataFrame, location: str) -> None:
+        writer = rows.orderBy("id").write
+        writer.option("parquet.page.row.count.limit", ROWS_PER_PAGE).parquet(location)
+
+    def _narrowed(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        n, lowest, highest = keys.agg(F.count("id"), F.min("id"), F.max("id")).first()
+        if n > MAX_SINGLED_OUT_IDS:
+            tests = [f"id BETWEEN {lowest}L AND {highest}L"]
+        else:
+            tests = [f"id = {row[0]}L" for row in keys.dropna().collect()]
+        return rows.where(" OR ".join(["id IS NULL", *tests]))
+
+
 def counter_table(
     spark: SparkSession, folder: str, keys: str, counters: Sequence[str]
 ) -> KeyedTable:

@@ -5,11 +5,16 @@ from pyspark.sql import functions as F
 
 from pledgemill import schema
 from pledgemill.functions.measures import SUCCESSFUL, ratio_or_zero, succeeded
-from pledgemill.operators.cleaning import accepted_rows, first_per_key, keep_latest_per_id
+from pledgemill.operators.cleaning import (
+    accepted_rows,
+    first_per_key,
+    keep_latest_per_id,
+    row_digest,
+)
 from pledgemill.operators.reshaping import lines, stack
 from pledgemill.operators.scope import DEFAULT_SCOPE, Scope
 from pledgemill.sources import storage
-from pledgemill.sources.batch_table import BatchTable, KeyedTable, counter_table
+from pledgemill.sources.batch_table import BatchTable, KeyedTable, TableById, counter_table
 from pledgemill.sources.scratch import stage
 from pledgemill.streaming.job import StreamJob, first_arrivals
 
@@ -52,7 +57,7 @@ class SnapshotTotals(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         in_scope = self.scope.includes(stream)
         digests = stream.select(
-            F.unhex(F.sha2(F.to_json(F.struct("*")), 256)).alias("digest"),
+            row_digest().alias("digest"),
             "snapshot_year",
             in_scope.alias("in_scope"),
             (in_scope & succeeded()).alias("is_success"),
@@ -89,9 +94,7 @@ class CategorySuccess(StreamJob):
         super().__init__(spark, folder)
         self.scope = scope
         columns = "id bigint, snapshot_year bigint, main_category string, state string"
-        self.counted = KeyedTable(
-            spark, storage.child(folder, "counted"), columns, ["id"], _best_version
-        )
+        self.counted = TableById(spark, storage.child(folder, "counted"), columns, _best_version)
         self.table = counter_table(
             spark, storage.child(folder, "rates"), "main_category string", ["n", "n_successful"]
         )

@@ -1,6 +1,7 @@
 """Building DataFrames and comparing their rows."""
 
 import math
+import uuid
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -66,6 +67,21 @@ def executed_plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_read(spark, work):
+    """How many rows the tasks of some work read from files, checkpoints and caches."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    engine, tracker = context._jsc.sc(), context.statusTracker()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    return sum(engine.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 @contextmanager
 def settings(spark, changes):
     before = {key: spark.conf.get(key, None) for key in changes}
