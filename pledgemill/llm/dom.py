@@ -37,6 +37,8 @@ _CLOSES = {
     "tr": {"td", "th", "tr"},
     "tbody": {"td", "th", "tr", "thead", "tbody"},
 }
+_PAGE_STATE = re.compile(r"(?:has|with|without|no|is|tag|category)[-_]")
+_SPOKEN = re.compile(r"[A-Za-z]{2,}[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to read a number of thousands of digits; it could only mean "no such character".
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{1000,};?")
@@ -166,5 +168,15 @@ def _is_hidden(attributes: dict[str, str | None]) -> bool:
 
 @lru_cache(1024)
 def _words(attribute: str | None) -> frozenset[str]:
-    """The words of `post-17 sideBar`, without the numbers that change from page to page."""
-    return frozenset(map(str.lower, re.findall(r"[A-Z]?[a-z]+|[A-Z]+", attribute or "")))
+    """The words of `post-17 sideBar`, without the numbers that change from page to page.
+
+    A class such as `has-sidebar` describes the page rather than the element, and is left out. A
+    generated name such as `c3ad9f` stays whole, so that no word is read into it.
+    """
+    words = set()
+    for name in (attribute or "").split():
+        if not _PAGE_STATE.match(name):
+            for part in re.findall(r"[A-Za-z0-9]+", name):
+                spoken = _SPOKEN.fullmatch(part)
+                words.update(re.findall(r"[A-Z]?[a-z]+|[A-Z]+", part) if spoken else [part])
+    return frozenset(word.lower() for word in words if not word.isdigit())

@@ -93,7 +93,10 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def repetition_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of each document repeats itself, and whether it passes the quality rules."""
-    return judge_repetition(_documents(spark, sf_dir)).drop("text")
+    judged = judge_repetition(_documents(spark, sf_dir))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    coverage = [name for name in judged.columns if name.startswith("dup_")]
+    return judged.select("doc_id", *counts, "base_failed", "kept", "failed_rule", *coverage)
 
 
 def page_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:

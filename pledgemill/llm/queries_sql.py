@@ -37,11 +37,13 @@ BASE_REPETITION_MEASURES = r"""
 WITH docs AS (
     SELECT doc_id, coalesce(text, '') AS body,
            regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
-           [l FOR l IN string_split(body, chr(10)) IF regexp_matches(l, '[^\x20\x09-\x0D]')] AS lines
+           [l FOR l IN string_split(body, chr(10))
+            IF regexp_matches(l, '[^\x20\x09-\x0D]')] AS lines
     FROM documents
 ), phrases AS (
     SELECT doc_id, unnest(range(1, len(words) - 3)) AS place,
-           unnest([array_to_string(words[i : i + 4], ' ') FOR i IN range(1, len(words) - 3)]) AS phrase
+           unnest([array_to_string(words[i : i + 4], ' ') FOR i IN range(1, len(words) - 3)])
+           AS phrase
     FROM docs
 ), repeated AS (
     SELECT doc_id, place FROM phrases QUALIFY count(*) OVER (PARTITION BY doc_id, phrase) > 1
@@ -61,7 +63,8 @@ FROM docs LEFT JOIN covered USING (doc_id)
 LONGEST_SITE_RULE = f"""
 WITH parts AS (
     SELECT page_id,
-           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1), {_UPPER}, {_LOWER}) AS host,
+           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1), {_UPPER}, {_LOWER})
+           AS host,
            regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
     FROM pages
 ), rules(site, prefix) AS (

@@ -10,6 +10,7 @@ from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from functools import cached_property
+from itertools import pairwise
 
 from pledgemill.llm.dom import HEADINGS, PROSE, TABLE_PARTS, Block, Element, Label, parse
 
@@ -27,9 +28,10 @@ FURNITURE_WORDS = frozenset(
 )
 
 # How much less a text counts for each element around it that is named like furniture, and how
-# much more inside an element that calls itself the article or the main part.
+# much more inside the element that calls itself the article, or under a headline.
 FURNITURE_DISCOUNT = 0.01
 ARTICLE_BONUS = 10
+HEADLINE_BONUS = 4
 # A slot is template, or a menu, if this share of its text recurs, or lies in links.
 MOSTLY = 0.8
 # Different pages that must agree before a slot, or one of an author's paragraphs, is template.
@@ -38,6 +40,8 @@ MIN_PAGES_FOR_PARAGRAPH = 6
 # More equal siblings than this are the entries of a list, and share one slot.
 MAX_LAYOUT_TWINS = 8
 
+_BOXES = ("div", "section", "article")
+
 
 class Slot:
     """One place of the template, with the text that the pages have there."""
@@ -58,7 +62,23 @@ class Slot:
     def in_article(self) -> bool:
         """Whether the markup calls this slot, or one around it, the article or the main part."""
         is_named = self.label.tag in ("article", "main") or "main" in self.label.kind
-        return is_named or self.parent is not None and self.parent.in_article
+        return is_named and not self.is_entry or self.parent is not None and self.parent.in_article
+
+    @cached_property
+    def is_entry(self) -> bool:
+        """Whether this is one of several parts of a kind, as teasers and comments are."""
+        siblings = self.parent.children if self.parent else []
+        return self.n_elements > len(self.blocks) or any(_are_twins(self, s) for s in siblings)
+
+    @cached_property
+    def has_headline(self) -> bool:
+        """Whether a headline stands in this slot or right before it."""
+        follows_one = self.parent is not None and self in self.parent._after_headlines
+        return follows_one or any(child.label.tag == "h1" for child in self.children)
+
+    @cached_property
+    def _after_headlines(self) -> set["Slot"]:
+        return {slot for before, slot in pairwise(self.children) if before.label.tag == "h1"}
 
     @cached_property
     def is_furniture(self) -> bool:
@@ -103,7 +123,8 @@ class Slot:
         seen = Counter(found for page in pages for found in {(b.text, b.plain_chars) for b in page})
         chars = math.fsum(length / n_pages for (_, length), n_pages in seen.items())
         per_entry = len(self.blocks) / self.n_elements
-        return chars * per_entry * self.credit * (ARTICLE_BONUS if self.in_article else 1)
+        bonus = ARTICLE_BONUS**self.in_article * HEADLINE_BONUS**self.has_headline
+        return chars * per_entry * self.credit * bonus
 
 
 def extract_articles(pages: Sequence[str]) -> list[str]:
@@ -227,13 +248,20 @@ class _Wrapper:
             yield from self._content(child)
 
     def _is_intruder(self, slot: Slot) -> bool:
-        """Whether a part of the article's area is furniture, a menu or a box with a fixed title."""
+        """Whether a part of the article's area is furniture, a menu or a box of something else.
+
+        Such a box has a fixed title, or is a list of entries that each have their own paragraphs.
+        """
         tag = slot.label.tag
-        if slot.is_furniture or tag in ("div", "section", "ul", "ol") and slot.is_menu:
+        if slot.is_furniture or tag in (*_BOXES, "ul", "ol") and slot.is_menu:
             return True
+        if tag not in _BOXES or any(_are_twins(slot, part) for part in self._spine):
+            return False
         titles = [child for child in slot.children[:1] if child.label.tag in HEADINGS]
-        is_box = tag in ("div", "section") and not any(_are_twins(slot, s) for s in self._spine)
-        return is_box and any(map(self._is_constant, titles))
+        inner = [child for child in slot.children if child.label.tag not in HEADINGS]
+        are_entries = [c.label.tag in _BOXES and c.children and c.is_entry for c in inner]
+        is_list = bool(inner) and all(are_entries)
+        return tag == "article" or is_list or any(map(self._is_constant, titles))
 
     def _headlines(self, template: Slot) -> list[Slot]:
         titles = (slot for slot in template.subtree() if slot.label.tag == "h1")
@@ -280,7 +308,7 @@ def _are_twins(slot: Slot, other: Slot) -> bool:
     """Whether two siblings are parts of the same kind. Plain boxes must both be paragraphs."""
     if slot is other or slot.parent is not other.parent or slot.label.tag in TABLE_PARTS:
         return False
-    if slot.label.kind or slot.label.tag == "section":
+    if slot.label.kind or slot.label.tag in ("section", "article"):
         return _shape(slot.label) == _shape(other.label)
     return slot.label == other.label and not slot.children and not other.children
 

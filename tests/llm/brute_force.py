@@ -1,4 +1,4 @@
-"""What the corpus operators compute, stated in the plainest Python and sharing no code with them."""
+"""What the corpus operators compute, in the plainest Python and sharing no code with them."""
 
 import re
 from collections import Counter, defaultdict

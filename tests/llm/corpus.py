@@ -28,7 +28,9 @@ CLASHING_COLUMNS = [
     *("spans", "verdict", "host", "bucket", "log_weight", "n_rows", "n_groups"),
 ]
 
-quickly = settings(max_examples=300, deadline=None, database=None, suppress_health_check=HealthCheck)
+quickly = settings(
+    max_examples=300, deadline=None, database=None, suppress_health_check=HealthCheck
+)
 
 
 def texts_from(*pieces, max_pieces=40):

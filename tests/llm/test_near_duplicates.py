@@ -123,5 +123,6 @@ def test_components_of_chains_hubs_and_tangles(spark):
     links = [*zip(shuffled, shuffled[1:]), *[(n, n + 1) for n in range(200, 400)]]
     links += [(n, 999) for n in range(500, 700)] + [(5, 5), (998, 998)]
     links += [(rng.randrange(1000, 1400), rng.randrange(1000, 1400)) for _ in range(250)]
-    expected = [(node, root) for node, root in brute_force.components(links).items() if node != root]
+    roots = brute_force.components(links)
+    expected = [(node, root) for node, root in roots.items() if node != root]
     assert_same_rows(connected_components(frame(spark, "a bigint, b bigint", links)), expected)

@@ -11,9 +11,8 @@ from tests.llm.corpus import document_rows, documents, odd_rows, quickly, with_c
 from tests.support.frames import assert_same_rows, dicts, frame, stored_rows
 
 SHAPE = BatchShape(max_length=50, n_buckets=4, token_budget=120)
-histograms = strategies.dictionaries(
-    strategies.integers(1, 40), strategies.sampled_from([1, 1, 2, 7, 10**12]), min_size=1, max_size=11
-)
+counts = strategies.sampled_from([1, 1, 2, 7, 10**12])
+histograms = strategies.dictionaries(strategies.integers(1, 40), counts, min_size=1, max_size=11)
 
 
 def assert_sound(plan, lengths, shape):

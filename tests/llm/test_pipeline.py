@@ -20,7 +20,7 @@ def write_tables(folder, like, **rows_by_table):
 def test_each_stage_removes_its_own_cases_although_executors_are_lost(
     spark, medium_tables, byte_bpe, tmp_path, monkeypatch
 ):
-    tables = {name: stored_rows(medium_tables, name) for name in ("documents", "labels", "benchmark")}
+    tables = {n: stored_rows(medium_tables, n) for n in ("documents", "labels", "benchmark")}
     docs, items = tables["documents"], [tuple(row.values()) for row in tables["benchmark"]]
     quality = {row["doc_id"]: row["quality"] for row in tables["labels"]}
     good = [row for row in docs if quality.get(row["doc_id"]) and len(row["text"]) > 2000]
@@ -52,8 +52,8 @@ def test_each_stage_removes_its_own_cases_although_executors_are_lost(
     for n, (remover, _) in enumerate(planted):
         assert next(name for name in ids if 10**6 + n not in ids[name]) == remover
 
-    judged = [(quality[i], i in ids["quality_classifier"]) for i in quality.keys() & ids["quality_rules"]]
-    assert sum(label == kept for label, kept in judged) > 0.97 * len(judged)
+    judged = quality.keys() & ids["quality_rules"]
+    assert sum(quality[i] == (i in ids["quality_classifier"]) for i in judged) > 0.97 * len(judged)
     selected = [(row["doc_id"], row["text"]) for row in outputs["quality_classifier"]]
     assert ids["near_dedup"] == {row[2] for row in brute_force.near_duplicates(selected, 5)}
     distinct = outputs["near_dedup"]

@@ -16,9 +16,9 @@ from tests.support.frames import assert_same_rows, dicts, stored_rows
 # Appended to a serialised SentencePiece model, this field sets its type to unigram.
 AS_UNIGRAM = b"\x12\x02\x18\x01"
 
-tied_vocabularies = strategies.dictionaries(
-    strategies.text("abé", min_size=1, max_size=4), strategies.integers(-4, -1).map(float), min_size=1
-)
+short_pieces = strategies.text("abé", min_size=1, max_size=4)
+few_scores = strategies.integers(-4, -1).map(float)
+tied_vocabularies = strategies.dictionaries(short_pieces, few_scores, min_size=1)
 
 
 @pytest.fixture(scope="module")

@@ -26,7 +26,7 @@ def examples(seed, n):
 
 def test_hosts_paths_and_the_longest_rule(spark):
     cases = [
-        ("https://WWW.Example.COM/en/a?b/c", "www.example.com", "/en/a", "www.example.com/en/", "allow"),
+        ("x://WWW.Example.COM/en/a?b/", "www.example.com", "/en/a", "www.example.com/en/", "allow"),
         ("https://m.example.com/en/#/fr/", "m.example.com", "/en/", "example.com/en/", "block"),
         ("https://example.com/EN/", "example.com", "/EN/", "com/", "allow"),
         ("https://notexample.com/en/", "notexample.com", "/en/", "com/", "allow"),
@@ -69,7 +69,8 @@ def test_mined_rules_decide_as_all_counted_combinations_would(spark):
     found = {row["url"]: row for row in dicts(judged)}
     for url, _, tokens, is_bad in test:
         confidence, *_, best = min(strong[subset] for subset in subsets(tokens) if subset in strong)
-        assert (found[url]["mined_rule"], found[url]["confidence"]) == (" & ".join(best), -confidence)
+        assert found[url]["mined_rule"] == " & ".join(best)
+        assert found[url]["confidence"] == -confidence
         assert (found[url]["verdict"] == "block") == is_bad
     assert len(rules) < len(strong)
     assert not [node for node in ("Python", "Join", "from_json") if node in executed_plan(judged)]
@@ -96,6 +97,7 @@ def test_empty_and_tiny_tables_give_no_rules(spark):
 def test_pages_take_the_labels_of_the_documents_that_they_show(spark):
     endings = ["1.html", "2/?page=1", "3#top", "4", "9" * 30, "about"]
     pages = frame(spark, "url string", [(f"http://a.test/en/{end}",) for end in endings])
-    labels = frame(spark, "doc_id bigint, quality int, toxic int", [(1, 1, 0), (2, 0, 0), (3, 1, 1)])
+    judged = [(1, 1, 0), (2, 0, 0), (3, 1, 1)]
+    labels = frame(spark, "doc_id bigint, quality int, toxic int", judged)
     found = label_urls(pages, labels).select("doc_id", "blocked")
     assert_same_rows(found, [(1, False), (2, True), (3, True)])
