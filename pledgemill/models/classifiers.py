@@ -2,11 +2,12 @@
 
 import math
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import Bucketizer, OneHotEncoder, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pledgemill.errors import TrainingDataError
@@ -22,50 +23,64 @@ from pledgemill.models.features import (
 )
 from pledgemill.models.splits import SEED
 from pledgemill.models.success_model import CLASS_PROBABILITIES, SuccessModel
-from pledgemill.operators.ranking import quantile_edges
+from pledgemill.operators.joins import Lookup
 from pledgemill.sources.scratch import checkpoint
 
 MAX_ITERATIONS = 1000
 TOLERANCE = 1e-12
 MIN_FOREST_TASKS = 8
-ROWS_PER_FOREST_TASK = 20_000
+ROWS_PER_FOREST_TASK = 200_000
 
 _MLLIB_COLUMNS = {
     "featuresCol": "_vector",
     "labelCol": "target",
-    "weightCol": "_weight",
     "rawPredictionCol": "_margins",
     "probabilityCol": CLASS_PROBABILITIES,
     "predictionCol": "_class",
 }
+# Without this, MLlib makes a pass of its own to find out how many classes there are.
+_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The size of the forest. Shares are of all training campaigns; see `fit_forest` on bundles."""
+    """The size of the forest. No setting depends on the size of the table."""
 
     trees: int = 100
     max_depth: int = 12
-    max_bins: int = 64
-    min_leaf_rows: int = 10
-    min_leaf_share: float = 0.0005
-    max_bundle_share: float = 0.0001
+    max_bins: int = 128
+    min_leaf_rows: int = 1
     seed: int = SEED
 
-    def leaf_share(self, n_rows: int) -> float:
-        """The least share of the campaigns in a leaf. A tiny table may still be split in two."""
-        return min(max(self.min_leaf_rows / n_rows, self.min_leaf_share), 0.25)
-
 
 DEFAULT_FOREST = ForestSettings()
 
 
+class Outcomes(NamedTuple):
+    """How many of the training campaigns failed, and how many succeeded."""
+
+    failures: int
+    successes: int
+
+
+def count_outcomes(train: DataFrame, weight: Column | int = 1) -> Outcomes:
+    """Count the failures and successes among the training rows, and insist on some of each."""
+    totals = [F.sum(F.when(F.col("target") == target, weight)) for target in (0, 1)]
+    failures, successes = (total or 0 for total in train.agg(*totals).first())
+    if not failures or not successes:
+        raise TrainingDataError(
+            f"Training needs both outcomes, but has {successes} successes and {failures} failures."
+        )
+    return Outcomes(failures, successes)
+
+
 def fit_logistic(
     train: DataFrame,
     features: Features = HINDSIGHT_FEATURES,
-    codes: DataFrame | None = None,
+    codes: Lookup | None = None,
     balanced: bool = False,
     one_hot: bool = False,
+    outcomes: Outcomes | None = None,
 ) -> SuccessModel:
     """Minimise the summed log loss plus half the summed squared weights, on standardised features.
 
@@ -74,29 +89,34 @@ def fit_logistic(
 
     Goals are mostly even sums and backers are counts, so many rows are alike. They are merged
     into one weighted row first, which leaves the loss unchanged and shortens every iteration.
+    That is the only pass over `train`. `outcomes` are counted unless they are given.
     """
-    merged = checkpoint(_merge_equal_rows(train, features.columns))
-    failures, successes = _require_both_outcomes(merged)
+    weight = F.col("_weight")
+    alike = train.groupBy(*features.columns, "target")
+    merged = checkpoint(alike.agg(F.count("*").alias("_weight")))
+    failures, successes = outcomes or count_outcomes(merged, weight)
     n_rows = failures + successes
     codes = _codes_for(merged, features, codes)
+    merged = label_encode(merged, codes)
 
     one_hot = one_hot and codes is not None
     if one_hot:
-        scaling = Scaling.fit(train, features.numeric)
+        scaling = Scaling.fit_weighted(merged, features.numeric, weight)
         # The slot for unknown codes comes last and is dropped, which leaves all indicators 0.
         indicators = OneHotEncoder(inputCol=input_column(CODE), outputCol="_indicators")
         encoders = [indicators.setHandleInvalid("keep")]
     else:
-        scaling, encoders = Scaling.fit(label_encode(train, codes), features.encoded_columns), []
+        scaling, encoders = Scaling.fit_weighted(merged, features.encoded_columns, weight), []
     inputs = [*map(input_column, scaling.means), *[encoder.getOutputCol() for encoder in encoders]]
 
-    rows = with_inputs(label_encode(merged, codes), features, scaling)
+    rows = with_inputs(merged, features, scaling)
     if balanced:
         class_size = F.when(F.col("target") == 1, successes).otherwise(failures)
-        rows = rows.withColumn("_weight", F.col("_weight") * (n_rows / 2 / class_size))
+        rows = rows.withColumn("_weight", weight * (n_rows / 2 / class_size))
     # MLlib averages the loss, so a penalty of 1 / n on the mean is a penalty of 1 on the sum.
     classifier = LogisticRegression(
         **_MLLIB_COLUMNS,
+        weightCol="_weight",
         regParam=1 / n_rows,
         standardization=False,
         maxIter=MAX_ITERATIONS,
@@ -110,87 +130,41 @@ def fit_logistic(
 def fit_forest(
     train: DataFrame,
     features: Features = HINDSIGHT_FEATURES,
-    codes: DataFrame | None = None,
+    codes: Lookup | None = None,
     settings: ForestSettings = DEFAULT_FOREST,
+    outcomes: Outcomes | None = None,
 ) -> SuccessModel:
-    """Grow Gini trees on bootstrap samples of the unscaled features.
+    """Grow Gini trees on bootstrap samples of all the rows, with their features unscaled.
 
-    MLlib's trees split a number only at the edges of its `max_bins` quantile bins, so they cannot
-    tell campaigns of the same bins apart. Such campaigns are put in weighted bundles, and the
-    bootstrap draws bundles. Every campaign counts, yet the many passes of tree growing run over a
-    table whose size depends on the bins rather than on the campaigns.
-
-    The bins are exact and the bundles are dealt to tasks by their values, so the same rows and
-    seed give the same forest on any cluster.
+    MLlib draws the bootstrap task by task. Rows are dealt to tasks, and ordered there, by their id
+    and values, so the same rows and seed give the same forest on any cluster and after any retry.
+    `outcomes` are counted unless they are given.
     """
-    merged = checkpoint(_merge_equal_rows(train, features.columns))
-    n_rows = sum(_require_both_outcomes(merged))
-    codes = _codes_for(merged, features, codes)
-
-    edges = quantile_edges(merged, features.numeric, settings.max_bins, weight="_weight")
-    binners = [
-        Bucketizer(
-            splits=[-math.inf, *starts, math.inf],
-            inputCol=input_column(name),
-            outputCol=f"_bin_{name}",
-        )
-        for name, starts in edges.items()
-    ]
-    inputs = [binner.getOutputCol() for binner in binners]
-    if codes is not None:
-        inputs.append(input_column(CODE))
-    rows = with_inputs(label_encode(merged, codes), features, Scaling())
-    # Bucketizer's metadata would make the trees take bins for categories without an order.
-    bins = [F.col(name).cast("int").alias(name, metadata={}) for name in inputs]
-    binned = PipelineModel(binners).transform(rows).groupBy(*bins, "target")
-    cells = checkpoint(binned.agg(F.sum("_weight").alias("_weight")))
-    bundles = _bundle(cells, math.ceil(n_rows * settings.max_bundle_share))
+    n_rows = sum(outcomes or count_outcomes(train))
+    codes = _codes_for(train, features, codes)
+    inputs = [input_column(name) for name in features.encoded_columns]
+    identity = [*{"id"}.intersection(train.columns), *inputs, "target"]
+    tasks = max(MIN_FOREST_TASKS, math.ceil(n_rows / ROWS_PER_FOREST_TASK))
+    rows = with_inputs(label_encode(train, codes), features, Scaling()).select(*identity)
+    dealt = rows.repartition(tasks, *identity).sortWithinPartitions(*identity)
 
     classifier = RandomForestClassifier(
         **_MLLIB_COLUMNS,
         numTrees=settings.trees,
         maxDepth=settings.max_depth,
         maxBins=settings.max_bins,
-        minWeightFractionPerNode=settings.leaf_share(n_rows),
+        minInstancesPerNode=settings.min_leaf_rows,
         impurity="gini",
         bootstrap=True,
         cacheNodeIds=True,
         seed=settings.seed,
     )
     assembler = VectorAssembler(inputCols=inputs, outputCol="_vector")
-    forest = classifier.fit(assembler.transform(bundles))
-    return SuccessModel(features, codes, Scaling(), PipelineModel([*binners, assembler, forest]))
-
-
-def _merge_equal_rows(train: DataFrame, columns: list[str]) -> DataFrame:
-    return train.groupBy(*columns, "target").agg(F.count("*").alias("_weight"))
-
-
-def _bundle(cells: DataFrame, limit: int) -> DataFrame:
-    """Break heavy rows into bundles of at most `limit`, so that no tree misses one altogether."""
-    keys = [name for name in cells.columns if name != "_weight"] + ["_taken"]
-    taken = F.explode(F.sequence(F.lit(0), F.col("_weight") - 1, F.lit(limit)))
-    tasks = max(MIN_FOREST_TASKS, math.ceil(cells.count() / ROWS_PER_FOREST_TASK))
-    return (
-        cells.withColumn("_taken", taken)
-        .withColumn("_weight", F.least(F.col("_weight") - F.col("_taken"), F.lit(limit)))
-        .repartition(tasks, *keys)
-        .sortWithinPartitions(*keys)
-    )
-
-
-def _require_both_outcomes(merged: DataFrame) -> tuple[int, int]:
-    """Count the failures and successes among the training rows, and insist on some of each."""
-    totals = [F.sum(F.when(F.col("target") == target, F.col("_weight"))) for target in (0, 1)]
-    failures, successes = (total or 0 for total in merged.agg(*totals).first())
-    if not failures or not successes:
-        raise TrainingDataError(
-            f"Training needs both outcomes, but has {successes} successes and {failures} failures."
-        )
-    return failures, successes
+    forest = classifier.fit(assembler.transform(dealt).withMetadata("target", _TWO_CLASSES))
+    return SuccessModel(features, codes, Scaling(), PipelineModel([assembler, forest]))
 
 
-def _codes_for(train: DataFrame, features: Features, codes: DataFrame | None) -> DataFrame | None:
+def _codes_for(train: DataFrame, features: Features, codes: Lookup | None) -> Lookup | None:
     if features.category is None:
         return None
     return category_codes(train, features.category) if codes is None else codes

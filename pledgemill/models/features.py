@@ -8,16 +8,13 @@ from pyspark.sql import functions as F
 
 from pledgemill.errors import TrainingDataError
 from pledgemill.functions.measures import succeeded
-from pledgemill.functions.times import epoch_seconds
-from pledgemill.operators.joins import lookup_join
+from pledgemill.functions.times import UNKNOWN_LAUNCH_DAY, epoch_seconds
+from pledgemill.operators.joins import Lookup
 from pledgemill.operators.ranking import with_row_numbers
 from pledgemill.sources.scratch import checkpoint
 
 CODE = "category_code"
 
-# Campaigns run for three months at most. Longer ones have a placeholder for their launch.
-MAX_PLAUSIBLE_DAYS = 92
-
 
 @dataclass(frozen=True)
 class Features:
@@ -49,7 +46,9 @@ class Features:
 # The number of backers is known only once a campaign is over, so models on these features explain
 # outcomes in hindsight. A forecast needs PRELAUNCH_FEATURES.
 HINDSIGHT_FEATURES = Features(("usd_goal_real", "backers"), "main_category")
-PRELAUNCH_FEATURES = Features(("log_goal", "planned_days"), "main_category")
+PRELAUNCH_FEATURES = Features(
+    ("log_goal", "log_days", "launch_unknown", "ends_first"), "main_category"
+)
 
 
 def with_target(campaigns: DataFrame) -> DataFrame:
@@ -58,14 +57,20 @@ def with_target(campaigns: DataFrame) -> DataFrame:
 
 
 def with_prelaunch_features(campaigns: DataFrame) -> DataFrame:
-    """Add the goal's logarithm and the planned length in days, held within plausible limits."""
-    seconds = epoch_seconds(F.col("deadline")) - epoch_seconds(F.col("launched"))
+    """Add signed logarithms of the goal and of the planned days, and two flags for odd dates.
+
+    The flags take up what a placeholder launch or a deadline before the launch says, so that such
+    lengths do not bend what is learnt about real ones.
+    """
+    launched = F.col("launched")
+    seconds = epoch_seconds(F.col("deadline")) - epoch_seconds(launched)
     days, goal = seconds.cast("double") / (24 * 60 * 60), F.col("usd_goal_real")
-    plausible_days = F.least(F.greatest(days, F.lit(0)), F.lit(MAX_PLAUSIBLE_DAYS))
     return campaigns.withColumns(
         {
-            "log_goal": F.log1p(F.when(goal < 0, 0).otherwise(goal)),
-            "planned_days": F.when(days.isNotNull(), plausible_days),
+            "log_goal": F.signum(goal) * F.log1p(F.abs(goal)),
+            "log_days": F.signum(days) * F.log1p(F.abs(days)),
+            "launch_unknown": (launched.cast("date") == F.lit(UNKNOWN_LAUNCH_DAY)).cast("double"),
+            "ends_first": (days < 0).cast("double"),
         }
     )
 
@@ -76,18 +81,16 @@ def labelled_rows(campaigns: DataFrame, features: Features = HINDSIGHT_FEATURES)
     return with_target(complete).select("id", *features.columns, "target")
 
 
-def category_codes(rows: DataFrame, category: str) -> DataFrame:
+def category_codes(rows: DataFrame, category: str) -> Lookup:
     """Number the distinct values of a column from 0, in code-point order."""
     labels = rows.select(category).dropna().distinct()
     numbered = with_row_numbers(labels, [category], CODE)
-    return checkpoint(numbered.withColumn(CODE, F.col(CODE).cast("int")))
+    return Lookup(checkpoint(numbered.withColumn(CODE, F.col(CODE).cast("int"))), [category])
 
 
-def label_encode(rows: DataFrame, codes: DataFrame | None) -> DataFrame:
-    """Add `category_code` from a table of `category_codes`, if any. Unknown categories get null."""
-    if codes is None:
-        return rows
-    return lookup_join(rows, codes, [name for name in codes.columns if name != CODE])
+def label_encode(rows: DataFrame, codes: Lookup | None) -> DataFrame:
+    """Add `category_code` from the `category_codes`, if any. Unknown categories get null."""
+    return rows if codes is None else codes.join(rows)
 
 
 @dataclass(frozen=True)
@@ -111,6 +114,22 @@ class Scaling:
             {name: deviation or 1.0 for name, deviation in zip(columns, deviations)},
         )
 
+    @classmethod
+    def fit_weighted(cls, merged: DataFrame, columns: Sequence[str], weight: Column) -> "Scaling":
+        """Like `fit`, from rows that each stand for `weight` equal training rows."""
+        if not columns:
+            return cls()
+
+        def mean(value: Column) -> Column:
+            # A sum of equal values can round, which would give a constant column a deviation.
+            average = F.sum(value * weight.cast("double")) / F.sum(weight)
+            return F.when(F.min(value) < F.max(value), average).otherwise(F.min(value))
+
+        means = dict(zip(columns, merged.agg(*[mean(F.col(name)) for name in columns]).first()))
+        spreads = [F.sqrt(mean((F.col(name) - means[name]) ** 2)) for name in columns]
+        deviations = zip(columns, merged.agg(*spreads).first())
+        return cls(means, {name: deviation or 1.0 for name, deviation in deviations})
+
     def standardised(self, name: str) -> Column:
         """A column in deviations from its mean."""
         return (F.col(name) - self.means[name]) / self.scales[name]

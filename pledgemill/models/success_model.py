@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from pledgemill.errors import MissingInputError
 from pledgemill.models.features import CODE, Features, Scaling, label_encode, with_inputs
-from pledgemill.models.splits import held_out_rows, train_rows
-from pledgemill.operators.reshaping import constant_table, stack
+from pledgemill.operators.joins import Lookup
+from pledgemill.operators.reshaping import constant_table
 from pledgemill.sources import storage
 from pledgemill.sources.scratch import unique_name
 
@@ -26,7 +26,7 @@ class SuccessModel:
     """A fitted classifier with all that it needs to score campaigns: category codes and scaling."""
 
     features: Features
-    codes: DataFrame | None
+    codes: Lookup | None
     scaling: Scaling
     stages: PipelineModel
 
@@ -53,8 +53,9 @@ class SuccessModel:
 
     def score_held_out(self, split: DataFrame) -> DataFrame:
         """Every row's id, target and split, with a probability and prediction for the test rows."""
-        both = stack([train_rows(split), self.score(held_out_rows(split))])
-        return both.select("id", "target", "split", "probability", "prediction")
+        is_test = F.col("split") == "test"
+        scores = [F.when(is_test, F.col(c)).alias(c) for c in ("probability", "prediction")]
+        return self.score(split).select("id", "target", "split", *scores)
 
     def coefficients(self, spark: SparkSession) -> DataFrame:
         """A logistic model's intercept and weights, with each feature's mean and scale."""
@@ -88,7 +89,7 @@ class SuccessModel:
         saved = storage.child(folder, version)
         self.stages.save(storage.child(saved, "classifier"))
         if self.codes is not None:
-            self.codes.write.parquet(storage.child(saved, "category_codes"))
+            self.codes.table.write.parquet(storage.child(saved, "category_codes"))
         inputs = {**asdict(self.features), "scaling": asdict(self.scaling)}
         storage.write_json(spark, storage.child(saved, "inputs.json"), inputs)
         storage.touch(spark, storage.child(folder, _COMPLETE_VERSIONS, version))
@@ -103,7 +104,8 @@ class SuccessModel:
         inputs = storage.read_json(spark, storage.child(saved, "inputs.json"))
         features, codes = Features(tuple(inputs["numeric"]), inputs["category"]), None
         if features.category:
-            codes = spark.read.parquet(storage.child(saved, "category_codes"))
+            table = spark.read.parquet(storage.child(saved, "category_codes"))
+            codes = Lookup(table, [features.category])
         stages = PipelineModel.load(storage.child(saved, "classifier"))
         return cls(features, codes, Scaling(**inputs["scaling"]), stages)
 

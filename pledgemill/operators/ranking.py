@@ -128,24 +128,6 @@ def exact_quantiles(
     )
 
 
-def quantile_edges(
-    df: DataFrame, columns: Sequence[str], bins: int, weight: str
-) -> dict[str, list[float]]:
-    """Where each of at most `bins` equally heavy bins of a column starts. Ties share a bin."""
-    edges = {name: [] for name in columns}
-    if columns:
-        numbers = df.withColumns({name: F.col(name).cast("double") for name in columns})
-        values = column_values(numbers, columns, by=[weight])
-        starts = (
-            running_totals(values, ["column_name"], "value", {"n": F.sum(weight)})
-            .groupBy("column_name", F.expr(f"{bins} * n_below DIV n_total"))
-            .agg(F.min("value"))
-        )
-        for name, _, start in sorted(starts.collect()):
-            edges[name].append(start)
-    return edges
-
-
 def with_row_numbers(df: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
     """Number the rows from 0 in an order over any types, using a parallel range sort."""
     ordered = checkpoint(

@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pledgemill.models.classifiers import DEFAULT_FOREST, ForestSettings, fit_forest, fit_logistic
+from pledgemill.models.classifiers import (
+    DEFAULT_FOREST,
+    ForestSettings,
+    count_outcomes,
+    fit_forest,
+    fit_logistic,
+)
 from pledgemill.models.evaluation import CONFUSION, evaluate
 from pledgemill.models.features import (
     HINDSIGHT_FEATURES,
@@ -24,6 +30,8 @@ from pledgemill.sources.scratch import checkpoint
 BASELINE = "logistic_regression"
 FOREST = "random_forest"
 
+FEATURE_IMPORTANCE = "feature_importance.csv"
+
 
 def run_model_comparison(
     campaigns: DataFrame, report: str, forest: ForestSettings = DEFAULT_FOREST
@@ -43,7 +51,7 @@ def run_model_comparison(
         )
     )
     importances = models[FOREST].feature_importances(campaigns.sparkSession)
-    write_csv(importances, report, "feature_importance.csv")
+    write_csv(importances, report, FEATURE_IMPORTANCE)
     write_csv(comparison, report, "model_comparison.csv")
     return comparison
 
@@ -94,12 +102,12 @@ def _train_and_test(
 ) -> tuple[dict[str, SuccessModel], DataFrame]:
     """Categories are numbered over both sets. All else is learnt from the training rows only."""
     codes = category_codes(stack([train, test]), features.category) if features.category else None
-    baseline, trees, n_train = side_by_side(
+    outcomes = count_outcomes(train)
+    baseline, trees = side_by_side(
         train.sparkSession,
         [
-            lambda: fit_logistic(train, features, codes),
-            lambda: fit_forest(train, features, codes, forest),
-            train.count,
+            lambda: fit_logistic(train, features, codes, outcomes=outcomes),
+            lambda: fit_forest(train, features, codes, forest, outcomes),
         ],
     )
     models = {BASELINE: baseline, FOREST: trees}
@@ -107,5 +115,5 @@ def _train_and_test(
         model.score(test).select(F.lit(name).alias("model"), "target", "prediction", "probability")
         for name, model in models.items()
     )
-    sizes = {"n_train": F.lit(n_train).cast("bigint"), "n_test": F.col("n")}
+    sizes = {"n_train": F.lit(sum(outcomes)).cast("bigint"), "n_test": F.col("n")}
     return models, evaluate(checkpoint(scores)).withColumns(sizes)

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from datetime import datetime, timedelta
 
 import numpy as np
 import pandas as pd
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from pledgemill.errors import MissingInputError, TrainingDataError
 from pledgemill.models import splits
 from pledgemill.models.classifiers import ForestSettings, fit_forest, fit_logistic
-from pledgemill.models.features import Features, Scaling, labelled_rows
+from pledgemill.models.features import Features, Scaling, labelled_rows, with_prelaunch_features
 from pledgemill.models.success_model import SuccessModel
 from pledgemill.operators.snapshots import clean_export
 from pledgemill.plans.predict import run_model_comparison
@@ -164,6 +165,15 @@ class TestLogistic:
         assert area_under_curve(test["won"], test["probability"]) >= 0.6
         assert abs(test["probability"].mean() - test["won"].mean()) <= 0.07
 
+    def test_no_two_durations_become_the_same_feature(self, spark):
+        start, placeholder = datetime(2015, 3, 1), datetime(1970, 1, 1)
+        rows = [(start, start + timedelta(days), 1.0) for days in (-9, -1, 0, 100, 400)]
+        columns = "launched timestamp_ntz, deadline timestamp_ntz, usd_goal_real double"
+        campaigns = frame(spark, columns, [*rows, (placeholder, start, 1.0)])
+        found = with_prelaunch_features(campaigns).toPandas()
+        assert (np.diff(found["log_days"]) > 0).all()
+        assert list(found["launch_unknown"]) == [0, 0, 0, 0, 0, 1]
+
     def test_the_forecast_ignores_what_is_known_only_later(self, spark, awkward_tables, tmp_path):
         hidden = {"backers": None, "pledged": None, "usd_pledged_real": 0.0}
         rows = [row | hidden for row in stored_rows(awkward_tables, "campaigns")]
@@ -198,6 +208,27 @@ class TestForest:
         scores = model.score(rows.select("v").distinct()).select("v", "probability")
         assert_same_rows(scores, [(0.0, 0.95), (1.0, 0.05), (2.0, 0.95), (3.0, 0.05)], 0.01)
 
+    @pytest.mark.parametrize("n_rows", [10_000, 1_000_000])
+    def test_a_small_category_stands_out_of_a_table_of_any_size(self, spark, n_rows):
+        rows = spark.range(n_rows).selectExpr(
+            "id",
+            "double(1000 * (1 + id % 7)) AS usd_goal_real",
+            "double(id % 11) AS backers",
+            "if(id < 300, 'c2 niche', concat('c', id % 5)) AS main_category",
+            "int(id < 300 OR pmod(xxhash64(id), 10) = 0) AS target",
+        )
+        model = fit_forest(rows, settings=ForestSettings(trees=16))
+        niche = model.score(rows.where("id < 300"))
+        assert niche.agg(F.avg("probability")).first()[0] > 0.9
+
+    def test_a_rare_value_is_told_from_the_frequent_one_beside_it(self, spark):
+        rows = spark.range(8000).selectExpr(
+            "id", "if(id < 100, 0D, 500D) AS v", "int(id < 100 OR id % 10 = 0) AS target"
+        )
+        model = fit_forest(rows, Features(("v",)), settings=SMALL_FOREST)
+        scores = model.score(rows.select("v").distinct()).select("v", "probability")
+        assert_same_rows(scores, [(0.0, 1.0), (500.0, 0.1)], 0.01)
+
     def test_the_layout_of_the_rows_does_not_change_the_forest(self, spark, awkward_tables):
         rows = labelled_rows(read_campaigns(spark, awkward_tables))
         first = fit_forest(rows, settings=SMALL_FOREST)
