@@ -21,11 +21,12 @@ from pledgemill.plans.clean import CleaningSettings, run_cleaning
 from pledgemill.plans.explore import run_exploration
 from pledgemill.plans.sql_report import run_sql_report
 from pledgemill.plans.store import DEFAULT_TABLE, publish_campaigns, store_campaigns
+from pledgemill.plans.study import run_study
 from pledgemill.plans.upsert import CampaignStore
 from pledgemill.plans.workflow import run_workflow
 from pledgemill.session import build_session
-from pledgemill.sources import catalog
-from pledgemill.sources.cleaned_csv import read_cleaned_csv
+from pledgemill.sources import catalog, storage
+from pledgemill.sources.cleaned_csv import open_cleaned_csv, write_csv
 from pledgemill.sources.exports import read_exports, validate_files
 from pledgemill.sources.landing import DEFAULT_NAMING, ExportNaming, open_landing
 from pledgemill.sources.warehouse import WarehouseTable
@@ -41,11 +42,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("pledgemill").setLevel(logging.INFO)
     try:
         result = args.command(build_session(args.master, dict(args.conf)), args)
+        if getattr(args, "save_as", None):
+            _save(result, args.save_as)
+        elif result is not None:
+            result.show(args.rows, truncate=False)
     except (PledgemillError, AnalysisException) as error:
         print(f"error: {str(error).strip()}", file=sys.stderr)
         return 1
-    if result is not None:
-        result.show(args.rows, truncate=60)
     return 0
 
 
@@ -94,18 +97,21 @@ def explore(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def compare_models(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train the baseline and the forest on a cleaned CSV and compare them."""
-    return predict.run_model_comparison(read_cleaned_csv(spark, args.csv), args.output)
+    with open_cleaned_csv(spark, args.csv) as campaigns:
+        return predict.run_model_comparison(campaigns, args.output)
 
 
 def train(spark: SparkSession, args: Namespace) -> None:
     """Train the forest on a cleaned CSV and save it."""
-    predict.train_and_save_forest(read_cleaned_csv(spark, args.csv), args.model)
+    with open_cleaned_csv(spark, args.csv) as campaigns:
+        predict.train_and_save_forest(campaigns, args.model)
 
 
 def score(spark: SparkSession, args: Namespace) -> DataFrame:
     """Score the campaigns of a cleaned CSV with a saved model."""
-    delivery, folder = read_cleaned_csv(spark, args.csv), _table_folder(spark, args)
-    return predict.score_delivery(delivery, args.model, args.scores, folder=folder)
+    folder = _table_folder(spark, args)
+    with open_cleaned_csv(spark, args.csv) as delivery:
+        return predict.score_delivery(delivery, args.model, args.scores, folder=folder)
 
 
 def run(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -115,6 +121,11 @@ def run(spark: SparkSession, args: Namespace) -> DataFrame:
     )
 
 
+def study(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Clean, store, explore and model in one go, and write a report of the results."""
+    return run_study(spark, args.landing, args.output, args.table, _cleaning(args))
+
+
 def watch(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load the export files that have landed since the last time, and show the ledger."""
     job = ExportLoader(spark, args.output, args.landing, _naming(args))
@@ -150,6 +161,18 @@ def _find_query(name: str, prefix: str = "") -> Callable[..., DataFrame]:
     return known[name]
 
 
+def _save(result: DataFrame, location: str) -> None:
+    """Write every row to a new location: as CSV if its name says so, else as Parquet."""
+    spark = result.sparkSession
+    if storage.exists(spark, location):
+        raise SettingsError(f"{location} exists. Name a new location for the result.")
+    folder, _, name = storage.qualified(spark, location).rpartition("/")
+    if name.lower().endswith(".csv"):
+        write_csv(result, folder, name)
+    else:
+        result.write.parquet(location)
+
+
 def _pair(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:
@@ -183,6 +206,11 @@ _ARGUMENTS = {
     "--store": {"help": "take the table from this folder of upserted campaigns"},
     "--load-id": {"help": "publish at most once under this name"},
     "--every": {"help": "keep watching at this interval, such as '1 minute'"},
+    "--output": {
+        "dest": "save_as",
+        "metavar": "LOCATION",
+        "help": "write every row of the result there, as .csv or else as Parquet",
+    },
     "--param": {**_REPEATED, "type": _pair, "metavar": "NAME=VALUE", "help": "a SQL parameter"},
     "--export": {
         **_REPEATED,
@@ -200,11 +228,11 @@ _TABLE = ("--table", "--folder", "--namespace", "--store")
 _CLEANING = ("--export", "--country", "--currency", "--any-layout", "--keep-history")
 
 _COMMANDS = {
-    check_files: ("landing", "--export"),
+    check_files: ("landing", "--export", "--output"),
     clean: ("landing", "output", *_CLEANING),
     store: ("csv", "--table", "--folder"),
-    report: _TABLE,
-    sql: ("statement", "--param", *_TABLE),
+    report: ("--output", *_TABLE),
+    sql: ("statement", "--param", "--output", *_TABLE),
     publish: ("csv", "namespace", "--table", "--load-id", "--folder"),
     upsert: ("landing", "store", "--export", "--country", "--currency"),
     explore: ("csv", "output"),
@@ -212,9 +240,10 @@ _COMMANDS = {
     train: ("csv", "model"),
     score: ("csv", "model", "--scores", "--folder"),
     run: ("landing", "output", "namespace", "--table", "--folder", *_CLEANING),
+    study: ("landing", "output", "--table", *_CLEANING),
     watch: ("landing", "output", "--export", "--every"),
     stream: ("name", "tables", "output", "--every"),
-    query: ("name", "tables"),
+    query: ("name", "tables", "--output"),
 }
 
 

@@ -54,11 +54,14 @@ def run_cleaning(
 
     Beside the CSV go the snapshot comparison, the data dictionary and the list of files used.
     Nothing is written until every export has been read. Each output is replaced whole, so a rerun
-    leaves the same outputs whether or not the run before it finished.
+    leaves the same outputs whether or not the run before it finished. A run without any row in
+    scope refuses to replace the outputs of one that had some.
     """
     columns = None if settings.any_layout else COMMON_COLUMNS
     exports = read_exports(open_landing(spark, landing, settings.naming), columns)
     raw, scope = exports.rows, settings.scope
+    if documents.has_comparison(spark, output) and scope.filter(raw).isEmpty():
+        documents.refuse_stale_comparison(spark, output)
 
     csv, totals, files_used = side_by_side(
         spark,

@@ -4,6 +4,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pledgemill.errors import SettingsError
 from pledgemill.operators.scope import DEFAULT_SCOPE, Scope
 from pledgemill.sources import storage
 
@@ -55,11 +56,9 @@ def notes_document(
 def write_snapshot_comparison(
     spark: SparkSession, folder: str, by_year: dict[str, Any]
 ) -> str | None:
-    """Write the comparison of the exports and return its location.
-
-    An empty comparison is not written, except over that of an earlier run, which would mislead.
-    """
-    if not by_year and not storage.exists(spark, storage.child(folder, SNAPSHOT_COMPARISON)):
+    """Write the comparison of the exports and return its location. An empty one is not written."""
+    if not by_year:
+        refuse_stale_comparison(spark, folder)
         return None
     document = {
         "description": _COMPARISON_DESCRIPTION,
@@ -68,6 +67,20 @@ def write_snapshot_comparison(
     return _write(spark, folder, SNAPSHOT_COMPARISON, document)
 
 
+def has_comparison(spark: SparkSession, folder: str) -> bool:
+    """Whether an earlier run left its comparison in a folder."""
+    return storage.exists(spark, storage.child(folder, SNAPSHOT_COMPARISON))
+
+
+def refuse_stale_comparison(spark: SparkSession, folder: str) -> None:
+    """Stop a run without rows in scope if an earlier run's comparison would pass for its own."""
+    if has_comparison(spark, folder):
+        raise SettingsError(
+            f"No row is in scope, but {folder} holds the {SNAPSHOT_COMPARISON} of an earlier run. "
+            "Name another folder, or remove that file."
+        )
+
+
 def write_cleaning_notes(notes: DataFrame, folder: str, scope: Scope = DEFAULT_SCOPE) -> str:
     """Write the rows of `cleaning_notes` as a document of their own and return its location."""
     return _write(notes.sparkSession, folder, CLEANING_NOTES, notes_document(notes, scope))

@@ -1,5 +1,6 @@
 """The exploration job: summary statistics of the cleaned CSV, and the data behind its charts."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,11 +18,7 @@ from pledgemill.sources.scratch import checkpoint, stage
 CHARTED_COLUMNS = ("usd_goal_real", "backers")
 OUTCOME_COUNTS = "outcome_counts.csv"
 SUCCESS_BY_CATEGORY = "success_by_category.csv"
-
-_SECTIONS = (
-    *("overview.csv", "numeric_summary.csv", "time_summary.csv", "text_summary.csv"),
-    *("histograms.csv", OUTCOME_COUNTS, SUCCESS_BY_CATEGORY, "preview.csv"),
-)
+HISTOGRAMS = "histograms.csv"
 
 
 def run_exploration(spark: SparkSession, csv: str, report: str) -> DataFrame:
@@ -33,6 +30,24 @@ def run_exploration(spark: SparkSession, csv: str, report: str) -> DataFrame:
     """
     with open_cleaned_csv(spark, csv) as rows:
         campaigns = stage(rows, "exploration")
+
+    def save(name: str, section: DataFrame | None) -> None:
+        nothing = spark.range(0).toDF("not_available")
+        write_csv(nothing if section is None else section, report, name)
+
+    parts = [partial(part, campaigns, save) for part in (_save_statistics, _save_glimpses)]
+    return side_by_side(spark, parts)[0]
+
+
+def _save_glimpses(campaigns: DataFrame, save: Callable) -> None:
+    has_text, has_id = profiling.columns_of_type(campaigns, StringType), "id" in campaigns.columns
+    save("text_summary.csv", profiling.describe_categorical(campaigns) if has_text else None)
+    save("preview.csv", profiling.preview_rows(campaigns) if has_id else None)
+
+
+def _save_statistics(campaigns: DataFrame, save: Callable) -> DataFrame:
+    """Save the sections that share their figures, and return the overview."""
+    spark = campaigns.sparkSession
     numbers = profiling.columns_of_type(campaigns, NumericType)
     times = profiling.columns_of_type(campaigns, TimestampNTZType)
     figures, quantiles = side_by_side(
@@ -42,21 +57,25 @@ def run_exploration(spark: SparkSession, csv: str, report: str) -> DataFrame:
         "column_name", "dtype", "non_null", "missing", "missing_rank", "n_rows", "n_columns"
     )
 
-    sections = {"overview.csv": overview, **_charts(campaigns, quantiles)}
-    if numbers:
-        moments = figures.select(F.inline("numbers"))
-        sections["numeric_summary.csv"] = profiling.numeric_summary(moments, quantiles)
-    if times:
-        moments = figures.select(F.inline("times"))
-        sections["time_summary.csv"] = profiling.time_summary(moments, quantiles)
-    if profiling.columns_of_type(campaigns, StringType):
-        sections["text_summary.csv"] = profiling.describe_categorical(campaigns)
-    if "id" in campaigns.columns:
-        sections["preview.csv"] = profiling.preview_rows(campaigns)
-
-    nothing = spark.range(0).toDF("not_available")
-    saves = [partial(write_csv, sections.get(name, nothing), report, name) for name in _SECTIONS]
-    side_by_side(spark, saves)
+    def save_summary(name: str, kind: str, summarise: Callable | None) -> None:
+        save(name, summarise(figures.select(F.inline(kind)), quantiles) if summarise else None)
+
+    def save_charts() -> None:
+        charts = _charts(campaigns, quantiles)
+        names = (HISTOGRAMS, OUTCOME_COUNTS, SUCCESS_BY_CATEGORY)
+        side_by_side(spark, [partial(save, name, charts.get(name)) for name in names])
+
+    of_numbers = profiling.numeric_summary if numbers else None
+    of_times = profiling.time_summary if times else None
+    side_by_side(
+        spark,
+        [
+            save_charts,
+            partial(save, "overview.csv", overview),
+            partial(save_summary, "numeric_summary.csv", "numbers", of_numbers),
+            partial(save_summary, "time_summary.csv", "times", of_times),
+        ],
+    )
     return overview
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pledgemill.plans.clean import CleaningSettings, run_cleaning, run_quarantine
 from pledgemill.plans.explore import run_exploration
 from pledgemill.plans.store import publish_campaigns, store_campaigns
+from pledgemill.plans.study import run_study
 from pledgemill.plans.upsert import CampaignStore
 from pledgemill.plans.workflow import run_workflow
 from pledgemill.sources.catalog import scratch_namespace
@@ -78,6 +79,17 @@ def exports_to_category_ranking(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def exports_to_results_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Clean, store, explore and model the landed export files; return the report's figures."""
+    return run_study(
+        spark,
+        table_location(sf_dir, "export_files"),
+        scratch_folder(spark, "study"),
+        table=f"{scratch_namespace(spark)}.projects",
+        column_notes=read_table(spark, sf_dir, "column_notes"),
+    )
+
+
 def quarantine_rejected_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Set aside the raw rows that are out of scope; return each one's reason."""
     exports = read_export_tables(spark, sf_dir)

@@ -54,6 +54,20 @@ def test_upserted_campaigns_can_be_queried(run, tmp_path):
     assert "No campaigns" in run("report", table, "--store", tmp_path, status=1)
 
 
+def test_a_result_is_saved_whole_and_shown_uncut(spark, run, tmp_path):
+    landing = awkward.write_files(tmp_path / "in", {"campaigns-201801.csv": EXPORT})
+    run("upsert", landing, tmp_path / "store")
+    source = ["--store", tmp_path / "store", "--table", unique_name("projects")]
+    sql = ["sql", "SELECT id, repeat('x', 99) AS long FROM range(500)", *source]
+    assert "x" * 99 in run(*sql)
+    for kind in ("csv", "parquet"):
+        location = tmp_path / f"answer.{kind}"
+        run(*sql, "--output", location)
+        saved = spark.read.load(str(location), kind, header=True)
+        assert saved.where("length(long) = 99").count() == 500
+        assert "exists" in run(*sql, "--output", location, status=1)
+
+
 def test_a_refusal_is_a_message_not_a_trace(run, tmp_path):
     assert "Cleaned CSV not found" in run("explore", tmp_path / "none.csv", tmp_path, status=1)
     assert "outcome_counts" in run("query", "no_such_query", tmp_path, status=1)

@@ -10,17 +10,28 @@ import pytest
 from pyspark.sql import functions as F
 
 from pledgemill import schema
-from pledgemill.errors import InconsistentTablesError, MissingInputError, SettingsError
+from pledgemill.errors import (
+    BrokenCsvError,
+    InconsistentTablesError,
+    MissingInputError,
+    SettingsError,
+)
+from pledgemill.models.classifiers import ForestSettings
 from pledgemill.operators.alignment import align_exports
-from pledgemill.operators.auditing import snapshot_summary
+from pledgemill.operators.auditing import cleaning_notes, export_totals, snapshot_summary
+from pledgemill.operators.cleaning import clean
+from pledgemill.operators.profiling import null_counts
 from pledgemill.plans import documents, store, workflow
 from pledgemill.plans.clean import CleaningSettings, run_cleaning, run_quarantine
 from pledgemill.plans.explore import run_exploration
 from pledgemill.plans.sql_report import run_sql_report
+from pledgemill.plans.study import run_study
 from pledgemill.plans.upsert import CampaignStore, MergeReport
 from pledgemill.queries import jobs, profiling_sql, success_sql
 from pledgemill.sources import catalog, storage
 from pledgemill.sources.cleaned_csv import read_cleaned_csv, write_cleaned_csv
+from pledgemill.sources.exports import read_exports
+from pledgemill.sources.landing import open_landing
 from pledgemill.sources.scratch import unique_name
 from pledgemill.sources.tables import read_campaigns, read_export_tables
 from pledgemill.sources.warehouse import WarehouseTable
@@ -131,6 +142,14 @@ class TestCleaning:
         assert notes["duplicates_removed"] == 1
         assert notes["snapshot_summary_before_id_dedupe"] == by_year
         assert notes["missing_after_clean"]["name"] == 3
+        assert dictionary["source"] == "Crowdfunding campaign exports"
+        assert notes["scope"] == "country=US, currency=USD, state=successful|failed, goal>0"
+        assert "latest snapshot_year" in notes["dedupe_rule"]
+
+        raw = read_exports(open_landing(spark, landing)).rows
+        audit = cleaning_notes(export_totals(raw), null_counts(clean(raw)))
+        documents.write_cleaning_notes(audit, tmp_path)
+        assert document(tmp_path, "cleaning_notes.json") == notes
 
     def test_any_layout_keeps_unknown_columns_and_skips_rules_without_a_column(
         self, spark, tmp_path
@@ -151,6 +170,36 @@ class TestCleaning:
             ],
         )
 
+    def test_any_layout_keeps_columns_named_like_helpers(self, spark, tmp_path):
+        names = ["_place", "_copies", "_salt", "_right_0", "digest", "copies", "in_scope"]
+        files = {"campaigns-201801.csv": awkward.csv_bytes(["id", *names], [[1, *names]] * 2)}
+        landing = awkward.write_files(tmp_path / "in", files)
+        cleaned = run_cleaning(spark, landing, tmp_path / "out", CleaningSettings(any_layout=True))
+        assert dicts(cleaned) == [{"id": 1, "snapshot_year": 2018, **dict(zip(names, names))}]
+
+    @pytest.mark.parametrize("source", ["mirror", "home_market", "press_list"])
+    def test_any_layout_on_the_sample_sources(self, spark, small_tables, tmp_path, source):
+        delivered = stored_rows(small_tables, "layout_files")
+        files = {row["path"]: row["content"] for row in delivered if row["source"] == source}
+        landing = awkward.write_files(tmp_path / "in", files)
+        cleaned = run_cleaning(spark, landing, tmp_path / "out", CleaningSettings(any_layout=True))
+
+        exports = {path: content for path, content in files.items() if plain_python.year_of(path)}
+        names = {row[3] for row in plain_python.header_map(exports)} - {None}
+        assert names <= set(cleaned.columns) <= names | {"snapshot_year", *schema.DOLLAR_COLUMNS}
+        rules = {
+            "state": lambda state: state in ("successful", "failed"),
+            "country": lambda code: (code or "").upper() == "US",
+            "currency": lambda code: (code or "").upper() == "USD",
+            "usd_goal_real": lambda goal: (goal or 0) > 0,
+        }
+        in_scope = {
+            (row["id"],)
+            for row in plain_python.raw_records(files)
+            if all(passes(row[name]) for name, passes in rules.items() if name in names)
+        }
+        assert_same_rows(cleaned.select("id"), in_scope)
+
     def test_any_layout_without_an_id_drops_only_exact_repeats(self, spark, tmp_path):
         landing = awkward.write_files(tmp_path / "in", {"campaigns-201801.csv": b"town\na\nb\na\n"})
         cleaned = run_cleaning(spark, landing, tmp_path / "out", CleaningSettings(any_layout=True))
@@ -169,8 +218,13 @@ class TestCleaning:
         saved = document(tmp_path, "snapshot_comparison.json")["by_snapshot_year"]
         assert_same_rows(summary, [(int(year), *row.values()) for year, row in saved.items()])
 
-        documents.write_snapshot_comparison(spark, tmp_path, {})
-        assert document(tmp_path, "snapshot_comparison.json")["by_snapshot_year"] == {}
+        with pytest.raises(SettingsError, match="earlier run"):
+            documents.write_snapshot_comparison(spark, tmp_path, {})
+        files = {"campaigns-201801.csv": b"id,state\n1,live\n"}
+        with pytest.raises(SettingsError, match="earlier run"):
+            run_cleaning(spark, awkward.write_files(tmp_path / "in", files), tmp_path)
+        assert document(tmp_path, "snapshot_comparison.json")["by_snapshot_year"] == saved
+        assert not (tmp_path / "campaigns_cleaned.csv").exists()
 
     def test_quarantine_keeps_raw_columns_and_is_replaced(self, spark, tmp_path):
         row = {"id": 1, "state": "failed", "country": "US", "currency": "USD", "goal": "1,000"}
@@ -199,6 +253,15 @@ class TestCleanedCsv:
         rows = read_cleaned_csv(spark, tmp_path / "one.csv").selectExpr("string(deadline)", "name")
         assert_same_rows(rows, [("2015-10-09 00:00:00", "a\nb"), (None, None)])
 
+    @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+    def test_records_may_end_in_crlf(self, spark, tmp_path, quoting):
+        rows = [(1, "a\r\nb\rc\nd\r", 5.0), (2, "plain", 0.5)]
+        names = ["id", "name", "usd_pledged_real"]
+        (tmp_path / "one.csv").write_bytes(awkward.csv_bytes(names, rows, "utf-8", "\r\n", quoting))
+        read_back = read_cleaned_csv(spark, tmp_path / "one.csv")
+        assert read_back.columns == names
+        assert_same_rows(read_back, rows)
+
     @pytest.mark.parametrize("files", [{}, {"part-0.csv": b"id\n1\n", "_temporary/part-1": b"id"}])
     def test_an_unfinished_csv_is_refused(self, spark, tmp_path, files):
         awkward.write_files(tmp_path, files)
@@ -220,6 +283,25 @@ class TestStoring:
             store.store_campaigns(spark, tmp_path / "nowhere.csv", table)
         assert spark.table(table).count() == n_rows
 
+    @pytest.mark.parametrize("folder", [None, "it's 100% here"])
+    def test_a_failed_or_stopped_load_changes_nothing(self, spark, tmp_path, monkeypatch, folder):
+        table, folder = unique_name("projects"), folder and tmp_path / folder
+        loads = {"old": b"id,goal\n1,5\n", "new": b"id,goal\n2,6\n", "bad": b"id,goal\n3,abc\n"}
+        awkward.write_files(tmp_path, loads | {"wider": b"id,goal,name\n4,7,x\n"})
+
+        def load(name):
+            store.store_campaigns(spark, tmp_path / name, table, folder)
+            return tuples(spark.table(table))
+
+        assert load("old") == [(1, 5.0)]
+        with pytest.raises(BrokenCsvError, match="cannot be read"):
+            load("bad")
+        with monkeypatch.context() as patch, pytest.raises(Stop):
+            patch.setattr(storage, "touch", stop)
+            load("new")
+        assert tuples(spark.table(table)) == [(1, 5.0)]
+        assert [*map(load, ["new", "wider", "old"])] == [[(2, 6.0)], [(4, 7.0, "x")], [(1, 5.0)]]
+
     def test_a_table_in_a_folder_outlives_the_catalog(self, spark, cleaned_csv, tmp_path):
         table = unique_name("projects")
         for _ in range(2):
@@ -305,6 +387,8 @@ class TestSqlReport:
         sql = "SELECT usd_goal_real FROM IDENTIFIER(:table) WHERE main_category = :wanted"
         with catalog.temporary_view(frame(spark, self.COLUMNS, rows)) as table:
             assert tuples(catalog.sql_over_table(spark, table, sql, {"wanted": tricky})) == [(1.0,)]
+            with pytest.raises(SettingsError, match=":table"):
+                catalog.sql_over_table(spark, table, sql, {"table": "mine"})
 
 
 class TestExploration:
@@ -325,7 +409,12 @@ class TestExploration:
         reader = spark.read.options(header=True, inferSchema=True, multiLine=True, escape='"')
         for name, sql in sections.items():
             assert_matches_sql(reader.csv(str(tmp_path / f"{name}.csv")), sql, small_tables)
-        assert len(csv_rows(tmp_path / "time_summary.csv")) == 2
+        names = ["mean_time", "min_time", "p25", "p50", "p75", "max_time"]
+        columns = "column_name string, n bigint" + "".join(f", {n} timestamp_ntz" for n in names)
+        times = spark.read.csv(str(tmp_path / "time_summary.csv"), columns, header=True)
+        assert_matches_sql(times, profiling_sql.TIME_SUMMARY, small_tables)
+        counts = [int(row["n"]) for row in csv_rows(tmp_path / "outcome_counts.csv")]
+        assert counts == sorted(counts, reverse=True)
         assert len(csv_rows(tmp_path / "overview.csv")) == 16
 
 
@@ -380,3 +469,41 @@ class TestWorkflow:
         spark.sql(f"INSERT INTO {table} (id, main_category, state) VALUES (9, 'Art', 'failed')")
         with pytest.raises(InconsistentTablesError):
             run()
+
+
+class TestStudy:
+    def test_figures_describe_the_cleaned_rows(self, spark, medium_tables):
+        files = {row["path"]: row["content"] for row in stored_rows(medium_tables, "export_files")}
+        rows = plain_python.cleaned(files)
+        sizes = Counter(row["main_category"] for row in rows if row["main_category"] is not None)
+        wins = Counter(row["main_category"] for row in rows if row["state"] == "successful")
+        expected = {
+            "shape": {"rows": len(rows), "columns": 16},
+            "outcome": Counter(row["state"] for row in rows),
+            "missing": Counter(name for row in rows for name in row if row[name] is None),
+            "success_rate": {category: wins[category] / n for category, n in sizes.items()},
+        }
+        found, figures = {}, jobs.exports_to_results_report(spark, medium_tables)
+        for section, subject, data, model in tuples(figures):
+            assert (data is None) != (model is None) == (section in expected)
+            found.setdefault(section, {})[subject] = model if data is None else data
+        assert {section: found[section] for section in expected} == expected
+
+        modelled = sum(None not in (row["backers"], row["main_category"]) for row in rows)
+        baseline, forest = found["logistic_regression"], found["random_forest"]
+        assert found["split"]["train"] + found["split"]["test"] == modelled
+        assert set(baseline) == set(forest) == {"accuracy", "precision", "recall", "f1", "roc_auc"}
+        gain = 100 * (forest["accuracy"] - baseline["accuracy"])
+        assert found["gain"] == {"accuracy": pytest.approx(gain)}
+        assert sum(found["importance"].values()) == pytest.approx(1)
+        assert max(found["importance"], key=found["importance"].get) == "backers"
+
+    def test_every_output_is_saved_and_the_report_replaced(self, spark, small_tables, tmp_path):
+        (tmp_path / "results.md").write_text("An earlier report.")
+        table, landing = unique_name("projects"), f"{small_tables}/export_files.parquet"
+        figures = run_study(spark, landing, tmp_path, table, forest=ForestSettings(trees=3))
+        report = (tmp_path / "results.md").read_text()
+        assert report.startswith("# Results") and report.count("| `") == figures.count()
+        assert f"| `rows` | {spark.table(table).count():,} |" in report
+        saved = ["data_dictionary.json", "report/histograms.csv", "report/feature_importance.csv"]
+        assert all((tmp_path / name).exists() for name in saved)
