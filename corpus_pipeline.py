@@ -4,6 +4,8 @@ Each stage takes the documents that the one before it kept. `sf_dir` is the fold
 `documents`, `labels` and `benchmark`.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pledgemill.llm.decontamination import drop_contaminated
@@ -12,6 +14,7 @@ from pledgemill.llm.near_duplicates import drop_near_duplicates
 from pledgemill.llm.packing import pack_documents
 from pledgemill.llm.repetition import drop_repetitive
 from pledgemill.llm.tables import BYTE_BPE, read_corpus_table, tokenizer_file
+from pledgemill.session import build_session
 from pledgemill.sources.scratch import stage
 
 
@@ -56,3 +59,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on the folder named on the command line, and save the batch plan."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="folder of <table>.parquet")
+    parser.add_argument("output", help="new folder for the batch plan")
+    args = parser.parse_args()
+    run(build_session(), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
