@@ -8,7 +8,6 @@ from functools import cached_property
 from pathlib import Path
 
 import numpy as np
-import pyarrow as pa
 from tokenizers import Tokenizer
 
 from pledgemill.llm.pieces import PieceCache
@@ -44,7 +43,7 @@ class Encoder:
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts end to end, and how many belong to each."""
         words = texts.cut(self._borders(texts))
-        encoded = Texts.of(self._cache.apply(words))
+        encoded = self._cache.apply(words)
         lengths = np.diff(encoded.offsets[words.firsts]) // self.dtype.itemsize
         return np.frombuffer(encoded.data, self.dtype), lengths
 
@@ -81,7 +80,7 @@ class Encoder:
                 ids = tokenizer.encode(text, add_special_tokens=False).ids
             return np.array(ids, dtype).tobytes()
 
-        return PieceCache(encode, pa.large_binary())
+        return PieceCache(encode)
 
 
 def _border_classes(definition: dict) -> bytes | None:

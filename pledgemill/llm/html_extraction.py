@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pledgemill.llm.texts import Texts, chunks
 from pledgemill.llm.url_filter import host_of
-from pledgemill.llm.workers import ship_package
+from pledgemill.llm.workers import prepare_workers
 from pledgemill.llm.wrappers import extract_articles
 from pledgemill.operators.joins import lookup_join
 from pledgemill.sources.scratch import stage
@@ -36,7 +36,7 @@ def extract_main_text(pages: DataFrame, pages_per_wrapper: int = PAGES_PER_WRAPP
     """
     if pages_per_wrapper < 1:
         raise ValueError("A wrapper needs at least one page.")
-    ship_package(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     site = F.xxhash64(host_of(F.col("url"))).alias("site")
     hosted = pages.select("page_id", "url", "html", site)
     n_groups = F.ceil(F.count("*") / pages_per_wrapper).alias("n_groups")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pledgemill.functions.text import unused_name
 from pledgemill.llm.expressions import uniform, with_fields
 from pledgemill.llm.texts import ALPHANUMERIC, NOT_SPACE, Spans, Texts, chunks
-from pledgemill.llm.workers import ship_package, text_function
+from pledgemill.llm.workers import prepare_workers, text_function
 from pledgemill.operators.ranking import values_at_ranks
 from pledgemill.sources.scratch import stage
 
@@ -151,7 +151,7 @@ def _features(texts: Texts, buckets: int) -> tuple[Spans, np.ndarray, np.ndarray
 
 
 def _count_features(docs: DataFrame, buckets: int) -> np.ndarray:
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     per_task = docs.select("text").mapInArrow(partial(_count, buckets), "bucket bigint, n bigint")
     sums = per_task.groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(buckets)

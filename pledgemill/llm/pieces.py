@@ -1,29 +1,68 @@
 """Tokenizing each distinct word of a corpus once, rather than every time that it occurs."""
 
 from collections.abc import Callable
-from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
-from pledgemill.llm.texts import Spans
+from pledgemill.llm.texts import Spans, Texts
 
-# Together these bound a worker's cache to about 100 MB.
-CACHED_PIECES = 1 << 19
-LONGEST_CACHED_BYTES = 48
+# A worker's cache takes 34 MB, however much it has seen.
+SLOTS = 600_000
+PIECE_BYTES = 32
+RESULT_BYTES = 24
 
 
 class PieceCache:
-    """A costly function of short byte strings, with its most recently used results remembered."""
+    """A costly function from bytes to bytes, with its results remembered in a table of fixed size.
 
-    def __init__(self, compute: Callable[[bytes], object], result_type: pa.DataType):
-        self._compute, self._result_type = compute, result_type
-        self._recall = lru_cache(CACHED_PIECES)(compute)
+    A piece has one slot, chosen by its hash, and takes it over from whichever piece was there. The
+    slot holds the piece itself, so a hit is certain. What is too long for a slot is computed anew.
+    """
 
-    def apply(self, pieces: Spans) -> pa.Array:
+    def __init__(self, compute: Callable[[bytes], bytes], slots: int = SLOTS):
+        self._compute = compute
+        self._pieces = np.zeros((slots, PIECE_BYTES), np.uint8)
+        self._results = np.zeros((slots, RESULT_BYTES), np.uint8)
+
+    def apply(self, pieces: Spans) -> Texts:
         """The function's result for every piece, in order."""
         coded = pieces.contents().dictionary_encode()
-        results = [
-            self._recall(piece) if len(piece) <= LONGEST_CACHED_BYTES else self._compute(piece)
-            for piece in coded.dictionary.to_numpy(zero_copy_only=False)
-        ]
-        return pa.array(results, self._result_type).take(coded.indices)
+        distinct = Texts.of(coded.dictionary)
+        rows, fits = _as_rows(distinct, PIECE_BYTES)
+        whole = Spans(distinct, distinct.offsets[:-1], distinct.offsets[1:])
+        slots = (whole.hashes() % np.uint64(len(self._pieces))).astype(np.intp)
+        is_known = fits & (self._pieces[slots] == rows).all(axis=1)
+        known, new = np.flatnonzero(is_known), np.flatnonzero(~is_known)
+        recalled = _from_rows(self._results[slots[known]])
+
+        unseen = coded.dictionary.take(new).to_numpy(zero_copy_only=False)
+        computed = pa.array([*map(self._compute, unseen)], pa.large_binary())
+        results, result_fits = _as_rows(Texts.of(computed), RESULT_BYTES)
+        storable = np.flatnonzero(fits[new] & result_fits)
+        taken, winners = np.unique(slots[new[storable]], return_index=True)
+        self._pieces[taken] = rows[new[storable[winners]]]
+        self._results[taken] = results[storable[winners]]
+
+        places = np.empty(len(distinct), np.int64)
+        places[np.append(known, new)] = np.arange(len(distinct))
+        return Texts.of(pa.concat_arrays([recalled, computed]).take(places).take(coded.indices))
+
+
+def _as_rows(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each text padded with zeros and followed by its length, and whether all of it fits."""
+    lengths = np.diff(texts.offsets)
+    data = np.frombuffer(texts.data + bytes(width), np.uint8)
+    rows = sliding_window_view(data, width)[texts.offsets[:-1]]
+    rows *= np.arange(width) < lengths[:, None]
+    rows[:, -1] = np.minimum(lengths, width)
+    return rows, lengths < width
+
+
+def _from_rows(rows: np.ndarray) -> pa.Array:
+    lengths = rows[:, -1]
+    data = rows[np.arange(rows.shape[1]) < lengths[:, None]]
+    offsets = np.append(0, np.cumsum(lengths, dtype=np.int64))
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(rows), buffers)

@@ -62,7 +62,7 @@ class UnigramCounter:
         if not self._lattice.spans_words:
             is_cut[_word_starts(marked)] = True
         words = marked.cut(is_cut)
-        return words.totals(self._cache.apply(words).to_numpy())
+        return words.totals(np.frombuffer(self._cache.apply(words).data, "<i8"))
 
     @cached_property
     def _processor(self) -> SentencePieceProcessor:
@@ -80,7 +80,7 @@ class UnigramCounter:
     @cached_property
     def _cache(self) -> PieceCache:
         count = self._lattice.count
-        return PieceCache(lambda word: count(word.decode()), pa.int64())
+        return PieceCache(lambda word: count(word.decode()).to_bytes(8, "little"))
 
 
 class Lattice:

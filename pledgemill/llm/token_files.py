@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pledgemill.errors import SettingsError
 from pledgemill.llm.encoding import Encoder
 from pledgemill.llm.texts import Texts, chunks
-from pledgemill.llm.workers import ship_package
+from pledgemill.llm.workers import prepare_workers
 from pledgemill.session import shuffle_partitions
 from pledgemill.sources import storage
 
@@ -53,7 +53,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
         raise ValueError(f"The end id {end_id} does not fit the tokenizer's {encoder.dtype} ids.")
     if storage.exists(spark, storage.child(folder, "manifest")):
         raise SettingsError(f"{folder} already holds token files. Name a new folder.")
-    ship_package(spark)
+    prepare_workers(spark)
     storage.make_folder(spark, storage.child(folder, "parts"))
 
     order = [F.col("doc_id"), F.xxhash64("text")]
@@ -120,7 +120,7 @@ def _write_part(
 def _read_documents(spark: SparkSession, folder: str, field: str, describe: Callable) -> DataFrame:
     manifest = storage.child(folder, "manifest")
     storage.require(spark, storage.child(manifest, "_SUCCESS"), "Token files", "Write them first.")
-    ship_package(spark)
+    prepare_workers(spark)
     parts = storage.read_parquet(spark, f"{_PARTS}, base bigint", manifest)
     return parts.repartition(shuffle_partitions(spark)).mapInArrow(
         partial(_read_parts, storage.qualified(spark, folder), describe),

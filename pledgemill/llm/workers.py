@@ -10,11 +10,12 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 import pledgemill
-from pledgemill.llm.texts import Texts, chunks
+from pledgemill.llm.texts import CHUNK_BYTES, Texts, chunks
 from pledgemill.sources import storage
 from pledgemill.sources.scratch import shared_folder, unique_name
 
 _ARCHIVE = "pledgemill_code.zip"
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def text_function(
@@ -25,7 +26,7 @@ def text_function(
     Further columns reach `compute` as Arrow arrays. Only the arguments travel to Python, and
     `compute` sees a few megabytes at a time however large the batches are.
     """
-    ship_package(spark)
+    prepare_workers(spark)
 
     def apply(*columns: pa.Array) -> pa.Array:
         texts, *others = columns
@@ -39,7 +40,18 @@ def text_function(
     return F.arrow_udf(apply, fields).asNondeterministic()
 
 
-def ship_package(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Give the Python workers this package, and small batches unless the session has chosen.
+
+    At Spark's default of 64 MB, a batch of texts and its copies take several hundred megabytes for
+    each task, all of it outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(CHUNK_BYTES))
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Let the executors import this package although it is installed on one machine only."""
     context, root = spark.sparkContext, Path(pledgemill.__file__).parent
     if not root.is_dir() or any(name.endswith(_ARCHIVE) for name in context.listFiles):

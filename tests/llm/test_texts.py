@@ -1,9 +1,10 @@
 """The array view of texts, against regular expressions."""
 
 import pyarrow as pa
-from hypothesis import given
+from hypothesis import given, strategies
 
 from pledgemill.llm import texts as module
+from pledgemill.llm.pieces import PieceCache
 from pledgemill.llm.texts import NOT_SPACE, Texts, chunks
 from tests.llm import brute_force
 from tests.llm.corpus import quickly, texts_from
@@ -30,3 +31,23 @@ def test_chunks_cover_every_row_and_stay_small(monkeypatch):
     parts = [texts[rows] for rows in chunks(pa.array(texts))]
     assert sum(parts, []) == texts
     assert all(sum(len(text or "") for text in part[:-1]) < 10 for part in parts)
+
+
+@quickly
+@given(strategies.lists(texts_from("a", "b", "\x00", "x" * 10, " "), max_size=4))
+def test_a_crowded_cache_gives_the_functions_own_results(deliveries):
+    def compute(piece):
+        return piece.replace(b"x", b"").replace(b"a", b"aaaaaa")
+
+    cache = PieceCache(compute, slots=5)
+    for texts in deliveries * 2:
+        words = Texts.of(pa.array(texts, pa.string())).runs(NOT_SPACE)
+        assert list(cache.apply(words)) == [*map(compute, words.contents().to_pylist())]
+
+
+def test_a_cached_word_is_computed_once():
+    computed = []
+    cache = PieceCache(lambda piece: computed.append(piece) or piece)
+    for text in ("a b a", "b c"):
+        cache.apply(Texts.of(pa.array([text])).runs(NOT_SPACE))
+    assert computed == [b"a", b"b", b"c"]
