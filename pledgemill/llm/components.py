@@ -9,9 +9,9 @@ from pledgemill.sources.scratch import stage
 def connected_components(links: DataFrame) -> DataFrame:
     """For each linked `id` but the smallest of its component, that smallest id as `component`.
 
-    `links` has two columns of ids. In each round a node takes its smallest lower neighbour as its
+    `links` has two columns of ids. In each pass a node takes its smallest lower neighbour as its
     parent. The link to the parent moves up to the grandparent, and every other link moves to the
-    parents of its ends (Liu and Tarjan, 2019). Links never multiply, a chain halves per round, and
+    parents of its ends (Liu and Tarjan, 2019). Links never multiply, a chain halves per pass, and
     a hub's links are only ever reduced by partial aggregation or joined with skew splitting.
     """
     edges = _distinct_edges(links.toDF("a", "b"))

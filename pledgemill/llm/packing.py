@@ -93,13 +93,13 @@ def pack_lengths(lengths: DataFrame, shape: BatchShape = BatchShape(), seed: int
 def optimal_borders(histogram: Mapping[int, int], n_buckets: int) -> list[int]:
     """At most `n_buckets` padded lengths that add the least padding to the counted lengths.
 
-    `cost[end]` is the least padded size of the `end` shortest lengths, and each round allows one
-    more bucket. The best start of the last bucket never falls as `end` grows, so a round halves
+    `cost[end]` is the least padded size of the `end` shortest lengths, and each pass allows one
+    more bucket. The best start of the last bucket never falls as `end` grows, so a pass halves
     the range of ends again and again instead of trying every start for each.
     """
     lengths = np.array(sorted(histogram), np.int64)
     rows_below = np.append(0, np.cumsum([histogram[length] for length in lengths], dtype=np.int64))
-    cost, rounds = np.append(0, lengths) * rows_below, []
+    cost, passes = np.append(0, lengths) * rows_below, []
     for _ in range(min(n_buckets, len(lengths)) - 1):
         improved, best_start = cost.copy(), np.zeros(len(cost), np.int64)
         pending = [(1, len(lengths), 0, len(lengths) - 1)]
@@ -113,9 +113,9 @@ def optimal_borders(histogram: Mapping[int, int], n_buckets: int) -> list[int]:
                 improved[end], best_start[end] = sizes.min(), start
                 pending += [(low, end - 1, earliest, start), (end + 1, high, start, latest)]
         cost = improved
-        rounds.append(best_start)
+        passes.append(best_start)
 
     ends = [len(lengths)]
-    for best_start in reversed(rounds):
+    for best_start in reversed(passes):
         ends.append(best_start[ends[-1]])
     return sorted(int(lengths[end - 1]) for end in ends if end)

@@ -10,6 +10,8 @@ from pyspark.sql.types import StructType
 
 from pledgemill.errors import MissingInputError
 
+_WILDCARD = r"[\\*?\[\]{}]"
+
 
 def child(folder: str, *names: str) -> str:
     """The location of something inside a folder."""
@@ -18,7 +20,7 @@ def child(folder: str, *names: str) -> str:
 
 def literal_glob(location: str) -> str:
     """A location as Spark's readers must be given it so that no character acts as a wildcard."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(location))
+    return re.sub(_WILDCARD, r"\\\g<0>", str(location))
 
 
 def read_parquet(spark: SparkSession, schema: StructType | str, *locations: str) -> DataFrame:
@@ -26,6 +28,18 @@ def read_parquet(spark: SparkSession, schema: StructType | str, *locations: str)
     return spark.read.schema(schema).parquet(*map(literal_glob, locations))
 
 
+def read_lines(files: DataFrame) -> DataFrame | None:
+    """The LF-ended lines of the files at each `location` of a table; None if it lists no file.
+
+    The names go straight to Spark's reader, without passing through Python.
+    """
+    spark = files.sparkSession
+    patterns = files.select(F.regexp_replace("location", _WILDCARD, r"\\$0"))
+    as_text = getattr(patterns._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    names, reader = as_text.collect(), spark._jsparkSession.read().option("lineSep", "\n")
+    return DataFrame(reader.text(names), spark) if len(names) else None
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder is there."""
     file_system, path = _locate(spark, location)

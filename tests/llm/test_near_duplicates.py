@@ -34,7 +34,7 @@ def edited(text, seed, n_changes):
 
 @pytest.fixture
 def comparisons(monkeypatch):
-    """The number of pairs in each round of comparing full sets."""
+    """The number of pairs in each step that compares full sets."""
     counts, confirm = [], near_duplicates._confirm
 
     def counting(pairs, *arguments):
