@@ -6,7 +6,8 @@ with a third of all the URLs costs nothing extra.
 
 import math
 import string
-from collections import Counter, defaultdict
+import zlib
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations
@@ -183,17 +184,19 @@ def _first_match(tokens: Column, rules: Sequence[MinedRule]) -> Column:
     """The number of the first rule whose tokens are all there, or null.
 
     An inverted index lists each rule under the one of its tokens that the fewest rules share. A URL
-    is only held against the lists of its own tokens.
+    is only held against the lists of its own tokens. The lists stand in an array, by the token's
+    checksum, because Spark would search a map from end to end for every token.
     """
     uses = Counter(token for rule in rules for token in rule.tokens)
-    postings = defaultdict(list)
+    postings = [[] for _ in range(2 * len(uses) + 1)]
     for number, rule in enumerate(rules):
-        postings[min(rule.tokens, key=uses.get)].append({"number": number, "needs": rule.tokens})
-    index = constant(postings, "map<string, array<struct<number: int, needs: array<string>>>>")
+        checksum = zlib.crc32(min(rule.tokens, key=uses.get).encode())
+        postings[checksum % len(postings)].append({"number": number, "needs": rule.tokens})
+    index = constant(postings, "array<array<struct<number: int, needs: array<string>>>>")
 
     def first_under(token: Column) -> Column:
         fitting = F.filter(
-            F.try_element_at(index, token),
+            index[(F.crc32(token.cast("binary")) % len(postings)).cast("int")],
             lambda rule: F.forall(rule.needs, lambda needed: F.array_contains(tokens, needed)),
         )
         return F.get(fitting, 0).number
