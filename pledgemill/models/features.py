@@ -106,8 +106,8 @@ class Scaling:
         if not columns:
             return cls()
         means, deviations = train.agg(
-            F.array(*[F.avg(name) for name in columns]),
-            F.array(*[F.stddev_pop(name) for name in columns]),
+            F.array(*[_unless_constant(name, F.avg(name), F.min(name)) for name in columns]),
+            F.array(*[_unless_constant(name, F.stddev_pop(name), F.lit(0.0)) for name in columns]),
         ).first()
         return cls(
             {name: mean or 0.0 for name, mean in zip(columns, means)},
@@ -121,9 +121,8 @@ class Scaling:
             return cls()
 
         def mean(value: Column) -> Column:
-            # A sum of equal values can round, which would give a constant column a deviation.
             average = F.sum(value * weight.cast("double")) / F.sum(weight)
-            return F.when(F.min(value) < F.max(value), average).otherwise(F.min(value))
+            return _unless_constant(value, average, F.min(value))
 
         means = dict(zip(columns, merged.agg(*[mean(F.col(name)) for name in columns]).first()))
         spreads = [F.sqrt(mean((F.col(name) - means[name]) ** 2)) for name in columns]
@@ -135,6 +134,11 @@ class Scaling:
         return (F.col(name) - self.means[name]) / self.scales[name]
 
 
+def _unless_constant(value: Column | str, statistic: Column, exact: Column) -> Column:
+    """A sum of equal values can round, which would give a constant column a deviation."""
+    return F.when(F.min(value) < F.max(value), statistic).otherwise(exact)
+
+
 def input_column(name: str) -> str:
     """The column in which `with_inputs` hands a feature to MLlib."""
     return f"_input_{name}"

@@ -107,8 +107,9 @@ class TestScaling:
         expected = standardised(rows, train_and_test(rows)[0])
         assert np.allclose(rows[["goal_z", "backers_z", "category_z"]], expected, rtol=0, atol=1e-9)
 
-    def test_a_constant_column_is_only_centred(self, spark):
-        constant = spark.range(1000).select(F.lit(0.1).alias("v"))
+    @pytest.mark.parametrize("tasks", [1, 3, 7, 8])
+    def test_a_constant_column_is_only_centred(self, spark, tasks):
+        constant = spark.range(1000, numPartitions=tasks).select(F.lit(0.1).alias("v"))
         scaled = constant.select(Scaling.fit(constant, ["v"]).standardised("v"))
         assert_same_rows(scaled, [(0.0,)] * 1000)
 
