@@ -27,9 +27,11 @@ FURNITURE_WORDS = frozenset(
     """.split()
 )
 
-# How much less a text counts for each element around it that is named like furniture, and how
-# much more inside the element that calls itself the article, or under a headline.
+# How much less a text counts for each element around it that is named like furniture, or under a
+# fixed title, and how much more inside the element that calls itself the article, or under a
+# headline.
 FURNITURE_DISCOUNT = 0.01
+FIXED_TITLE_DISCOUNT = 0.25
 ARTICLE_BONUS = 10
 HEADLINE_BONUS = 4
 # A slot is template, or a menu, if this share of its text recurs, or lies in links.
@@ -76,6 +78,14 @@ class Slot:
         follows_one = self.parent is not None and self in self.parent._after_headlines
         return follows_one or any(child.label.tag == "h1" for child in self.children)
 
+    @cached_property
+    def has_fixed_title(self) -> bool:
+        """Whether all pages open this slot with the same lesser heading, as a comment box is."""
+        if not self.children or self.children[0].label.tag not in HEADINGS - {"h1"}:
+            return False
+        titles = [page[0].text for page in self.children[0].blocks.values() if page]
+        return len(titles) >= MIN_PAGES_FOR_SLOT and len(set(titles)) == 1
+
     @cached_property
     def _after_headlines(self) -> set["Slot"]:
         return {slot for before, slot in pairwise(self.children) if before.label.tag == "h1"}
@@ -124,7 +134,7 @@ class Slot:
         chars = math.fsum(length / n_pages for (_, length), n_pages in seen.items())
         per_entry = len(self.blocks) / self.n_elements
         bonus = ARTICLE_BONUS**self.in_article * HEADLINE_BONUS**self.has_headline
-        return chars * per_entry * self.credit * bonus
+        return chars * per_entry * self.credit * bonus * FIXED_TITLE_DISCOUNT**self.has_fixed_title
 
 
 def extract_articles(pages: Sequence[str]) -> list[str]:
@@ -219,14 +229,14 @@ class _Wrapper:
     def __init__(self, template: Slot, core: Slot, pages: list[int]):
         # Copies of one article count as one page, or their text would pass for template.
         self._pages = list({_texts(core.prose, page): page for page in pages}.values())
-        self._spine = {core}
+        self._core, self._spine = core, {core}
         root = core
         while _continues_outside(root, core):
             root = root.parent
             self._spine.add(root)
         content = list(self._content(root))
         if not any(slot.label.tag == "h1" for slot in content):
-            content += self._headlines(template)
+            content += self._headlines(template) or self._heading_before(root)
         self._recurring = {slot: self._standing_paragraphs(slot, core) for slot in content}
 
     def read(self, page: int) -> str:
@@ -268,10 +278,25 @@ class _Wrapper:
         least = min(slot.credit for slot in self._spine)
         return [slot for slot in titles if slot.credit >= least and not self._is_constant(slot)]
 
+    def _heading_before(self, root: Slot) -> list[Slot]:
+        """The nearest varying heading that precedes the article's area, bare or in its own box."""
+        siblings = root.parent.children if root.parent else [root]
+        for slot in reversed(siblings[: siblings.index(root)]):
+            while len(slot.children) == 1:
+                [slot] = slot.children
+            is_title = slot.label.tag in HEADINGS and slot.credit >= root.credit
+            if is_title and not slot.is_menu and not self._is_constant(slot):
+                return [slot]
+        return []
+
     def _is_constant(self, slot: Slot) -> bool:
-        """Whether most pages fill a slot, and mostly with text that another page has there too."""
+        """Whether enough pages fill a slot, and mostly with text that another has there too.
+
+        A slot like the article's own needs most pages, as only a few near copies may reach it.
+        """
         n_filled = sum(bool(slot.blocks.get(page)) for page in self._pages)
-        if n_filled < max(MIN_PAGES_FOR_SLOT, len(self._pages) / 2):
+        is_like_core = _are_twins(slot, self._core)
+        if n_filled < max(MIN_PAGES_FOR_SLOT, len(self._pages) / 2 if is_like_core else 0):
             return False
         weights = [(len(text) * n, n > 1) for text, n in self._pages_by_text(slot).items()]
         return sum(w for w, recurs in weights if recurs) >= MOSTLY * sum(w for w, _ in weights)
