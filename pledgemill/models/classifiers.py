@@ -2,6 +2,7 @@
 
 import math
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -24,11 +25,12 @@ from pledgemill.models.features import (
 from pledgemill.models.splits import SEED
 from pledgemill.models.success_model import CLASS_PROBABILITIES, SuccessModel
 from pledgemill.operators.joins import Lookup
+from pledgemill.session import side_by_side
 from pledgemill.sources.scratch import checkpoint
 
 MAX_ITERATIONS = 1000
 TOLERANCE = 1e-12
-MIN_FOREST_TASKS = 8
+GROVES = 5
 ROWS_PER_FOREST_TASK = 200_000
 
 _MLLIB_COLUMNS = {
@@ -139,29 +141,44 @@ def fit_forest(
     MLlib draws the bootstrap task by task. Rows are dealt to tasks, and ordered there, by their id
     and values, so the same rows and seed give the same forest on any cluster and after any retry.
     `outcomes` are counted unless they are given.
+
+    Every task ships a histogram for every node that it grows, however few rows it holds. So the
+    tasks are kept few and full, and the trees, which are independent of each other, are grown in
+    several groves at once.
     """
     n_rows = sum(outcomes or count_outcomes(train))
     codes = _codes_for(train, features, codes)
     inputs = [input_column(name) for name in features.encoded_columns]
     identity = [*{"id"}.intersection(train.columns), *inputs, "target"]
-    tasks = max(MIN_FOREST_TASKS, math.ceil(n_rows / ROWS_PER_FOREST_TASK))
+    tasks = math.ceil(n_rows / ROWS_PER_FOREST_TASK)
     rows = with_inputs(label_encode(train, codes), features, Scaling()).select(*identity)
     dealt = rows.repartition(tasks, *identity).sortWithinPartitions(*identity)
-
-    classifier = RandomForestClassifier(
-        **_MLLIB_COLUMNS,
-        numTrees=settings.trees,
+    assembler = VectorAssembler(inputCols=inputs, outputCol="_vector")
+    examples = checkpoint(assembler.transform(dealt).select("_vector", "target"))
+    examples = examples.withMetadata("target", _TWO_CLASSES)
+
+    groves = [_grove(settings, number) for number in range(min(GROVES, settings.trees))]
+    grown = side_by_side(train.sparkSession, [partial(grove.fit, examples) for grove in groves])
+    return SuccessModel(features, codes, Scaling(), PipelineModel([assembler, *grown]))
+
+
+def _grove(settings: ForestSettings, number: int) -> RandomForestClassifier:
+    """One share of the trees. MLlib adds task numbers to a seed, so the seeds lie far apart."""
+    return RandomForestClassifier(
+        featuresCol="_vector",
+        labelCol="target",
+        probabilityCol=f"{CLASS_PROBABILITIES}_{number}",
+        rawPredictionCol="",
+        predictionCol=f"_class_{number}",
+        numTrees=len(range(number, settings.trees, GROVES)),
         maxDepth=settings.max_depth,
         maxBins=settings.max_bins,
         minInstancesPerNode=settings.min_leaf_rows,
         impurity="gini",
         bootstrap=True,
         cacheNodeIds=True,
-        seed=settings.seed,
+        seed=settings.seed + (number << 32),
     )
-    assembler = VectorAssembler(inputCols=inputs, outputCol="_vector")
-    forest = classifier.fit(assembler.transform(dealt).withMetadata("target", _TWO_CLASSES))
-    return SuccessModel(features, codes, Scaling(), PipelineModel([assembler, forest]))
 
 
 def _codes_for(train: DataFrame, features: Features, codes: Lookup | None) -> Lookup | None:

@@ -3,6 +3,7 @@
 from dataclasses import asdict, dataclass
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import ProbabilisticClassificationModel
 from pyspark.ml.feature import OneHotEncoderModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -43,7 +44,9 @@ class SuccessModel:
             status = status.when(F.col(CODE).isNull(), "unknown_category")
         rows = rows.withColumn("status", status.otherwise("scored"))
 
-        chance = vector_to_array(F.col(CLASS_PROBABILITIES))[1]
+        voters = self._voters
+        in_favour = sum(n * vector_to_array(F.col(v.getProbabilityCol()))[1] for v, n in voters)
+        chance = in_favour / sum(n for _, n in voters)
         return (
             self.stages.transform(with_inputs(rows, self.features, self.scaling))
             .withColumn("probability", F.when(F.col("status") == "scored", chance))
@@ -73,7 +76,8 @@ class SuccessModel:
 
     def feature_importances(self, spark: SparkSession) -> DataFrame:
         """Each feature's share of a forest's impurity decrease, largest first."""
-        shares = zip(self.features.columns, self.stages.stages[-1].featureImportances.toArray())
+        totals = sum(n * grove.featureImportances.toArray() for grove, n in self._voters)
+        shares = zip(self.features.columns, totals / (totals.sum() or 1))
         ranked = sorted(shares, key=lambda pair: (-pair[1], pair[0]))
         return constant_table(
             spark,
@@ -109,6 +113,15 @@ class SuccessModel:
         stages = PipelineModel.load(storage.child(saved, "classifier"))
         return cls(features, codes, Scaling(**inputs["scaling"]), stages)
 
+    @property
+    def _voters(self) -> list[tuple[ProbabilisticClassificationModel, int]]:
+        """The classifiers with their votes: one for a logistic model, one per tree for a grove."""
+        return [
+            (stage, getattr(stage, "getNumTrees", 1))
+            for stage in self.stages.stages
+            if isinstance(stage, ProbabilisticClassificationModel)
+        ]
+
     @property
     def _has_indicators(self) -> bool:
         return isinstance(self.stages.stages[0], OneHotEncoderModel)

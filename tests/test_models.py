@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from pledgemill.errors import MissingInputError, TrainingDataError
@@ -230,6 +231,21 @@ class TestForest:
         scores = model.score(rows.select("v").distinct()).select("v", "probability")
         assert_same_rows(scores, [(0.0, 1.0), (500.0, 0.1)], 0.01)
 
+    def test_every_tree_has_its_own_sample_and_one_vote_in_unequal_groves(self, spark):
+        rows = spark.range(300).selectExpr(
+            "id", "double(id % 7) AS a", "double(id % 11) AS b", "int(xxhash64(id) > 0) AS target"
+        )
+        model = fit_forest(rows, Features(("a", "b")), settings=ForestSettings(7, max_depth=2))
+        trees = [tree for grove in model.stages.stages[1:] for tree in grove.trees]
+        shares = np.array([tree.featureImportances.toArray() for tree in trees])
+        assert len(trees) == len(np.unique(shares, axis=0)) == 7
+
+        votes = [tree.predictProbability(Vectors.dense(3, 3))[1] for tree in trees]
+        scored = model.score(rows.where("id = 3")).first()
+        assert scored["probability"] == pytest.approx(np.mean(votes))
+        importances = dict(tuples(model.feature_importances(spark).drop("place")))
+        assert [importances["a"], importances["b"]] == pytest.approx(shares.mean(axis=0))
+
     def test_the_layout_of_the_rows_does_not_change_the_forest(self, spark, awkward_tables):
         rows = labelled_rows(read_campaigns(spark, awkward_tables))
         first = fit_forest(rows, settings=SMALL_FOREST)
