@@ -9,8 +9,9 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-# A task works on about this much text at a time, or on one text if that is longer.
-CHUNK_BYTES = 1 << 21
+# A task works on about this much text at a time, or on one text if that is longer. The arrays made
+# from it take some twenty times as much memory, outside the executor's heap.
+CHUNK_BYTES = 1 << 19
 
 _ROLLING_BASE = np.uint64(0x9E3779B97F4A7C15)
 _SHORT_SPAN_BYTES = 32
