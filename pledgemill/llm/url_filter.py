@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from pledgemill.functions.text import unused_name
 from pledgemill.llm.expressions import constant
+from pledgemill.operators.joins import lookup_join
 from pledgemill.session import shuffle_partitions
 from pledgemill.sources.scratch import short_lived_scratch, stage
 
@@ -52,8 +53,8 @@ class Mining:
 
     A rule needs `min_support` of the labelled URLs behind it, and at least `min_examples`. At most
     `max_rules`, the most confident, make up the model. FP-growth lists every subset of a frequent
-    basket, so a URL with more than `basket_tokens` tokens is mined as several baskets: each of its
-    tokens counts, but combines only with those in the same basket.
+    basket, so a URL with more than `basket_tokens` frequent tokens is mined as several baskets:
+    each of its tokens counts, but combines only with those in the same basket.
     """
 
     min_support: float = 0.002
@@ -94,15 +95,12 @@ def mine_url_rules(labelled: DataFrame, mining: Mining = Mining()) -> list[Mined
     known = labelled.where(F.col("blocked").isNotNull() & F.col("url").isNotNull())
     label = F.when(F.col("blocked"), BLOCK).otherwise(ALLOW)
     examples = known.select(url_tokens(F.col("url")).alias("tokens"), label.alias("label"))
-    last = F.greatest(F.size("tokens"), F.lit(1))
-    firsts = F.explode(F.sequence(F.lit(1), last, F.lit(mining.basket_tokens)))
-    items = F.array_append(F.slice("tokens", F.col("first"), mining.basket_tokens), F.col("label"))
     with short_lived_scratch():
-        baskets = examples.withColumn("first", firsts).select("first", items.alias("items"))
-        baskets = stage(baskets, "url_baskets")
-        n_urls, n_baskets = baskets.agg(F.count_if(F.col("first") == 1), F.count("*")).first()
-        needed = max(math.ceil(mining.min_support * n_urls), mining.min_examples, 1)
-        if needed > n_urls:
+        examples = stage(examples.withColumn("row", F.monotonically_increasing_id()), "urls")
+        needed = max(math.ceil(mining.min_support * examples.count()), mining.min_examples, 1)
+        baskets = stage(_baskets(examples, needed, mining.basket_tokens), "url_baskets")
+        n_baskets = baskets.count()
+        if needed > n_baskets:
             return []
         tasks = shuffle_partitions(labelled.sparkSession)
         miner = FPGrowth(minSupport=(needed - 0.5) / n_baskets, numPartitions=tasks)
@@ -162,6 +160,31 @@ def _url_part(url: Column, number: int) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _URL_PARTS, number)
 
 
+def _baskets(examples: DataFrame, needed: int, size: int) -> DataFrame:
+    """Each example's tokens as `items`, at most `size` at a time, together with its label.
+
+    A token that fewer than `needed` URLs have can be in no rule. Long URLs lose those first, so
+    that a slug or a session key never separates the tokens that matter.
+    """
+    is_long = F.size("tokens") > size
+    spelled = ["row", "label", F.explode("tokens").alias("token")]
+    counts = examples.select(*spelled).groupBy("token").count()
+    frequent = stage(counts.where(F.col("count") >= needed).select("token"), "url_tokens")
+    shortened = (
+        lookup_join(examples.where(is_long).select(*spelled), frequent, ["token"], "left_semi")
+        .groupBy("row", "label")
+        .agg(F.sort_array(F.collect_list("token")).alias("tokens"))
+    )
+    firsts = F.sequence(F.lit(1), F.greatest(F.size("tokens"), F.lit(1)), F.lit(size))
+    items = F.array_append(F.slice("tokens", F.col("first"), size), F.col("label"))
+    return (
+        examples.where(~is_long)
+        .unionByName(shortened)
+        .withColumn("first", F.explode(firsts))
+        .select(items.alias("items"))
+    )
+
+
 def _confident_rules(itemsets: DataFrame, mining: Mining) -> DataFrame:
     """Set each token combination's count with a label against its count without one."""
     labels = F.array(F.lit(ALLOW), F.lit(BLOCK))

@@ -87,6 +87,20 @@ def test_a_long_url_that_is_repeated_does_not_swamp_the_mining(spark):
     )
 
 
+def test_rare_words_between_two_tokens_do_not_hide_their_combination(spark):
+    def rules(n_rare_words):
+        rows = []
+        for n in range(120):
+            host, query = [("free", "bets"), ("free", "books"), ("news", "bets")][n % 3]
+            slug = "-".join("x" * (n + 1) + "y" * place for place in range(n_rare_words))
+            rows.append((f"http://{host}.test/{slug}?{query}", n % 3 == 0))
+        return mine_url_rules(frame(spark, LABELLED, rows))
+
+    from_long_urls = rules(30)
+    assert MinedRule(("host:free", "query:bets"), "block", 1.0, 40) in from_long_urls
+    assert from_long_urls == rules(0)
+
+
 def test_empty_and_tiny_tables_give_no_rules(spark):
     nothing, few = (frame(spark, LABELLED, [("http://a.test/", True)] * n) for n in (0, 5))
     assert mine_url_rules(nothing) == mine_url_rules(few) == []
