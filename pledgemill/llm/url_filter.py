@@ -8,8 +8,9 @@ import math
 import string
 import zlib
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations
 
 from pyspark.ml.fpm import FPGrowth
@@ -53,8 +54,8 @@ class Mining:
 
     A rule needs `min_support` of the labelled URLs behind it, and at least `min_examples`. At most
     `max_rules`, the most confident, make up the model. FP-growth lists every subset of a frequent
-    basket, so a URL with more than `basket_tokens` frequent tokens is mined as several baskets:
-    each of its tokens counts, but combines only with those in the same basket.
+    basket, so the combinations in a URL with more than `basket_tokens` frequent tokens are counted
+    length by length instead. That setting changes the cost, never the rules.
     """
 
     min_support: float = 0.002
@@ -98,13 +99,8 @@ def mine_url_rules(labelled: DataFrame, mining: Mining = Mining()) -> list[Mined
     with short_lived_scratch():
         examples = stage(examples.withColumn("row", F.monotonically_increasing_id()), "urls")
         needed = max(math.ceil(mining.min_support * examples.count()), mining.min_examples, 1)
-        baskets = stage(_baskets(examples, needed, mining.basket_tokens), "url_baskets")
-        n_baskets = baskets.count()
-        if needed > n_baskets:
-            return []
-        tasks = shuffle_partitions(labelled.sparkSession)
-        miner = FPGrowth(minSupport=(needed - 0.5) / n_baskets, numPartitions=tasks)
-        ranked = _confident_rules(miner.fit(baskets).freqItemsets, mining).collect()
+        counted = _count_combinations(examples, needed, mining)
+        ranked = _confident_rules(counted, mining).collect()
 
     rules: dict[tuple[str, ...], MinedRule] = {}
     for tokens, *evidence in ranked:
@@ -160,45 +156,110 @@ def _url_part(url: Column, number: int) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _URL_PARTS, number)
 
 
-def _baskets(examples: DataFrame, needed: int, size: int) -> DataFrame:
-    """Each example's tokens as `items`, at most `size` at a time, together with its label.
+def _count_combinations(examples: DataFrame, needed: int, mining: Mining) -> DataFrame:
+    """Combinations of `tokens`, the `n` URLs that have them, and their `verdict` and `support`.
 
-    A token that fewer than `needed` URLs have can be in no rule. Long URLs lose those first, so
-    that a slug or a session key never separates the tokens that matter.
+    FP-growth sees the narrow baskets only. A combination that also stands in a wide one is made of
+    the wide baskets' tokens, so those are counted over all URLs, and the larger count is the whole.
+    Only one that extends a unanimous combination, and so never decides, may be absent or too low.
     """
-    is_long = F.size("tokens") > size
-    spelled = ["row", "label", F.explode("tokens").alias("token")]
-    counts = examples.select(*spelled).groupBy("token").count()
-    frequent = stage(counts.where(F.col("count") >= needed).select("token"), "url_tokens")
-    shortened = (
-        lookup_join(examples.where(is_long).select(*spelled), frequent, ["token"], "left_semi")
+    spelled = examples.withColumn("token", F.explode("tokens"))
+    alone = spelled.select(F.array("token").alias("tokens"), "label", F.lit(1).alias("count"))
+    singles = stage(_tally(alone, needed), "url_tokens")
+    useful = _disputed(singles).select(F.explode("tokens").alias("token"))
+    is_wide = F.size("tokens") > mining.basket_tokens
+    shortened = _keep_tokens(examples.where(is_wide), useful)
+    baskets = stage(examples.where(~is_wide).unionByName(shortened), "url_baskets")
+
+    counts = [singles, _fp_growth(baskets.where(~is_wide), needed)]
+    if not (wide := baskets.where(is_wide)).isEmpty():
+        in_wide = stage(wide.select(F.explode("tokens").alias("token")).distinct(), "url_tokens")
+        counts += _count_by_length(_keep_tokens(baskets, in_wide), needed, mining.max_rule_tokens)
+    return (
+        reduce(DataFrame.unionByName, counts)
+        .where(F.size("tokens").between(1, mining.max_rule_tokens))
+        .groupBy("tokens")
+        .agg(F.max("n").alias("n"), F.max(F.struct("support", "verdict")).alias("best"))
+        .select("tokens", "n", "best.*")
+    )
+
+
+def _keep_tokens(examples: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Each example with those of its `tokens`, sorted, that are a wanted `token`, if it has any."""
+    spelled = examples.select("row", "label", F.explode("tokens").alias("token"))
+    return (
+        lookup_join(spelled, wanted, ["token"], "left_semi")
         .groupBy("row", "label")
         .agg(F.sort_array(F.collect_list("token")).alias("tokens"))
     )
-    firsts = F.sequence(F.lit(1), F.greatest(F.size("tokens"), F.lit(1)), F.lit(size))
-    items = F.array_append(F.slice("tokens", F.col("first"), size), F.col("label"))
+
+
+def _fp_growth(baskets: DataFrame, needed: int) -> DataFrame:
+    """The frequent itemsets: those without a label give `n`, and those with one its `support`."""
+    items = baskets.select(F.array_append("tokens", F.col("label")).alias("items"))
+    share = (needed - 0.5) / max(items.count(), needed)
+    miner = FPGrowth(minSupport=share, numPartitions=shuffle_partitions(baskets.sparkSession))
+    itemsets = miner.fit(items).freqItemsets.where(F.col("freq") >= needed)
+    labels = F.array(F.lit(ALLOW), F.lit(BLOCK))
+    label = F.get(F.array_intersect("items", labels), 0)
+    return itemsets.select(
+        F.sort_array(F.array_except("items", labels)).alias("tokens"),
+        F.col("freq").alias("n"),
+        F.when(label.isNotNull(), F.col("freq")).alias("support"),
+        label.alias("verdict"),
+    )
+
+
+def _count_by_length(baskets: DataFrame, needed: int, longest: int) -> Iterator[DataFrame]:
+    """The tallies of all pairs in sorted baskets, then of what extends the disputed ones, in turn.
+
+    Equal baskets, as a URL template makes them, are spelled out only once.
+    """
+    distinct = baskets.groupBy(F.col("tokens").alias("basket"), "label").count()
+    grown = (
+        stage(distinct, "url_baskets")
+        .repartition(shuffle_partitions(baskets.sparkSession))
+        .select("*", F.posexplode("basket").alias("last", "token"))
+        .select("basket", "label", "count", "last", F.array("token").alias("tokens"))
+    )
+    later = F.slice("basket", F.col("last") + 2, F.size("basket"))
+    for length in range(2, longest + 1):
+        grown = (
+            grown.select("*", F.posexplode(later).alias("skipped", "token"))
+            .withColumn("last", F.col("last") + F.col("skipped") + 1)
+            .withColumn("tokens", F.concat("tokens", F.array("token")))
+            .drop("skipped", "token")
+        )
+        tallies = stage(_tally(grown, needed), "url_combinations")
+        yield tallies
+        if length < longest:
+            grown = lookup_join(grown, _disputed(tallies), ["tokens"], "left_semi")
+
+
+def _tally(occurrences: DataFrame, needed: int) -> DataFrame:
+    """Add up each `count` by `tokens`, and keep those whose commoner `label` has enough support."""
+    n, blocked = F.sum("count"), F.sum(F.when(F.col("label") == BLOCK, F.col("count")).otherwise(0))
+    support = F.greatest(blocked, n - blocked)
+    verdict = F.when(blocked == support, BLOCK).otherwise(ALLOW)
     return (
-        examples.where(~is_long)
-        .unionByName(shortened)
-        .withColumn("first", F.explode(firsts))
-        .select(items.alias("items"))
+        occurrences.groupBy("tokens")
+        .agg(n.alias("n"), support.alias("support"), verdict.alias("verdict"))
+        .where(F.col("support") >= needed)
     )
 
 
-def _confident_rules(itemsets: DataFrame, mining: Mining) -> DataFrame:
+def _disputed(tallies: DataFrame) -> DataFrame:
+    """The `tokens` seen with both labels. No further token can improve on a unanimous rule."""
+    return tallies.where(F.col("support") < F.col("n")).select("tokens")
+
+
+def _confident_rules(counted: DataFrame, mining: Mining) -> DataFrame:
     """Set each token combination's count with a label against its count without one."""
-    labels = F.array(F.lit(ALLOW), F.lit(BLOCK))
-    tokens = F.sort_array(F.array_except("items", labels))
-    label = F.get(F.array_intersect("items", labels), 0)
-    with_label = F.when(label.isNotNull(), F.struct("freq", label.alias("verdict")))
-    confidence = F.col("best.freq") / F.col("n")
+    confidence = F.col("support") / F.col("n")
     return (
-        itemsets.where(F.size(tokens).between(1, mining.max_rule_tokens))
-        .groupBy(tokens.alias("tokens"))
-        .agg(F.max(with_label).alias("best"), F.max("freq").alias("n"))
-        .where(confidence >= mining.min_confidence)
-        .select("tokens", "best.verdict", confidence.alias("confidence"), "best.freq")
-        .orderBy(F.desc("confidence"), F.desc("freq"), F.size("tokens"), "tokens")
+        counted.where(confidence >= mining.min_confidence)
+        .select("tokens", "verdict", confidence.alias("confidence"), "support")
+        .orderBy(F.desc("confidence"), F.desc("support"), F.size("tokens"), "tokens")
         .limit(mining.max_rules)
     )
 

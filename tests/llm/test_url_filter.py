@@ -4,6 +4,8 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import pytest
+
 from pledgemill.llm.queries import SITE_RULES, label_urls
 from pledgemill.llm.url_filter import MinedRule, Mining, PrefixRule, judge_urls, mine_url_rules
 from tests.llm.corpus import prose, with_clashes
@@ -101,6 +103,41 @@ def test_rare_words_between_two_tokens_do_not_hide_their_combination(spark):
     assert from_long_urls == rules(0)
 
 
+def test_a_long_template_between_two_tokens_does_not_hide_their_combination(spark):
+    template = "/".join("abcdefghijkl")
+    pairs = [("free", "bets"), ("free", "books"), ("news", "bets")]
+    urls = [f"http://{host}.test/{template}?{query}" for host, query in pairs]
+    labelled = frame(spark, LABELLED, [(url, url == urls[0]) for url in urls] * 40)
+    rules = mine_url_rules(labelled)
+    assert MinedRule(("host:free", "query:bets"), "block", 1.0, 40) in rules
+    judged = judge_urls(labelled, mined_rules=rules).groupBy("blocked", "verdict").count()
+    assert_same_rows(judged, [(True, "block", 40), (False, "allow", 80)])
+
+
+@pytest.mark.parametrize("longest, joins", [(3, "no_broadcast"), (4, "spark")])
+def test_short_and_long_urls_together_give_exact_evidence(spark, request, longest, joins):
+    request.getfixturevalue(joins)
+    rng, rows, counts = random.Random(0), [], Counter()
+    for n in range(600):
+        words = rng.sample("abcdefghijklmnopqr", 14) if n % 3 == 0 else rng.sample("abjqrxyz", 4)
+        is_bad = {*"ajr"} <= {*words} or {*"bx"} <= {*words} or "z" in words or rng.random() < 0.1
+        rows.append(("http://test/" + "/".join(words), is_bad))
+        tokens = ["host:test", *sorted(f"path:{word}" for word in words)]
+        for length in range(1, longest + 1):
+            counts.update((subset, is_bad) for subset in combinations(tokens, length))
+
+    strong = [
+        MinedRule(tokens, "block" if is_bad else "allow", n / (n + counts[tokens, not is_bad]), n)
+        for (tokens, is_bad), n in counts.items()
+        if n >= 20 and n >= 4 * counts[tokens, not is_bad]
+    ]
+    expected = []
+    for rule in sorted(strong, key=lambda r: (-r.confidence, -r.support, len(r.tokens), r.tokens)):
+        if not any({*better.tokens} < {*rule.tokens} for better in expected):
+            expected.append(rule)
+    assert mine_url_rules(frame(spark, LABELLED, rows), Mining(max_rule_tokens=longest)) == expected
+
+
 def test_empty_and_tiny_tables_give_no_rules(spark):
     nothing, few = (frame(spark, LABELLED, [("http://a.test/", True)] * n) for n in (0, 5))
     assert mine_url_rules(nothing) == mine_url_rules(few) == []
