@@ -1,7 +1,7 @@
 """Allowing or blocking URLs by hand-written rules, and by association rules mined from labels.
 
 Mining and matching both run in the JVM. Judging a table is one pass without a shuffle, so a host
-with a third of all the URLs costs nothing extra.
+with a third of all the URLs costs nothing extra. Only a model too large for the plan needs a join.
 """
 
 import math
@@ -11,8 +11,8 @@ from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import combinations
 
+import pyarrow as pa
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +24,8 @@ from pledgemill.session import shuffle_partitions
 from pledgemill.sources.scratch import short_lived_scratch, stage
 
 ALLOW, BLOCK = "allow", "block"
+# This many mined rules travel in the plan. Any further ones are joined as a table.
+INDEX_RULES = 20_000
 
 # Host, path and query string, from the first "://" on.
 _URL_PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
@@ -52,17 +54,16 @@ class MinedRule:
 class Mining:
     """Which rules are worth having.
 
-    A rule needs `min_support` of the labelled URLs behind it, and at least `min_examples`. At most
-    `max_rules`, the most confident, make up the model. FP-growth lists every subset of a frequent
-    basket, so the combinations in a URL with more than `basket_tokens` frequent tokens are counted
-    length by length instead. That setting changes the cost, never the rules.
+    A rule needs `min_support` of the labelled URLs behind it, and at least `min_examples`.
+    FP-growth lists every subset of a frequent basket, so the combinations in a URL with more than
+    `basket_tokens` frequent tokens are counted length by length instead. That setting changes the
+    cost, never the rules.
     """
 
     min_support: float = 0.002
     min_examples: int = 20
     min_confidence: float = 0.8
     max_rule_tokens: int = 3
-    max_rules: int = 20_000
     basket_tokens: int = 12
 
 
@@ -100,14 +101,10 @@ def mine_url_rules(labelled: DataFrame, mining: Mining = Mining()) -> list[Mined
         examples = stage(examples.withColumn("row", F.monotonically_increasing_id()), "urls")
         needed = max(math.ceil(mining.min_support * examples.count()), mining.min_examples, 1)
         counted = _count_combinations(examples, needed, mining)
-        ranked = _confident_rules(counted, mining).collect()
-
-    rules: dict[tuple[str, ...], MinedRule] = {}
-    for tokens, *evidence in ranked:
-        subsets = (part for n in range(len(tokens)) for part in combinations(tokens, n + 1))
-        if not any(subset in rules for subset in subsets):
-            rules[tuple(tokens)] = MinedRule(tuple(tokens), *evidence)
-    return list(rules.values())
+        confident = stage(_confident_rules(counted, mining), "url_rules")
+        rank = [F.desc("confidence"), F.desc("support"), F.size("tokens"), "tokens"]
+        ranked = _drop_dominated(confident).orderBy(*rank).collect()
+    return [MinedRule(tuple(tokens), *evidence) for tokens, *evidence in ranked]
 
 
 def judge_urls(
@@ -115,6 +112,7 @@ def judge_urls(
     prefix_rules: Sequence[PrefixRule] = (),
     mined_rules: Sequence[MinedRule] = (),
     default: str = ALLOW,
+    index_rules: int = INDEX_RULES,
 ) -> DataFrame:
     """Add a `verdict` on each `url`, with its `host` and `path` and the rules that fit.
 
@@ -125,17 +123,20 @@ def judge_urls(
     Among equally long prefix rules the longer host wins, then blocking. A null URL, or one without
     `://`, has an empty host and path and fits no rule. Every row is judged on its own, repeated
     ones too, and an empty table stays empty.
+
+    Mined rules after the first `index_rules` are matched by a join, which reads the URLs once more.
     """
     url = F.col("url")
-    tokens, best = unused_name("_tokens", df), unused_name("_best", df)
+    tokens, best, joined = (unused_name(name, df) for name in ("_tokens", "_best", "_joined"))
+    indexed, further = mined_rules[:index_rules], mined_rules[index_rules:]
     outcomes = constant(
-        [
-            {"name": " & ".join(rule.tokens), "verdict": rule.verdict, "sure": rule.confidence}
-            for rule in mined_rules
-        ],
+        [_outcome(rule) for rule in indexed],
         "array<struct<name: string, verdict: string, sure: double>>",
     )
     mined = F.get(outcomes, F.col(best))
+    if further:
+        matches = _joined_matches(df, further).withColumnRenamed("outcome", joined)
+        df, mined = lookup_join(df, matches, ["url"]), F.coalesce(mined, F.col(joined))
     written = _longest_fit(F.col("host"), F.col("path"), prefix_rules)
     verdicts = {
         "rule": written["name"],
@@ -146,9 +147,9 @@ def judge_urls(
     }
     return (
         df.withColumns({"host": host_of(url), "path": path_of(url), tokens: url_tokens(url)})
-        .withColumn(best, _first_match(F.col(tokens), mined_rules))
+        .withColumn(best, _first_match(F.col(tokens), indexed))
         .withColumns(verdicts)
-        .drop(tokens, best)
+        .drop(tokens, best, joined)
     )
 
 
@@ -255,13 +256,60 @@ def _disputed(tallies: DataFrame) -> DataFrame:
 
 def _confident_rules(counted: DataFrame, mining: Mining) -> DataFrame:
     """Set each token combination's count with a label against its count without one."""
-    confidence = F.col("support") / F.col("n")
-    return (
-        counted.where(confidence >= mining.min_confidence)
-        .select("tokens", "verdict", confidence.alias("confidence"), "support")
-        .orderBy(F.desc("confidence"), F.desc("support"), F.size("tokens"), "tokens")
-        .limit(mining.max_rules)
+    confidence = (F.col("support") / F.col("n")).alias("confidence")
+    rules = counted.select("tokens", "verdict", confidence, "support")
+    return rules.where(F.col("confidence") >= mining.min_confidence)
+
+
+def _drop_dominated(rules: DataFrame) -> DataFrame:
+    """The rules that have stronger evidence than every rule made of only some of their tokens."""
+    evidence = F.struct("confidence", "support")
+    masks = F.sequence(F.lit(1), F.pow(2, F.size("tokens")).cast("bigint") - 2)
+    part = F.filter("tokens", lambda _, place: F.getbit("mask", place) == 1)
+    parts = (
+        rules.where(F.size("tokens") > 1)
+        .withColumn("mask", F.explode(masks))
+        .withColumn("part", part)
+    )
+    rivals = rules.select(F.col("tokens").alias("part"), evidence.alias("rival"))
+    dominated = lookup_join(parts, rivals, ["part"], "inner").where(F.col("rival") >= evidence)
+    return rules.join(dominated.select("tokens"), "tokens", "anti")
+
+
+def _outcome(rule: MinedRule) -> dict:
+    return {"name": " & ".join(rule.tokens), "verdict": rule.verdict, "sure": rule.confidence}
+
+
+def _joined_matches(df: DataFrame, rules: Sequence[MinedRule]) -> DataFrame:
+    """Each distinct `url` that has all the tokens of some rule, with the first one's `outcome`.
+
+    This is the inverted index of `_first_match` as a table, with one row for each token.
+    """
+    uses = Counter(token for rule in rules for token in rule.tokens)
+    entries = [
+        {"token": min(rule.tokens, key=uses.get), "number": number}
+        | {"needs": list(rule.tokens), **_outcome(rule)}
+        for number, rule in enumerate(rules)
+    ]
+    outcome = F.struct("name", "verdict", "sure").alias("outcome")
+    postings = (
+        df.sparkSession.createDataFrame(pa.Table.from_pylist(entries))
+        .groupBy("token")
+        .agg(F.collect_list(F.struct("number", "needs", outcome)).alias("rules"))
+    )
+    urls = stage(df.select("url").distinct().withColumn("tokens", url_tokens(F.col("url"))), "urls")
+    spelled = urls.withColumn("token", F.explode("tokens"))
+    fitting = F.filter(
+        "rules",
+        lambda rule: F.forall(rule.needs, lambda needed: F.array_contains("tokens", needed)),
+    )
+    matches = (
+        lookup_join(spelled, stage(postings, "url_rules"), ["token"], "inner")
+        .select("url", F.array_min(fitting).alias("first"))
+        .groupBy("url")
+        .agg(F.min("first")["outcome"].alias("outcome"))
     )
+    return stage(matches.where(F.col("outcome").isNotNull()), "url_matches")
 
 
 def _first_match(tokens: Column, rules: Sequence[MinedRule]) -> Column:

@@ -1,10 +1,12 @@
 """All URLs are made up."""
 
 import random
+import string
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
+from pyspark.sql import functions as F
 
 from pledgemill.llm.queries import SITE_RULES, label_urls
 from pledgemill.llm.url_filter import MinedRule, Mining, PrefixRule, judge_urls, mine_url_rules
@@ -138,6 +140,37 @@ def test_short_and_long_urls_together_give_exact_evidence(spark, request, longes
     assert mine_url_rules(frame(spark, LABELLED, rows), Mining(max_rule_tokens=longest)) == expected
 
 
+@pytest.mark.parametrize("n_hosts, n_words", [(70, 12), (20_001, 1)])
+def test_many_sure_rules_do_not_crowd_out_a_less_sure_one(spark, n_hosts, n_words):
+    words = map("".join, product(string.ascii_lowercase, repeat=4))
+    hosts = [".".join(next(words) for _ in range(n_words)) for _ in range(n_hosts)]
+    rows = [(f"http://{host}/", False) for host in hosts] * 2
+    rows += [("http://casino/", n > 0) for n in range(10)]
+    rules = mine_url_rules(frame(spark, LABELLED, rows), Mining(min_support=0, min_examples=2))
+    assert len(rules) == n_hosts * n_words + 1
+    assert rules[-1] == MinedRule(("host:casino",), "block", 0.9, 9)
+    urls = frame(spark, "url string", [("http://casino/",), (f"http://casino.{hosts[0]}/",)])
+    judged = judge_urls(urls, mined_rules=rules).select("verdict", "mined_rule")
+    assert_same_rows(judged, [("block", "host:casino"), ("allow", "host:aaaa")])
+
+
+@pytest.mark.parametrize("index_rules, joins", [(0, "spark"), (1, "no_broadcast")])
+def test_joined_rules_decide_as_indexed_ones_do(spark, request, index_rules, joins):
+    request.getfixturevalue(joins)
+    rules = [
+        MinedRule(("host:bets", "host:free"), "block", 1.0, 30),
+        MinedRule(("host:news", "path:en"), "allow", 0.95, 30),
+        MinedRule(("host:casino",), "block", 0.9, 30),
+        MinedRule(("path:en",), "allow", 0.8, 30),
+    ]
+    rows = [*[row[:1] for row in examples(2, 100)], (None,), ("",), ("http://casino.com/",)] * 2
+    urls = with_clashes(frame(spark, "url string", rows)).withColumn("_joined", F.lit("mine"))
+    indexed = judge_urls(urls, SITE_RULES, rules, "other")
+    joined = judge_urls(urls, SITE_RULES, rules, "other", index_rules)
+    assert joined.columns == indexed.columns
+    assert_same_rows(joined, tuples(indexed))
+
+
 def test_empty_and_tiny_tables_give_no_rules(spark):
     nothing, few = (frame(spark, LABELLED, [("http://a.test/", True)] * n) for n in (0, 5))
     assert mine_url_rules(nothing) == mine_url_rules(few) == []
