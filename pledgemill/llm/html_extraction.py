@@ -1,10 +1,11 @@
 """The main text of web pages, found by comparing each page with others from its host."""
 
+import string
 from collections.abc import Iterable, Iterator
 from itertools import groupby
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pledgemill.llm.texts import Texts, chunks
@@ -17,6 +18,14 @@ from pledgemill.sources.scratch import stage
 PAGES_PER_WRAPPER = 48
 # Pages that are compared together hold this much HTML, and one more page, at most.
 WRAPPER_BYTES = 16 * 1024 * 1024
+# A layout with the pages to fill this share of a group gets groups of its own.
+OWN_GROUP_SHARE = 0.25
+
+# The start of an element that lays a page out: its tag, and the first of its classes.
+_BOX = (
+    r"(?i)<(div|section|article|main|header|footer|nav|aside|form|table)\b"
+    r"""(?:[^<>]*?\sclass\s*=\s*["']?\s*([\w-]*))?"""
+)
 
 
 def extract_main_text(pages: DataFrame, pages_per_wrapper: int = PAGES_PER_WRAPPER) -> DataFrame:
@@ -26,9 +35,10 @@ def extract_main_text(pages: DataFrame, pages_per_wrapper: int = PAGES_PER_WRAPP
     notices, adverts, forms, scripts and reader comments. Character references are decoded, white
     space inside a block becomes one space, and blocks are joined in page order by a line feed.
 
-    Each host's pages are dealt by hash into groups of about `pages_per_wrapper`. A group induces
-    its wrapper from all its pages, so every page is parsed once, the HTML is shuffled once, and a
-    large host is spread over the cluster. A page alone on its host is read by its markup only.
+    Each host's pages are dealt by layout, then by hash, into groups of about `pages_per_wrapper`.
+    A group induces its wrapper from all its pages, so every page is parsed once, a large host is
+    spread over the cluster, and the pages of a rare layout still meet. A page alone on its host is
+    read by its markup only.
 
     Null or empty HTML gives an empty text. Pages whose URL is null or has no host are compared
     with each other. Rows with null or repeated ids each keep their row, copies of an article
@@ -38,14 +48,15 @@ def extract_main_text(pages: DataFrame, pages_per_wrapper: int = PAGES_PER_WRAPP
         raise ValueError("A wrapper needs at least one page.")
     prepare_workers(pages.sparkSession)
     site = F.xxhash64(host_of(F.col("url"))).alias("site")
-    hosted = pages.select("page_id", "url", "html", site)
-    n_groups = F.ceil(F.count("*") / pages_per_wrapper).alias("n_groups")
-    large_sites = stage(hosted.groupBy("site").agg(n_groups).where("n_groups > 1"), "sites")
+    hosted = pages.select("page_id", "url", "html", site, _skeleton(F.col("html")).alias("parts"))
+    hosted = hosted.withColumn("layout", F.xxhash64("site", "parts"))
+    places = stage(_place_layouts(hosted, pages_per_wrapper), "places")
 
-    group = F.xxhash64("site", F.pmod(F.xxhash64("page_id", "url"), "n_groups")).alias("group")
+    number = F.col("first") + F.pmod(F.xxhash64("page_id", "url"), "n_groups")
+    group = F.xxhash64("site", "home", number).alias("group")
     schema = pages.select("page_id", "url", F.lit("").alias("text")).schema
     return (
-        lookup_join(hosted, large_sites, ["site"])
+        lookup_join(hosted, places, ["layout"])
         .select("page_id", "url", "html", group)
         .repartition("group")
         .sortWithinPartitions("group", "page_id", "url", F.xxhash64("html"))
@@ -54,6 +65,64 @@ def extract_main_text(pages: DataFrame, pages_per_wrapper: int = PAGES_PER_WRAPP
     )
 
 
+def _skeleton(html: Column) -> Column:
+    """Hashes of the body and the kinds of box in it. Their order, count and digits play no part."""
+    boxes = F.array_distinct(F.regexp_extract_all(F.coalesce(html, F.lit("")), F.lit(_BOX), 0))
+
+    def kind(box: Column) -> Column:
+        named = F.lower(F.regexp_replace(box, _BOX, "$1.$2"))
+        return F.xxhash64(F.translate(named, string.digits, ""))
+
+    kinds = F.array_union(F.transform(boxes, kind), F.array(F.xxhash64(F.lit("body"))))
+    return F.sort_array(kinds)
+
+
+def _place_layouts(hosted: DataFrame, size: int) -> DataFrame:
+    """Each large host's `layout`s: their pages fill `n_groups` of a `home`, from the `first` on.
+
+    A common layout is its own home. A rare one may be a mere variant, so it goes whole into one
+    group of the closest common one. There the layouts with the same mark fill as few as they can.
+    """
+    layouts = stage(hosted.groupBy("site", "layout", "parts").count(), "layouts")
+    n_pages, common = F.sum("count"), OWN_GROUP_SHARE * size
+    large_sites = layouts.groupBy("site").agg(n_pages.alias("n")).where(F.col("n") > size)
+    to_place = lookup_join(layouts, large_sites, ["site"], "left_semi")
+    homes = stage(_find_homes(to_place, common), "homes")
+
+    guests = homes.where(is_rare := F.col("count") < common)
+    by_home = guests.groupBy("site", "home").agg(n_pages.alias("n_guests"))
+    by_mark = guests.groupBy("site", "home", "mark").agg(n_pages.alias("n_alike"))
+    counted = lookup_join(homes, by_home, ["site", "home"])
+    counted = lookup_join(counted, by_mark, ["site", "home", "mark"])
+    n_shared = F.ceil(F.greatest("n_own", "n_guests") / size)
+    place = F.pmod("mark", n_shared) + F.pmod("layout", F.ceil(F.col("n_alike") / size))
+    first = F.when(is_rare, place % n_shared).otherwise(0).alias("first")
+    return counted.select("layout", "home", first, F.ceil(F.col("count") / size).alias("n_groups"))
+
+
+def _find_homes(layouts: DataFrame, common: float) -> DataFrame:
+    """Give each layout a `home` of `n_own` pages, if its host has a common layout, and a `mark`.
+
+    A rare layout's home is the largest layout with the least widespread part that it shares with
+    common ones. Its mark is its most widespread other part, which its own variants have too.
+    """
+    parts = layouts.select("site", "layout", "count", F.explode("parts").alias("part"))
+    itself = F.struct(F.col("count").alias("n_own"), F.col("layout").alias("home"))
+    uses = parts.groupBy("site", "part").agg(F.sum("count").alias("n"), F.max(itself).alias("top"))
+    is_shared = F.col("top.n_own") >= common
+    closest = F.min(F.when(is_shared, F.struct("n", "top")))["top"]
+    mark = F.max(F.when(~is_shared, F.struct("n", "part")))["part"]
+    return (
+        lookup_join(parts, uses, ["site", "part"])
+        .groupBy("site", "layout", "count")
+        .agg(
+            F.when(F.col("count") >= common, itself).otherwise(closest).alias("closest"),
+            F.coalesce(mark, F.col("layout")).alias("mark"),
+        )
+        .select("site", "layout", "count", "mark", "closest.*")
+    )
+
+
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for _, group in groupby(_pages(batches), key=lambda page: page[-1]):
         for pages in _bounded(group):
