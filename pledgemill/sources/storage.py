@@ -76,6 +76,11 @@ def absolute_path(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toUri().getPath()
 
 
+def is_mounted_folder(spark: SparkSession, location: str) -> bool:
+    """Whether a folder is there that can be opened without Hadoop, at its `absolute_path`."""
+    return _locate(spark, location)[0].getScheme() == "file" and is_folder(spark, location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if there is no such folder."""
     file_system, path = _locate(spark, folder)
@@ -92,16 +97,11 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     file_system, root = _locate(spark, qualified(spark, folder))
     apache, lists = spark._jvm.org.apache, spark._jvm.org.apache.commons.collections4
-    if file_system.getScheme() == "file":
-        # Hadoop would start a process for every local file to learn its permissions.
-        root = file_system.pathToFile(root)
-        found = apache.commons.io.FileUtils.listFiles(root, None, True)
-    else:
-        walk = file_system.listFiles(root, True)
-        listed = apache.hadoop.util.functional.RemoteIterators.toList(walk)
-        statuses = spark.sparkContext._gateway.new_array(apache.hadoop.fs.FileStatus, len(listed))
-        spark._jvm.System.arraycopy(listed.toArray(), 0, statuses, 0, len(listed))
-        found = lists.IteratorUtils.getIterator(apache.hadoop.fs.FileUtil.stat2Paths(statuses))
+    walk = file_system.listFiles(root, True)
+    listed = apache.hadoop.util.functional.RemoteIterators.toList(walk)
+    statuses = spark.sparkContext._gateway.new_array(apache.hadoop.fs.FileStatus, len(listed))
+    spark._jvm.System.arraycopy(listed.toArray(), 0, statuses, 0, len(listed))
+    found = lists.IteratorUtils.getIterator(apache.hadoop.fs.FileUtil.stat2Paths(statuses))
     names = lists.CollectionUtils.collect(found, lists.TransformerUtils.stringValueTransformer())
     table = spark._jsparkSession.createDataset(names, apache.spark.sql.Encoders.STRING()).toDF()
     inside = F.substr("value", F.lit(len(root.toString().rstrip("/")) + 2))

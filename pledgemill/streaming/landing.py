@@ -34,7 +34,7 @@ class ExportLoader(StreamJob):
     rename.
 
     Spark's file source overlooks empty files and folders that start with `_` or `.`. So a folder
-    is listed at every trigger, and the new paths are recorded as a batch before they are loaded.
+    is listed once per trigger, and the new paths are recorded as a batch before they are loaded.
     """
 
     def __init__(
@@ -94,15 +94,17 @@ class ExportLoader(StreamJob):
         if is_packed(self.landing):
             super()._store(batch, number)
             return
-        while self._claim(number := self.table.last_batch + 1):
-            super()._store(self._claimed.read_batch(number), number)
+        folder = FolderLanding(self.spark, self.landing, self.naming)
+        with short_lived_scratch():
+            landed = folder.paths(self.naming.snapshot_year.isNotNull())
+            while self._claim(number := self.table.last_batch + 1, landed):
+                super()._store(self._claimed.read_batch(number), number)
 
-    def _claim(self, number: int) -> bool:
+    def _claim(self, number: int, landed: DataFrame) -> bool:
         """Settle which files a batch has, so that a replay loads the same. False if none is new."""
         self._claimed.refresh()
         if self._claimed.last_batch >= number:
             return True
-        landed = self._exports_among(FolderLanding(self.spark, self.landing, self.naming).paths())
         unseen = landed.join(self.table.read(), "path", "anti")
         with short_lived_scratch():
             new = stage(unseen.orderBy("path").limit(self.files_per_batch), "arrivals")
