@@ -32,6 +32,7 @@ MAX_ITERATIONS = 1000
 TOLERANCE = 1e-12
 GROVES = 5
 ROWS_PER_FOREST_TASK = 200_000
+FOREST_TASKS_PER_CORE = 4
 
 _MLLIB_COLUMNS = {
     "featuresCol": "_vector",
@@ -144,7 +145,8 @@ def fit_forest(
 
     Every task ships a histogram for every node that it grows, however few rows it holds. So the
     tasks are kept few and full, and the trees, which are independent of each other, are grown in
-    several groves at once.
+    several groves at once. But each growing grove caches its own copy of all the rows, so only as
+    many grow together as keep the cores busy. Their order has no bearing on the trees.
     """
     n_rows = sum(outcomes or count_outcomes(train))
     codes = _codes_for(train, features, codes)
@@ -158,7 +160,9 @@ def fit_forest(
     examples = examples.withMetadata("target", _TWO_CLASSES)
 
     groves = [_grove(settings, number) for number in range(min(GROVES, settings.trees))]
-    grown = side_by_side(train.sparkSession, [partial(grove.fit, examples) for grove in groves])
+    spark = train.sparkSession
+    at_once = math.ceil(FOREST_TASKS_PER_CORE * spark.sparkContext.defaultParallelism / tasks)
+    grown = side_by_side(spark, [partial(grove.fit, examples) for grove in groves], at_once)
     return SuccessModel(features, codes, Scaling(), PipelineModel([assembler, *grown]))
 
 

@@ -3,7 +3,10 @@
 from dataclasses import asdict, dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import ProbabilisticClassificationModel
+from pyspark.ml.classification import (
+    ProbabilisticClassificationModel,
+    RandomForestClassificationModel,
+)
 from pyspark.ml.feature import OneHotEncoderModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -36,8 +39,13 @@ class SuccessModel:
 
         The last two are null where `status` is `missing_feature` or `unknown_category` rather
         than `scored`. A model with category indicators scores unknown categories too.
+
+        A forest takes each task's rows in the order of their features. Neighbours then follow the
+        same branches, which the processor still has in its cache.
         """
         rows = label_encode(campaigns, self.codes)
+        if self._is_forest and not rows.isStreaming:
+            rows = rows.sortWithinPartitions(*reversed(self.features.encoded_columns))
         is_missing = F.array(*[F.col(name).isNull() for name in self.features.columns])
         status = F.when(F.array_contains(is_missing, True), "missing_feature")
         if self.codes is not None and not self._has_indicators:
@@ -122,6 +130,10 @@ class SuccessModel:
             if isinstance(stage, ProbabilisticClassificationModel)
         ]
 
+    @property
+    def _is_forest(self) -> bool:
+        return isinstance(self.stages.stages[-1], RandomForestClassificationModel)
+
     @property
     def _has_indicators(self) -> bool:
         return isinstance(self.stages.stages[0], OneHotEncoderModel)

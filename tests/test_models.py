@@ -7,6 +7,8 @@ from datetime import datetime, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
@@ -253,6 +255,37 @@ class TestForest:
             second = fit_forest(rows.repartition(5), settings=SMALL_FOREST)
         assert sorted(tuples(first.score(rows))) == sorted(tuples(second.score(rows)))
 
+    def test_groves_take_turns_when_one_keeps_the_cores_busy(self, spark, monkeypatch):
+        rows = spark.range(700_000).selectExpr(
+            "id", "double(id % 7) AS v", "int(xxhash64(id) % 7 > id % 7 - 3) AS target"
+        )
+        fit, changes = RandomForestClassifier.fit, []
+
+        def watched_fit(grove, examples):
+            changes.append(1)
+            grown = fit(grove, examples)
+            changes.append(-1)
+            return grown
+
+        def grow(cores):
+            changes.clear()
+            monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+            model = fit_forest(rows, Features(("v",)), settings=ForestSettings(3, max_depth=1))
+            return np.cumsum(changes).max(), sorted(tuples(model.score(rows.where("id < 7"))))
+
+        monkeypatch.setattr(RandomForestClassifier, "fit", watched_fit)
+        (on_one_core, in_turn), (on_many_cores, together) = grow(1), grow(64)
+        assert (on_one_core, on_many_cores) == (1, 3)
+        assert in_turn == together
+
+    def test_like_campaigns_are_scored_in_a_row_without_a_shuffle(self, spark):
+        rows = spark.range(60, numPartitions=2).selectExpr(
+            "double(id % 3) AS v", "int(id % 3 = 0) AS target"
+        )
+        model = fit_forest(rows, Features(("v",)), settings=ForestSettings(1, max_depth=1))
+        in_each_task = [(0.0, 1)] * 10 + [(1.0, 0)] * 10 + [(2.0, 0)] * 10
+        assert tuples(model.score(rows).select("v", "prediction")) == in_each_task * 2
+
 
 @pytest.mark.parametrize("fit", [fit_logistic, fit_forest])
 def test_training_needs_both_outcomes(spark, fit):
