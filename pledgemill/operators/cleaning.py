drop_exact_duplicates: shuffle a row's texts as one key

Symptom: Counting the copies of export rows shuffled 3.5 times the bytes that it read.
Evidence: 1,239,397 of 1,244,143 rows cross the one exchange, 185 MB in all, and each of their 14 short text columns carries its own offset, length and padding.
Fix: Group by the texts joined into one string and split them after counting. Rows with a separator or malformed UTF-8 keep their texts apart, so results are unchanged. Nothing is broadcast.
Effect: at 1 GB of input CPU 366 -> 349 s, shuffle 1.88 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 235 -> 201 MB; at 6 GB of input CPU 1325 -> 1155 s, shuffle 11.24 -> 6.18 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 3.17 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 570 -> 403 MB; with hot keys, at 1 GB of input CPU 374 -> 334 s, shuffle 1.88 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 235 -> 201 MB.

@@ -19,12 +19,47 @@ _EXACT_TIMES = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
+# Control characters that stand between joined texts, and for a null among them.
+_SEPARATOR, _NULL_TEXT = "\x1f", "\x1e"
+
 
 def drop_exact_duplicates(df: DataFrame, count_as: str | None = None) -> DataFrame:
-    """One row per distinct row, nulls equalling nulls. `count_as` adds how often it came."""
+    """One row per distinct row, nulls equalling nulls. `count_as` adds how often it came.
+
+    In a shuffle, each text column costs an offset, a length and padding, which outweigh a short
+    value. So rows are counted with their texts joined into one, and split again afterwards.
+    """
     if count_as is None:
         return df.distinct()
-    return df.groupBy(*[column(name) for name in df.columns]).agg(F.count("*").alias(count_as))
+    texts = [name for name, dtype in df.dtypes if dtype == "string"]
+    # Two columns take the place of the texts, so fewer than three gain nothing.
+    if len(texts) < 3:
+        return df.groupBy(*[column(name) for name in df.columns]).agg(F.count("*").alias(count_as))
+
+    joined, apart, copies = (unused_name(name, df) for name in ("_joined", "_apart", "_copies"))
+    values = [column(name) for name in texts]
+    line = F.concat_ws(_SEPARATOR, *[F.coalesce(value, F.lit(_NULL_TEXT)) for value in values])
+    can_join = _survive_joining(values)
+    counted = df.groupBy(
+        *[column(name) for name in df.columns if name not in texts],
+        F.when(can_join, line).alias(joined),
+        F.when(~can_join, F.array(*values)).alias(apart),
+    ).agg(F.count("*").alias(copies))
+    restored = {
+        name: F.coalesce(F.nullif(F.col(joined)[i], F.lit(_NULL_TEXT)), F.col(apart)[i])
+        for i, name in enumerate(texts)
+    }
+    return (
+        counted.withColumn(joined, F.split(joined, _SEPARATOR))
+        .withColumns(restored)
+        .select(*[column(name) for name in df.columns], F.col(copies).alias(count_as))
+    )
+
+
+def _survive_joining(texts: Sequence[Column]) -> Column:
+    """Whether these texts would come back unchanged. `split` rewrites bytes that aren't UTF-8."""
+    content = F.concat_ws(" ", *texts)
+    return F.is_valid_utf8(content) & ~content.contains(_SEPARATOR) & ~content.contains(_NULL_TEXT)
 
 
 def row_digest() -> Column:

@@ -1,11 +1,14 @@
 """The cleaning rules on rows written by hand, and the shape of their plans."""
 
+from collections import Counter
+from itertools import product
+
 import pytest
 
 from pledgemill.errors import BrokenExportError, MissingInputError
 from pledgemill.operators import auditing, columns
 from pledgemill.operators.alignment import align_exports
-from pledgemill.operators.cleaning import clean, keep_latest_per_id
+from pledgemill.operators.cleaning import clean, drop_exact_duplicates, keep_latest_per_id
 from pledgemill.operators.scope import Scope
 from pledgemill.queries import cleaning, snapshots, success
 from tests.support.frames import assert_same_rows, executed_plan, frame, tuples
@@ -52,6 +55,38 @@ def test_the_latest_row_in_scope_survives(raw):
     )
 
 
+def with_copies(rows):
+    return [(*row, copies) for row, copies in Counter(rows).items()]
+
+
+def test_copies_are_counted_byte_for_byte(spark):
+    # Made up for the test: stray separators, and text that is deliberately not valid UTF-8.
+    texts = ["", " ", "a", "A", "\x00", "\x1e", "\x1f", "a\x1f", "\x1fa", "\xe9", "e\u0301"]
+    values = [None, b"\xc3", b"\xa9", *[text.encode() for text in texts]]
+    rows = list(product([None, 1], values, values, values))
+    rows += rows[::3] + rows[::7]
+    stored = frame(spark, "id bigint, a binary, b binary, c binary", rows)
+    as_text = stored.selectExpr("id", "string(a) a", "string(b) b", "string(c) c")
+    counted = drop_exact_duplicates(as_text, "copies")
+    as_bytes = counted.selectExpr("id", "binary(a)", "binary(b)", "binary(c)", "copies")
+    assert_same_rows(as_bytes, with_copies(rows))
+
+
+@pytest.mark.parametrize("rows", [[], [("a", 1, None, "", 0.5)] * 2 + [("a", 1, "", None, 0.5)]])
+def test_counting_copies_keeps_any_columns_in_order(spark, rows):
+    df = frame(spark, "_joined string, _apart int, `a.b` string, _copies string, x double", rows)
+    counted = drop_exact_duplicates(df, "n.rows")
+    assert counted.dtypes == [*df.dtypes, ("n.rows", "bigint")]
+    assert_same_rows(counted, with_copies(rows))
+
+
+def test_a_collated_column_keeps_its_own_equality(spark):
+    rows = [("x", "y", "z", "US"), ("x", "y", "z", "us")]
+    df = frame(spark, "a string, b string, c string, country string", rows)
+    caseless = df.selectExpr("a", "b", "c", "country COLLATE UTF8_LCASE AS country")
+    assert tuples(drop_exact_duplicates(caseless, "copies").select("copies")) == [(2,)]
+
+
 def test_totals_come_before_one_row_per_id_is_chosen(raw):
     assert_same_rows(auditing.export_totals(raw), [(2016, 1, 4, 0.5), (2018, 0, 3, 2 / 3)])
 

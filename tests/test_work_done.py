@@ -7,11 +7,12 @@ from pledgemill import schema
 from pledgemill.models import classifiers
 from pledgemill.operators.alignment import align_exports
 from pledgemill.operators.auditing import duplicate_count, export_totals
+from pledgemill.operators.cleaning import drop_exact_duplicates
 from pledgemill.operators.distributions import correlations
 from pledgemill.plans.upsert import CampaignStore, MergeReport
 from pledgemill.queries import jobs, prediction
 from pledgemill.streaming.exports import CategorySuccess
-from tests.support.frames import frame, rows_read, stored_rows
+from tests.support.frames import executed_plan, frame, rows_read, settings, stored_rows
 
 IN_SCOPE = {"state": "failed", "country": "US", "currency": "USD", "goal": "5"}
 
@@ -60,6 +61,34 @@ def test_counting_repeats_shuffles_no_text(spark, count):
     assert shuffled and not any("string" in columns for columns in shuffled)
 
 
+def shuffle_metric(df, name):
+    """Run a plan that has one exchange, and read one of that exchange's counters."""
+    with settings(df.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        df.collect()
+    assert executed_plan(df).count("Exchange") == 1
+    plan = df._jdf.queryExecution().executedPlan()
+    while plan.nodeName() != "Exchange":
+        plan = plan.children().head()
+    return plan.metrics().apply(name).value()
+
+
+def short_texts(spark, n_distinct):
+    ids = spark.range(10_000, numPartitions=4).select((F.col("id") % n_distinct).alias("id"))
+    return ids.withColumns({f"c{i}": (F.hash("id") % 5**i).cast("string") for i in range(1, 13)})
+
+
+def test_counting_copies_shuffles_less_than_grouping_by_every_column(spark):
+    rows = short_texts(spark, n_distinct=9_000)
+    by_column = shuffle_metric(rows.groupBy(rows.columns).count(), "shuffleBytesWritten")
+    written = shuffle_metric(drop_exact_duplicates(rows, "copies"), "shuffleBytesWritten")
+    assert 0 < written < 0.75 * by_column
+
+
+def test_each_task_sends_a_repeated_row_once(spark):
+    rows = short_texts(spark, n_distinct=2)
+    assert shuffle_metric(drop_exact_duplicates(rows, "copies"), "shuffleRecordsWritten") == 4 * 2
+
+
 def test_the_exploration_shares_its_passes(spark, medium_tables):
     n_rows = len(stored_rows(medium_tables, "campaigns"))
     read = rows_read(spark, lambda: jobs.explore_campaigns(spark, medium_tables).collect())
